@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return, one ``.sql`` file per
+report, named for the report. Tests run each file over the same stored tables, registered
+as views under their table names, and compare the rows with the Spark result."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Report name to its reference SQL text."""
+    out = {}
+    for f in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out
