@@ -80,6 +80,6 @@ def forecasts_at(df: DataFrame, sites) -> DataFrame:
     or a DataFrame with ``lat`` and ``lon`` columns (semi-joined)."""
     if isinstance(sites, DataFrame):
         s = sites.select(*SITE_KEY).distinct()
-        return df.join(s, SITE_KEY, "left_semi")
+        return df.join(s, SITE_KEY, "left_semi").select(*df.columns)
     lat, lon = sites
     return df.filter((F.col("lat") == F.lit(float(lat))) & (F.col("lon") == F.lit(float(lon))))
