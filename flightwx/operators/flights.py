@@ -56,10 +56,10 @@ def completed_flights(df: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_flights(df: DataFrame, columns: Sequence[str] = CLEAN_FEED_COLUMNS) -> DataFrame:
-    """One row per trip key; the survivor has the latest ``fetched_at``, then is smallest
-    in ``columns`` taken in order (NULLs last)."""
-    return first_per_group(df, FLIGHT_TRIP_KEY, latest_then_smallest(columns))
+def dedupe_flights(df: DataFrame, columns: Sequence[str] = CLEAN_FEED_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
+    """One row per trip key (within each ``by`` group); the survivor has the latest
+    ``fetched_at``, then is smallest in ``columns`` taken in order (NULLs last)."""
+    return first_per_group(df, [*by, *FLIGHT_TRIP_KEY], latest_then_smallest(columns))
 
 
 def add_utc_slot(df: DataFrame, zone: str | None = None, offset_hours: int = -4) -> DataFrame:
@@ -74,14 +74,18 @@ def add_utc_slot(df: DataFrame, zone: str | None = None, offset_hours: int = -4)
               .withColumn("UTC_time_interval", time_slot("UTC_timezone")))
 
 
-def clean_flights(raw: DataFrame, zone: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def clean_flights(raw: DataFrame, zone: str | None = None, keep: Sequence[str] = (),
+                  by: Sequence[str] = ()) -> DataFrame:
     """Raw snapshots to the 18-column clean-flight table: completed flights only, one row per
-    trip, with the shifted UTC time and its three-hour slot.
-
-    The filter runs before the shuffle and only the 17 needed columns are read, so a
-    Parquet scan prunes the other columns and pushes the NOT NULL tests down."""
-    cleaned = dedupe_flights(completed_flights(select_flight_columns(raw, keep=("fetched_at", *keep))))
-    return add_utc_slot(cleaned, zone=zone).select(*CLEAN_FLIGHT_COLUMNS, *keep)
+    trip, with the shifted UTC time and its three-hour slot. ``by`` columns (such as a run)
+    split the deduplication and lead the output; ``keep`` columns ride along after it.
+
+    The filter runs before the shuffle and only the needed columns are read, so a Parquet
+    scan prunes the other columns and pushes the NOT NULL tests down."""
+    extra = [c for c in ("fetched_at", *keep, *by) if c not in CLEAN_FEED_COLUMNS]
+    extra = list(dict.fromkeys(extra))
+    cleaned = dedupe_flights(completed_flights(select_flight_columns(raw, keep=extra)), by=by)
+    return add_utc_slot(cleaned, zone=zone).select(*by, *CLEAN_FLIGHT_COLUMNS, *[c for c in keep if c not in by])
 
 
 def latest_flight_status(raw: DataFrame) -> DataFrame:

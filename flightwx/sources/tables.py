@@ -66,11 +66,18 @@ def forecast_polls(spark: SparkSession, root: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint
     directory). Intermediate tables and stream state go there, never to a machine-local
-    folder. Raises if the session names none."""
+    folder. On a local master with no folder set, a new temporary folder is used and set as
+    the session's checkpoint folder (every task runs on this machine); on a cluster the
+    setting is required."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return d
+    import tempfile
+
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flightwx-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

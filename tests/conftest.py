@@ -15,16 +15,14 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
+    shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     builder = (SparkSession.builder.master("local[8]").appName("flightwx-tests")
+               .config("spark.checkpoint.dir", shared)
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", shared)
-        session.sparkContext.setCheckpointDir(shared)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
