@@ -37,10 +37,21 @@ def _slot(ts: str) -> str:
     return f"to_timestamp(floor(epoch({ts}) / 10800) * 10800)"
 
 
-CLEAN_CTE = f"""clean AS (
+def _local_utc(ts: str, tz: str) -> str:
+    """Wall-clock ``ts`` read as local time in zone ``tz``: a spring-gap time moves forward,
+    a repeated autumn hour takes the earlier instant, an unknown zone gives NULL."""
+    naive = f"timezone('UTC', {ts})"
+    first = f"timezone({tz}, {naive})"
+    return (f"CASE WHEN {tz} IN (SELECT name FROM pg_timezone_names()) THEN "
+            f"CASE WHEN timezone({tz}, {first} - INTERVAL 1 HOUR) = {naive} "
+            f"THEN {first} - INTERVAL 1 HOUR ELSE {first} END END")
+
+
+def _clean_cte(utc: str = "departure_scheduled - INTERVAL 4 HOUR", name: str = "clean") -> str:
+    return f"""{name} AS (
   SELECT {_FEED16},
-         departure_scheduled - INTERVAL 4 HOUR AS UTC_timezone,
-         {_slot("departure_scheduled - INTERVAL 4 HOUR")} AS UTC_time_interval
+         {utc} AS UTC_timezone,
+         {_slot(utc)} AS UTC_time_interval
   FROM (
     SELECT *, row_number() OVER (PARTITION BY {_KEY5}
                                  ORDER BY fetched_at DESC NULLS LAST, {_asc_nulls_last(_FEED16)}) AS rn
@@ -49,6 +60,10 @@ CLEAN_CTE = f"""clean AS (
   ) WHERE rn = 1
 )"""
 
+
+CLEAN_CTE = _clean_cte()
+LOCAL_CLEAN_CTE = _clean_cte(_local_utc("departure_scheduled", "departure_timezone"))
+
 _MEAN_EXPRS = ",\n    ".join(
     f"CASE WHEN count({m}) > 0 THEN sign(sum(CAST(round({m} * 100) AS HUGEINT))) * "
     f"((2 * abs(sum(CAST(round({m} * 100) AS HUGEINT))) + count({m})) // (2 * count({m}))) / 100.0 END AS {m}"
@@ -353,7 +368,35 @@ WHERE departure_delay IS NOT NULL AND main_temp IS NOT NULL AND humidity IS NOT
   AND wind_speed IS NOT NULL AND visibility IS NOT NULL AND rain_3h IS NOT NULL AND weather_main IS NOT NULL
   AND departure_scheduled IS NOT NULL AND arrival_scheduled IS NOT NULL"""
 
+CLEAN_FLIGHTS_LOCAL_TIME_SQL = f"WITH {LOCAL_CLEAN_CTE}\nSELECT * FROM clean"
+FLIGHT_WEATHER_LOCAL_TIME_SQL = f"WITH {LOCAL_CLEAN_CTE},\n{SLOT_WEATHER_CTE},\n{JOINED_CTE}\nSELECT * FROM joined"
+BLOCK_TIME_BY_ROUTE_SQL = _WITH_CLEAN + f"""
+, m AS (
+  SELECT c.departure_iata, c.arrival_iata,
+         (epoch({_local_utc("c.arrival_scheduled", "a.timezone")}) - epoch({_local_utc("c.departure_scheduled", "d.timezone")})) / 60.0 AS sched,
+         (epoch({_local_utc("c.arrival_actual", "a.timezone")}) - epoch({_local_utc("c.departure_actual", "d.timezone")})) / 60.0 AS act
+  FROM clean c LEFT JOIN airport_sites d ON c.departure_iata = d.iata LEFT JOIN airport_sites a ON c.arrival_iata = a.iata)
+SELECT departure_iata, arrival_iata, count(*) AS n_flights, avg(sched) AS avg_scheduled_minutes, avg(act) AS avg_actual_minutes
+FROM m GROUP BY ALL HAVING count(sched) + count(act) > 0"""
+QUARANTINE_FLIGHT_SNAPSHOTS_SQL = f"""
+SELECT {_SNAP33}, reason FROM (
+  SELECT f.*, CASE
+    WHEN f.flight_iata IS NULL OR f.departure_iata IS NULL OR f.departure_scheduled IS NULL THEN 'missing_key'
+    WHEN d.iata IS NULL OR (f.arrival_iata IS NOT NULL AND a.iata IS NULL) THEN 'unknown_airport'
+    WHEN f.flight_status IS NOT NULL AND lower(trim(f.flight_status)) NOT IN
+         ('scheduled', 'active', 'landed', 'cancelled', 'incident', 'diverted') THEN 'bad_status'
+    WHEN f.departure_actual IS NOT NULL AND f.arrival_actual IS NOT NULL
+         AND {_local_utc("f.arrival_actual", "a.timezone")} < {_local_utc("f.departure_actual", "d.timezone")}
+         THEN 'arrival_before_departure' END AS reason
+  FROM flight_snapshots f LEFT JOIN airport_sites d ON f.departure_iata = d.iata
+  LEFT JOIN airport_sites a ON f.arrival_iata = a.iata
+) WHERE reason IS NOT NULL"""
+
 _BY_QUERY = {
+    "clean_flights_local_time": CLEAN_FLIGHTS_LOCAL_TIME_SQL,
+    "flight_weather_local_time": FLIGHT_WEATHER_LOCAL_TIME_SQL,
+    "block_time_by_route": BLOCK_TIME_BY_ROUTE_SQL,
+    "quarantine_flight_snapshots": QUARANTINE_FLIGHT_SNAPSHOTS_SQL,
     "clean_flights_batch": CLEAN_FLIGHTS_SQL,
     "sorted_clean_flights": SORTED_CLEAN_FLIGHTS_SQL,
     "consolidate_forecasts_batch": CONSOLIDATED_WEATHER_SQL,
