@@ -24,12 +24,25 @@ def delay_stats(delay="departure_delay") -> list[Column]:
     ]
 
 
-def rounded_mean(c, scale: int = 2) -> Column:
-    """Mean of the non-NULL values, computed in decimal and rounded half away from zero.
+# Values are summed as whole millionths: exact for inputs with up to six decimals.
+_MICRO = 1_000_000
+
 
-    Values are taken at the decimal they print as (up to six places), so the mean is exact
-    and the rounding does not depend on binary floating-point error."""
-    return F.round(F.avg(_col(c).cast("decimal(24,6)")), scale).cast("double")
+def rounded_mean(c, scale: int = 2) -> Column:
+    """Mean of the non-NULL values, exact, rounded half away from zero to ``scale`` places.
+
+    Each value is taken as a whole number of millionths (exact for values with up to six
+    decimals, such as the two-decimal forecast measures) and summed as a ``bigint``, so the
+    aggregation buffer is fixed-width and combines map-side. The rounding is integer
+    arithmetic on that sum and the count: ``floor((2|S| + n*u) / (2*n*u))`` units ``u`` of
+    the last kept place, with the sign of ``S``. NULL when there are no values."""
+    units = F.floor(_col(c) * F.lit(float(_MICRO)) + F.lit(0.5))
+    total, n = F.sum(units), F.count(units)
+    unit = _MICRO // (10 ** scale)
+    num = F.abs(total) * F.lit(2) + n * F.lit(unit)
+    den = n * F.lit(2 * unit)
+    kept = (num - F.pmod(num, den)) / den
+    return F.when(n > 0, F.signum(total) * kept / F.lit(float(10 ** scale)))
 
 
 def mode_counting_null(c) -> Column:
