@@ -168,6 +168,21 @@ def slot_match_rate(clean: DataFrame, weather: DataFrame, sites: DataFrame) -> D
              F.try_divide(F.col("n_matched").cast("double"), F.col("n_flights").cast("double")).alias("match_rate"))
 
 
+def slot_mapping_accuracy(mapped: dict[str, DataFrame], forecasts: DataFrame) -> DataFrame:
+    """Per time-interval mapping (name to clean flights carrying ``UTC_time_interval``): the
+    flights, those whose slot is among the slots any forecast predicts, and their share.
+
+    The forecast slots are reduced to distinct values first (one per three-hour slot of the
+    calendar), so the flights meet a calendar-sized table."""
+    slots = forecasts.filter(F.col("dt_txt").isNotNull()).select(F.col("dt_txt").alias("_slot"), F.lit(1).alias("_hit")).distinct()
+    out = None
+    for name, flights in mapped.items():
+        f = flights.join(slots, flights["UTC_time_interval"] == slots["_slot"], "left").agg(
+            F.lit(name).alias("mapping"), F.count(F.lit(1)).alias("n_flights"), F.count("_hit").alias("n_mapped"))
+        out = f if out is None else out.unionByName(f)
+    return out.withColumn("accuracy", F.try_divide(F.col("n_mapped").cast("double"), F.col("n_flights").cast("double")))
+
+
 def weather_delay_uplift(joined: DataFrame, baseline: str = "Clear", delay: str = "departure_delay") -> DataFrame:
     """Percent by which each condition's mean delay exceeds the ``baseline`` condition's,
     from unrounded means; NULL without a baseline, with a NULL mean or a zero baseline.

@@ -391,8 +391,19 @@ SELECT {_SNAP33}, reason FROM (
   FROM flight_snapshots f LEFT JOIN airport_sites d ON f.departure_iata = d.iata
   LEFT JOIN airport_sites a ON f.arrival_iata = a.iata
 ) WHERE reason IS NOT NULL"""
+FLIGHT_STATUS_ACCURACY_SQL = f"""
+WITH {CLEAN_CTE},
+{_clean_cte(_local_utc("departure_scheduled", "departure_timezone"), "clean_local")},
+slots AS (SELECT DISTINCT dt_txt FROM forecast_rows WHERE dt_txt IS NOT NULL)
+SELECT 'fixed_offset' AS mapping, count(*) AS n_flights, count(s.dt_txt) AS n_mapped,
+       CASE WHEN count(*) > 0 THEN count(s.dt_txt) / count(*) END AS accuracy
+FROM clean c LEFT JOIN slots s ON s.dt_txt = c.UTC_time_interval
+UNION ALL
+SELECT 'local_zone', count(*), count(s.dt_txt), CASE WHEN count(*) > 0 THEN count(s.dt_txt) / count(*) END
+FROM clean_local c LEFT JOIN slots s ON s.dt_txt = c.UTC_time_interval"""
 
 _BY_QUERY = {
+    "flight_status_accuracy": FLIGHT_STATUS_ACCURACY_SQL,
     "clean_flights_local_time": CLEAN_FLIGHTS_LOCAL_TIME_SQL,
     "flight_weather_local_time": FLIGHT_WEATHER_LOCAL_TIME_SQL,
     "block_time_by_route": BLOCK_TIME_BY_ROUTE_SQL,

@@ -37,6 +37,14 @@ def clean_flights_local_time(spark: SparkSession, root: str) -> DataFrame:
     return P.clean(spark, root, zone="departure_timezone")
 
 
+def flight_status_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often time-interval mapping places a completed flight in a slot that has a weather
+    forecast, for the fixed four-hour shift and for the zone-correct conversion."""
+    return analytics.slot_mapping_accuracy(
+        {"fixed_offset": P.clean(spark, root), "local_zone": P.clean(spark, root, zone="departure_timezone")},
+        P.forecasts(spark, root))
+
+
 def sorted_clean_flights(spark: SparkSession, root: str) -> DataFrame:
     return flights.order_flights(P.clean(spark, root))
 
