@@ -88,6 +88,26 @@ def ingest_files(stream: DataFrame, history: str, checkpoint: str) -> StreamingQ
     return q
 
 
+# One run per schedule -------------------------------------------------------------------------
+
+def clean_flights_runs(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """The three-hourly flight job: each run cleans the files landed since the previous run
+    and appends the result; deduplication covers one run, so a flight completed in two runs
+    is appended by both. The run's rows go to ``target/batch_id=<id>`` (replaced on replay),
+    and with an archiving stream the inputs are moved away only after the run commits."""
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(clean_flights(batch), target, batch_id)
+    return run_batches(stream, batch_fn, checkpoint)
+
+
+def consolidate_forecasts_runs(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """The three-hourly forecast job: each run consolidates the files landed since the
+    previous run to one row per site and slot and appends them."""
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(consolidate_forecasts(batch), target, batch_id)
+    return run_batches(stream, batch_fn, checkpoint)
+
+
 # Recompute touched partitions ----------------------------------------------------------------
 
 def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str, part: str,
