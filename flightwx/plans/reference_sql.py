@@ -47,7 +47,8 @@ def _local_utc(ts: str, tz: str) -> str:
             f"THEN {first} - INTERVAL 1 HOUR ELSE {first} END END")
 
 
-def _clean_cte(utc: str = "departure_scheduled - INTERVAL 4 HOUR", name: str = "clean") -> str:
+def _clean_cte(utc: str = "departure_scheduled - INTERVAL 4 HOUR", name: str = "clean",
+               source: str = "flight_snapshots") -> str:
     return f"""{name} AS (
   SELECT {_FEED16},
          {utc} AS UTC_timezone,
@@ -55,7 +56,7 @@ def _clean_cte(utc: str = "departure_scheduled - INTERVAL 4 HOUR", name: str = "
   FROM (
     SELECT *, row_number() OVER (PARTITION BY {_KEY5}
                                  ORDER BY fetched_at DESC NULLS LAST, {_asc_nulls_last(_FEED16)}) AS rn
-    FROM flight_snapshots
+    FROM {source}
     WHERE departure_actual IS NOT NULL AND arrival_actual IS NOT NULL AND flight_status <> 'active'
   ) WHERE rn = 1
 )"""
@@ -69,21 +70,21 @@ _MEAN_EXPRS = ",\n    ".join(
     f"((2 * abs(sum(CAST(round({m} * 100) AS HUGEINT))) + count({m})) // (2 * count({m}))) / 100.0 END AS {m}"
     for m in _MEASURES)
 
-_MODE_CTES = ",\n".join(
-    f"""mode_{c} AS (
+def _slot_weather_cte(source: str = "forecast_rows") -> str:
+    modes = ",\n".join(
+        f"""mode_{c} AS (
   SELECT lat, lon, dt_txt, {c} FROM (
     SELECT lat, lon, dt_txt, {c},
            row_number() OVER (PARTITION BY lat, lon, dt_txt ORDER BY count(*) DESC, {c} ASC NULLS LAST) AS rn
-    FROM forecast_rows WHERE dt_txt IS NOT NULL GROUP BY lat, lon, dt_txt, {c}
+    FROM {source} WHERE dt_txt IS NOT NULL GROUP BY lat, lon, dt_txt, {c}
   ) WHERE rn = 1
 )""" for c in _CATEGORIES)
-
-SLOT_WEATHER_CTE = f"""means AS (
+    return f"""means AS (
   SELECT lat, lon, dt_txt,
     {_MEAN_EXPRS}
-  FROM forecast_rows WHERE dt_txt IS NOT NULL GROUP BY lat, lon, dt_txt
+  FROM {source} WHERE dt_txt IS NOT NULL GROUP BY lat, lon, dt_txt
 ),
-{_MODE_CTES},
+{modes},
 slot_weather AS (
   SELECT m.lat, m.lon, m.dt_txt, {", ".join("m." + x for x in _MEASURES)},
          {", ".join(f"mode_{c}.{c}" for c in _CATEGORIES)}
@@ -91,6 +92,9 @@ slot_weather AS (
   {" ".join(f"JOIN mode_{c} USING (lat, lon, dt_txt)" for c in _CATEGORIES)}
 )"""
 
+
+SLOT_WEATHER_CTE = _slot_weather_cte()
+
 JOINED_CTE = f"""joined AS (
   SELECT c.*, {", ".join("w." + x for x in _MEASURES + _CATEGORIES)}
   FROM clean c
@@ -402,7 +406,97 @@ UNION ALL
 SELECT 'local_zone', count(*), count(s.dt_txt), CASE WHEN count(*) > 0 THEN count(s.dt_txt) / count(*) END
 FROM clean_local c LEFT JOIN slots s ON s.dt_txt = c.UTC_time_interval"""
 
+_SIDE = ["airport", "timezone", "iata", "delay", "scheduled", "estimated", "actual", "estimated_runway", "actual_runway"]
+
+
+def _side(prefix: str) -> str:
+    out = []
+    for f in _SIDE:
+        v = f"f->>'$.{prefix}.{f}'"
+        if f == "delay":
+            v = f"TRY_CAST({v} AS DOUBLE)"
+        elif f not in ("airport", "timezone", "iata"):
+            v = f"TRY_CAST({v} AS TIMESTAMPTZ)"
+        out.append(f"{v} AS {prefix}_{f}")
+    return ", ".join(out)
+
+
+FLATTEN_FLIGHT_PAYLOADS_SQL = f"""
+WITH usable AS (
+  SELECT poll_id, fetched_at, airport_iata, body FROM flight_polls
+  WHERE json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body, '$.data') = 'ARRAY' END),
+e AS (SELECT poll_id, fetched_at, airport_iata, unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS f FROM usable)
+SELECT poll_id, fetched_at, airport_iata, TRY_CAST(f->>'$.flight_date' AS DATE) AS flight_date,
+       f->>'$.flight_status' AS flight_status, {_side("departure")}, {_side("arrival")},
+       f->>'$.airline.name' AS airline_name, f->>'$.airline.iata' AS airline_iata,
+       f->>'$.flight.number' AS flight_number, f->>'$.flight.iata' AS flight_iata,
+       TRY_CAST(f->>'$.live.updated' AS TIMESTAMPTZ) AS live_update_time,
+       TRY_CAST(f->>'$.live.latitude' AS DOUBLE) AS live_latitude,
+       TRY_CAST(f->>'$.live.longitude' AS DOUBLE) AS live_longitude,
+       TRY_CAST(f->>'$.live.altitude' AS DOUBLE) AS live_altitude,
+       TRY_CAST(f->>'$.live.speed_horizontal' AS DOUBLE) AS live_speed_horizontal,
+       TRY_CAST(f->>'$.live.speed_vertical' AS DOUBLE) AS live_speed_vertical,
+       TRY_CAST(f->>'$.live.is_ground' AS BOOLEAN) AS live_is_ground
+FROM e"""
+
+_MAIN = [("temp", "main_temp"), ("feels_like", "feels_like"), ("temp_min", "temp_min"), ("temp_max", "temp_max"),
+         ("pressure", "pressure"), ("sea_level", "sea_level"), ("grnd_level", "grnd_level"),
+         ("humidity", "humidity"), ("temp_kf", "temp_kf")]
+
+
+def _absent_zero(pointer: str) -> str:
+    return f"CASE WHEN json_exists(f, '{pointer}') THEN TRY_CAST(json_extract_string(f, '{pointer}') AS DOUBLE) ELSE 0 END"
+
+
+FLATTEN_FORECAST_PAYLOADS_SQL = f"""
+WITH usable AS (
+  SELECT poll_id, fetched_at, lat, lon, body FROM forecast_polls
+  WHERE json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body, '$.list') = 'ARRAY' END),
+e AS (SELECT poll_id, fetched_at, lat, lon, unnest(CAST(json_extract(body, '$.list') AS JSON[])) AS f FROM usable)
+SELECT poll_id, fetched_at, lat, lon, TRY_CAST(f->>'$.dt_txt' AS TIMESTAMPTZ) AS dt_txt,
+       {", ".join(f"TRY_CAST(f->>'$.main.{k}' AS DOUBLE) AS {n}" for k, n in _MAIN)},
+       TRY_CAST(f->>'$.clouds.all' AS DOUBLE) AS clouds,
+       TRY_CAST(f->>'$.wind.speed' AS DOUBLE) AS wind_speed,
+       TRY_CAST(f->>'$.wind.deg' AS DOUBLE) AS wind_deg,
+       {_absent_zero('/wind/gust')} AS wind_gust,
+       TRY_CAST(f->>'$.visibility' AS DOUBLE) AS visibility,
+       TRY_CAST(f->>'$.pop' AS DOUBLE) AS pop,
+       {_absent_zero('/rain/3h')} AS rain_3h,
+       f->>'$.weather[0].main' AS weather_main, f->>'$.weather[0].description' AS weather_description,
+       f->>'$.weather[0].icon' AS weather_icon, f->>'$.sys.pod' AS sys_pod
+FROM e"""
+
+PAYLOAD_VALIDITY_REPORT_SQL = """
+WITH p AS (
+  SELECT 'flight' AS feed, fetched_at, json_valid(body) AS ok,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.data') = 'ARRAY' END AS arr,
+         CASE WHEN json_valid(body) AND json_type(body, '$.data') = 'ARRAY' THEN json_array_length(body, '$.data') END AS n
+  FROM flight_polls
+  UNION ALL
+  SELECT 'forecast', fetched_at, json_valid(body),
+         CASE WHEN json_valid(body) THEN json_type(body, '$.list') = 'ARRAY' END,
+         CASE WHEN json_valid(body) AND json_type(body, '$.list') = 'ARRAY' THEN json_array_length(body, '$.list') END
+  FROM forecast_polls)
+SELECT feed, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS n_polls,
+       count(*) FILTER (WHERE ok AND arr) AS n_usable,
+       count(*) FILTER (WHERE ok AND NOT coalesce(arr, false)) AS n_error,
+       count(*) FILTER (WHERE NOT ok) AS n_unparseable,
+       coalesce(sum(n), 0) AS n_entries
+FROM p GROUP BY ALL"""
+
+WEATHER_DELAY_REPORT_SQL = f"""
+WITH flat_flights AS ({FLATTEN_FLIGHT_PAYLOADS_SQL}),
+flat_forecasts AS ({FLATTEN_FORECAST_PAYLOADS_SQL}),
+{_clean_cte(source="flat_flights")},
+{_slot_weather_cte("flat_forecasts")},
+{JOINED_CTE[:-1]})
+SELECT weather_main, {_STATS} FROM joined GROUP BY weather_main"""
+
 _BY_QUERY = {
+    "flatten_flight_payloads": FLATTEN_FLIGHT_PAYLOADS_SQL,
+    "flatten_forecast_payloads": FLATTEN_FORECAST_PAYLOADS_SQL,
+    "payload_validity_report": PAYLOAD_VALIDITY_REPORT_SQL,
+    "weather_delay_report": WEATHER_DELAY_REPORT_SQL,
     "flight_status_accuracy": FLIGHT_STATUS_ACCURACY_SQL,
     "clean_flights_local_time": CLEAN_FLIGHTS_LOCAL_TIME_SQL,
     "flight_weather_local_time": FLIGHT_WEATHER_LOCAL_TIME_SQL,
