@@ -12,6 +12,7 @@ from flightwx.functions.columns import (
     seconds_between,
     shift_fixed_offset,
     snapshot_stamp,
+    snapshot_time,
     time_slot,
     value_or_zero,
     wall_clock_date,
@@ -21,5 +22,5 @@ __all__ = [
     "count_if", "delay_stats", "file_stamp_time", "folder_stamp", "local_to_utc",
     "minutes_between", "mode_counting_null", "normalized_status", "on_slot_grid",
     "primary_condition", "rounded_mean", "seconds_between", "shift_fixed_offset",
-    "snapshot_stamp", "time_slot", "value_or_zero", "wall_clock_date",
+    "snapshot_stamp", "snapshot_time", "time_slot", "value_or_zero", "wall_clock_date",
 ]

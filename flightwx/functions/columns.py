@@ -92,6 +92,16 @@ def folder_stamp(path, name: str = "snapshot") -> Column:
     return F.when(v != F.lit(""), v)
 
 
+def snapshot_time(path) -> Column:
+    """Inverse of :func:`snapshot_stamp`: the poll time stamped in a landed path, from a
+    ``snapshot=<14 digits>`` folder or from the 14 digits before ``.csv`` in the file name."""
+    p = _col(path)
+    folder = F.regexp_extract(p, r"/snapshot=(\d{14})(/|$)", 1)
+    name = F.regexp_extract(p, r"(\d{14})\.csv$", 1)
+    digits = F.when(folder != F.lit(""), folder).when(name != F.lit(""), name)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss"))
+
+
 def seconds_between(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later``; NULL if either is NULL."""
     return F.unix_seconds(_col(later)) - F.unix_seconds(_col(earlier))

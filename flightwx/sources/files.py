@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightwx.functions.columns import folder_stamp, snapshot_stamp
+from flightwx.functions.columns import folder_stamp, snapshot_stamp, snapshot_time
+from flightwx.schemas import FLIGHT_FEED_SCHEMA, FORECAST_FEED_SCHEMA
 
 CSV_OPTIONS = {
     "header": "true",
@@ -44,8 +45,26 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def scan_csv(spark: SparkSession, glob: str, schema: T.StructType) -> DataFrame:
-    """Batch read of many headered CSV files as one table, with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(glob)
+    """Batch read of many headered CSV files (a glob, any depth) as one table, with a
+    declared schema; folder names are not turned into columns."""
+    return spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true").schema(schema).csv(glob)
+
+
+def scan_flights(spark: SparkSession, glob: str) -> DataFrame:
+    """Landed flight files (31 feed columns, headered) as one table, with ``fetched_at`` taken
+    from the poll stamp in each file's folder or name and ``source_file`` its path."""
+    return _with_envelope(scan_csv(spark, glob, FLIGHT_FEED_SCHEMA))
+
+
+def scan_forecasts(spark: SparkSession, glob: str) -> DataFrame:
+    """Landed forecast files (21 feed columns, headered) as one table, with ``fetched_at``
+    from the poll stamp and ``source_file``."""
+    return _with_envelope(scan_csv(spark, glob, FORECAST_FEED_SCHEMA))
+
+
+def _with_envelope(df: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    return df.withColumn("fetched_at", snapshot_time(path)).withColumn("source_file", path)
 
 
 def stream_csv(spark: SparkSession, path: str, schema: T.StructType, archive_dir: str | None = None,
