@@ -453,7 +453,7 @@ WITH usable AS (
   SELECT poll_id, fetched_at, lat, lon, body FROM forecast_polls
   WHERE json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body, '$.list') = 'ARRAY' END),
 e AS (SELECT poll_id, fetched_at, lat, lon, unnest(CAST(json_extract(body, '$.list') AS JSON[])) AS f FROM usable)
-SELECT poll_id, fetched_at, lat, lon, TRY_CAST(f->>'$.dt_txt' AS TIMESTAMPTZ) AS dt_txt,
+SELECT poll_id, fetched_at, lat, lon, TRY_CAST(f->>'$.dt_txt' AS TIMESTAMP) AT TIME ZONE 'UTC' AS dt_txt,
        {", ".join(f"TRY_CAST(f->>'$.main.{k}' AS DOUBLE) AS {n}" for k, n in _MAIN)},
        TRY_CAST(f->>'$.clouds.all' AS DOUBLE) AS clouds,
        TRY_CAST(f->>'$.wind.speed' AS DOUBLE) AS wind_speed,

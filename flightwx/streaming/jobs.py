@@ -13,8 +13,8 @@ Three shapes cover every job:
   Winner selection is a maximum under a total order, so merging in any order gives the
   batch result over all rows.
 
-Derived tables are partitioned by a day (or run) string column, so a batch reads and
-rewrites only the days it touches, never the whole table."""
+Derived tables are partitioned by a day (a date column: the slot's or the run's), so a
+batch reads and rewrites only the days it touches, never the whole table."""
 
 from __future__ import annotations
 
@@ -56,9 +56,6 @@ from flightwx.streaming.runner import (
     write_batch_folder,
 )
 
-RUN_FORMAT = "yyyyMMddHH"
-
-
 def run_start(source_file="source_file") -> Column:
     """Start of the epoch-aligned three-hour window holding a file's name stamp."""
     return time_slot(file_stamp_time(source_file))
@@ -70,11 +67,6 @@ def _day(ts) -> Column:
     return F.to_date(ts)
 
 
-def _run_key(ts) -> Column:
-    """Partition value of a run: its start as the number yyyyMMddHH."""
-    return F.date_format(ts, RUN_FORMAT).cast("bigint")
-
-
 # Ingest --------------------------------------------------------------------------------------
 
 def ingest_files(stream: DataFrame, history: str, checkpoint: str) -> StreamingQuery:
@@ -128,21 +120,22 @@ def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str
 
 def incremental_clean_flights(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:
     """Per three-hour run of landed flight files, the clean flights of that run's rows only,
-    appended under ``run_start``; a flight completed in two runs appears in both."""
+    appended under ``run_start``; a flight completed in two runs appears in both. History and
+    results are partitioned by the run's day, and every run of a touched day is recomputed."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("run_start", run_start()).withColumn("run_key", _run_key("run_start"))
-        recompute_touched(rows, batch_id, history, target, "run_key",
-                          lambda h: clean_flights(h, by=["run_start", "run_key"]))
+        rows = batch.withColumn("run_start", run_start()).withColumn("run_day", _day("run_start"))
+        recompute_touched(rows, batch_id, history, target, "run_day",
+                          lambda h: clean_flights(h, by=["run_start", "run_day"]))
     return run_batches(stream, batch_fn, checkpoint)
 
 
 def incremental_slot_weather(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:
     """Per three-hour run of landed forecast files, one consolidated row per site and slot
-    from that run's rows only."""
+    from that run's rows only (partitioned by the run's day, as above)."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("run_start", run_start()).withColumn("run_key", _run_key("run_start"))
-        recompute_touched(rows, batch_id, history, target, "run_key",
-                          lambda h: consolidate_forecasts(h, by=["run_start", "run_key", "lat", "lon"]))
+        rows = batch.withColumn("run_start", run_start()).withColumn("run_day", _day("run_start"))
+        recompute_touched(rows, batch_id, history, target, "run_day",
+                          lambda h: consolidate_forecasts(h, by=["run_start", "run_day", "lat", "lon"]))
     return run_batches(stream, batch_fn, checkpoint)
 
 
