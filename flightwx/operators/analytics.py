@@ -257,6 +257,16 @@ def airline_daily_scorecard(latest: DataFrame, clean: DataFrame) -> DataFrame:
         "avg_departure_delay", "avg_arrival_delay")
 
 
+def on_time_performance(clean: DataFrame, by: Sequence[str] = ("airline_iata",), threshold: float = 15.0) -> DataFrame:
+    """Per ``by``: flights, those with a known departure delay, those departing within
+    ``threshold`` minutes of schedule, and that share of the known ones (NULL if none)."""
+    d = F.col("departure_delay")
+    return clean.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_flights"), F.count(d).alias("n_known"),
+        count_if(d <= threshold).alias("n_on_time"),
+    ).withColumn("on_time_rate", F.try_divide(F.col("n_on_time").cast("double"), F.col("n_known").cast("double")))
+
+
 def approx_delay_quantiles(df: DataFrame, keys: Sequence[str], probs: Sequence[float],
                            names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of known delays per ``keys`` with a mergeable sketch (rank error

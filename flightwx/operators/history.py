@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightwx.functions.aggregates import count_if, mode_counting_null
-from flightwx.functions.columns import file_stamp_time, normalized_status, seconds_between
+from flightwx.functions.columns import file_stamp_time, local_to_utc, normalized_status, seconds_between
 from flightwx.operators.flights import first_per_group
 from flightwx.operators.joins import bounded_broadcast
 from flightwx.schemas import FLIGHT_KEY, FLIGHT_SNAPSHOT_COLUMNS, FORECAST_ROW_COLUMNS, SITE_KEY
@@ -42,6 +42,26 @@ def status_transition_counts(raw: DataFrame) -> DataFrame:
             .groupBy("previous_status", "status").agg(F.count(F.lit(1)).alias("n")))
 
 
+def status_consistency(raw: DataFrame) -> DataFrame:
+    """Per reported status (scheduled, active, landed after trimming and lower-casing): the
+    snapshots, and those whose actual times imply the same status at poll time.
+
+    Feed times are local wall-clock values; each actual time is read in its own airport's
+    zone (the snapshot's zone columns) before it is compared with the poll time. The implied
+    status is ``landed`` once the arrival has happened, ``active`` once the departure has,
+    and ``scheduled`` before that."""
+    status = normalized_status("flight_status")
+    dep = local_to_utc("departure_actual", "departure_timezone")
+    arr = local_to_utc("arrival_actual", "arrival_timezone")
+    at = F.col("fetched_at")
+    implied = (F.when(arr <= at, F.lit("landed")).when(dep <= at, F.lit("active")).otherwise(F.lit("scheduled")))
+    s = raw.filter(status.isin("scheduled", "active", "landed") & at.isNotNull())
+    return s.groupBy(status.alias("status")).agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        count_if(implied == status).alias("n_consistent"),
+    ).withColumn("consistency", F.col("n_consistent") / F.col("n_snapshots"))
+
+
 def snapshots_per_flight(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*FLIGHT_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),

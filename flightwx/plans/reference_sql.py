@@ -491,8 +491,29 @@ flat_forecasts AS ({FLATTEN_FORECAST_PAYLOADS_SQL}),
 {_slot_weather_cte("flat_forecasts")},
 {JOINED_CTE[:-1]})
 SELECT weather_main, {_STATS} FROM joined GROUP BY weather_main"""
+ON_TIME_PERFORMANCE_SQL = _WITH_CLEAN + """
+SELECT airline_iata, count(*) AS n_flights, count(departure_delay) AS n_known,
+       count(*) FILTER (WHERE departure_delay <= 15) AS n_on_time,
+       CASE WHEN count(departure_delay) > 0
+            THEN count(*) FILTER (WHERE departure_delay <= 15) / count(departure_delay) END AS on_time_rate
+FROM clean GROUP BY airline_iata"""
+STATUS_CONSISTENCY_SQL = f"""
+WITH s AS (
+  SELECT lower(trim(flight_status)) AS status, fetched_at,
+         {_local_utc("departure_actual", "departure_timezone")} AS dep,
+         {_local_utc("arrival_actual", "arrival_timezone")} AS arr
+  FROM flight_snapshots
+  WHERE lower(trim(flight_status)) IN ('scheduled', 'active', 'landed') AND fetched_at IS NOT NULL)
+SELECT status, count(*) AS n_snapshots,
+       count(*) FILTER (WHERE status = CASE WHEN arr <= fetched_at THEN 'landed'
+                                            WHEN dep <= fetched_at THEN 'active' ELSE 'scheduled' END) AS n_consistent,
+       count(*) FILTER (WHERE status = CASE WHEN arr <= fetched_at THEN 'landed'
+                                            WHEN dep <= fetched_at THEN 'active' ELSE 'scheduled' END) / count(*) AS consistency
+FROM s GROUP BY status"""
 
 _BY_QUERY = {
+    "on_time_performance": ON_TIME_PERFORMANCE_SQL,
+    "status_consistency": STATUS_CONSISTENCY_SQL,
     "flatten_flight_payloads": FLATTEN_FLIGHT_PAYLOADS_SQL,
     "flatten_forecast_payloads": FLATTEN_FORECAST_PAYLOADS_SQL,
     "payload_validity_report": PAYLOAD_VALIDITY_REPORT_SQL,

@@ -154,6 +154,11 @@ def approx_daily_distinct_flights(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_daily_distinct_flights(P.snapshots(spark, root))
 
 
+def on_time_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Departure on-time rate (within 15 minutes, among known delays) per airline."""
+    return analytics.on_time_performance(P.clean(spark, root))
+
+
 # Flight status ------------------------------------------------------------------------------
 
 def latest_flight_status(spark: SparkSession, root: str) -> DataFrame:
@@ -199,6 +204,11 @@ def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return history.status_transition_counts(P.snapshots(spark, root))
 
 
+def status_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """How often a snapshot's reported status agrees with what its actual times imply."""
+    return history.status_consistency(P.snapshots(spark, root))
+
+
 def snapshots_per_flight(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshots_per_flight(P.snapshots(spark, root))
 
