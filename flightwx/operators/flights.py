@@ -78,13 +78,16 @@ def clean_flights(raw: DataFrame, zone: str | None = None, keep: Sequence[str] =
                   by: Sequence[str] = ()) -> DataFrame:
     """Raw snapshots to the 18-column clean-flight table: completed flights only, one row per
     trip, with the shifted UTC time and its three-hour slot. ``by`` columns (such as a run)
-    split the deduplication and lead the output; ``keep`` columns ride along after it.
+    split the deduplication and lead the output; ``keep`` columns ride along after it (and
+    break ties after the feed columns, so the survivor is always the same row).
 
     The filter runs before the shuffle and only the needed columns are read, so a Parquet
     scan prunes the other columns and pushes the NOT NULL tests down."""
     extra = [c for c in ("fetched_at", *keep, *by) if c not in CLEAN_FEED_COLUMNS]
     extra = list(dict.fromkeys(extra))
-    cleaned = dedupe_flights(completed_flights(select_flight_columns(raw, keep=extra)), by=by)
+    carried = [c for c in keep if c not in CLEAN_FEED_COLUMNS and c != "fetched_at" and c not in by]
+    cleaned = dedupe_flights(completed_flights(select_flight_columns(raw, keep=extra)),
+                             columns=[*CLEAN_FEED_COLUMNS, *carried], by=by)
     return add_utc_slot(cleaned, zone=zone).select(*by, *CLEAN_FLIGHT_COLUMNS, *[c for c in keep if c not in by])
 
 

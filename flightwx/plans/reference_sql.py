@@ -48,14 +48,18 @@ def _local_utc(ts: str, tz: str) -> str:
 
 
 def _clean_cte(utc: str = "departure_scheduled - INTERVAL 4 HOUR", name: str = "clean",
-               source: str = "flight_snapshots") -> str:
+               source: str = "flight_snapshots", by: str = "", keep: str = "") -> str:
+    lead = f"{by}, " if by else ""
+    tail = f", {keep}" if keep else ""
+    part = f"{by}, " if by else ""
+    tie = f", {_asc_nulls_last(keep)}" if keep else ""
     return f"""{name} AS (
-  SELECT {_FEED16},
+  SELECT {lead}{_FEED16},
          {utc} AS UTC_timezone,
-         {_slot(utc)} AS UTC_time_interval
+         {_slot(utc)} AS UTC_time_interval{tail}
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY {_KEY5}
-                                 ORDER BY fetched_at DESC NULLS LAST, {_asc_nulls_last(_FEED16)}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY {part}{_KEY5}
+                                 ORDER BY fetched_at DESC NULLS LAST, {_asc_nulls_last(_FEED16)}{tie}) AS rn
     FROM {source}
     WHERE departure_actual IS NOT NULL AND arrival_actual IS NOT NULL AND flight_status <> 'active'
   ) WHERE rn = 1
@@ -70,26 +74,28 @@ _MEAN_EXPRS = ",\n    ".join(
     f"((2 * abs(sum(CAST(round({m} * 100) AS HUGEINT))) + count({m})) // (2 * count({m}))) / 100.0 END AS {m}"
     for m in _MEASURES)
 
-def _slot_weather_cte(source: str = "forecast_rows") -> str:
+def _slot_weather_cte(source: str = "forecast_rows", by: str = "") -> str:
+    k = f"{by}, lat, lon, dt_txt" if by else "lat, lon, dt_txt"
     modes = ",\n".join(
         f"""mode_{c} AS (
-  SELECT lat, lon, dt_txt, {c} FROM (
-    SELECT lat, lon, dt_txt, {c},
-           row_number() OVER (PARTITION BY lat, lon, dt_txt ORDER BY count(*) DESC, {c} ASC NULLS LAST) AS rn
-    FROM {source} WHERE dt_txt IS NOT NULL GROUP BY lat, lon, dt_txt, {c}
+  SELECT {k}, {c} FROM (
+    SELECT {k}, {c},
+           row_number() OVER (PARTITION BY {k} ORDER BY count(*) DESC, {c} ASC NULLS LAST) AS rn
+    FROM {source} WHERE dt_txt IS NOT NULL GROUP BY {k}, {c}
   ) WHERE rn = 1
 )""" for c in _CATEGORIES)
+    lead = f"m.{by}, " if by else ""
     return f"""means AS (
-  SELECT lat, lon, dt_txt,
+  SELECT {k},
     {_MEAN_EXPRS}
-  FROM {source} WHERE dt_txt IS NOT NULL GROUP BY lat, lon, dt_txt
+  FROM {source} WHERE dt_txt IS NOT NULL GROUP BY {k}
 ),
 {modes},
 slot_weather AS (
-  SELECT m.lat, m.lon, m.dt_txt, {", ".join("m." + x for x in _MEASURES)},
+  SELECT {lead}m.lat, m.lon, m.dt_txt, {", ".join("m." + x for x in _MEASURES)},
          {", ".join(f"mode_{c}.{c}" for c in _CATEGORIES)}
   FROM means m
-  {" ".join(f"JOIN mode_{c} USING (lat, lon, dt_txt)" for c in _CATEGORIES)}
+  {" ".join(f"JOIN mode_{c} USING ({k})" for c in _CATEGORIES)}
 )"""
 
 
@@ -511,7 +517,53 @@ SELECT status, count(*) AS n_snapshots,
                                             WHEN dep <= fetched_at THEN 'active' ELSE 'scheduled' END) / count(*) AS consistency
 FROM s GROUP BY status"""
 
+_FEED31 = _SNAP33.rsplit(", fetched_at", 1)[0]
+_FORECAST21 = ("dt_txt, main_temp, feels_like, temp_min, temp_max, pressure, sea_level, grnd_level, humidity, "
+               "temp_kf, weather_main, weather_description, weather_icon, clouds, wind_speed, wind_deg, wind_gust, "
+               "visibility, pop, rain_3h, sys_pod")
+_STAMP = "strftime(timezone('UTC', fetched_at), '%Y%m%d%H%M%S')"
+_RUN_START = _slot(_stamp("source_file"))
+
+LAND_FLIGHT_SNAPSHOTS_SQL = f"WITH flat AS ({FLATTEN_FLIGHT_PAYLOADS_SQL})\nSELECT {_FEED31}, {_STAMP} AS snapshot FROM flat"
+LAND_FORECAST_ROWS_SQL = f"WITH flat AS ({FLATTEN_FORECAST_PAYLOADS_SQL})\nSELECT {_FORECAST21}, {_STAMP} AS snapshot FROM flat"
+COMPACT_FLIGHT_HISTORY_SQL = f"SELECT DISTINCT {_SNAP33} FROM flight_snapshots"
+COMPACT_FORECAST_HISTORY_SQL = f"SELECT DISTINCT {_FC25} FROM forecast_rows"
+BACKFILL_CLEAN_FLIGHTS_SQL = f"WITH {_clean_cte(keep='flight_date')}\nSELECT * FROM clean"
+BUILD_DELAY_MART_SQL = _WITH_JOINED + f"SELECT *, CAST({_utc('departure_scheduled')} AS DATE) AS dep_date FROM joined"
+INGEST_FLIGHT_FILES_SQL = f"SELECT {_SNAP33} FROM flight_snapshots"
+INGEST_FORECAST_FILES_SQL = f"SELECT {_FC25} FROM forecast_rows"
+INCREMENTAL_CLEAN_FLIGHTS_SQL = (
+    f"WITH runs AS (SELECT *, {_RUN_START} AS run_start FROM flight_snapshots),\n"
+    f"{_clean_cte(source='runs', by='run_start')}\nSELECT * FROM clean")
+INCREMENTAL_SLOT_WEATHER_SQL = (
+    f"WITH runs AS (SELECT *, {_RUN_START} AS run_start FROM forecast_rows),\n"
+    f"{_slot_weather_cte('runs', by='run_start')}\nSELECT * FROM slot_weather")
+STREAM_STATUS_COUNTS_SQL = f"""
+SELECT {_slot("fetched_at")} AS window_start, lower(trim(flight_status)) AS status, count(*) AS n
+FROM flight_snapshots GROUP BY ALL"""
+STREAM_SLOT_DEPARTURES_SQL = _WITH_CLEAN + f"SELECT departure_iata, UTC_time_interval, {_STATS} FROM clean GROUP BY ALL"
+
 _BY_QUERY = {
+    "land_flight_snapshots": LAND_FLIGHT_SNAPSHOTS_SQL,
+    "land_forecast_rows": LAND_FORECAST_ROWS_SQL,
+    "compact_flight_history": COMPACT_FLIGHT_HISTORY_SQL,
+    "compact_forecast_history": COMPACT_FORECAST_HISTORY_SQL,
+    "backfill_clean_flights": BACKFILL_CLEAN_FLIGHTS_SQL,
+    "build_delay_mart": BUILD_DELAY_MART_SQL,
+    "ingest_flight_files": INGEST_FLIGHT_FILES_SQL,
+    "ingest_forecast_files": INGEST_FORECAST_FILES_SQL,
+    "incremental_clean_flights": INCREMENTAL_CLEAN_FLIGHTS_SQL,
+    "incremental_slot_weather": INCREMENTAL_SLOT_WEATHER_SQL,
+    "upsert_clean_flights": CLEAN_FLIGHTS_SQL,
+    "upsert_slot_weather": CONSOLIDATED_WEATHER_SQL,
+    "upsert_latest_flight_status": LATEST_FLIGHT_STATUS_SQL,
+    "stream_live_positions": LATEST_LIVE_POSITIONS_SQL,
+    "stream_status_counts": STREAM_STATUS_COUNTS_SQL,
+    "stream_slot_departures": STREAM_SLOT_DEPARTURES_SQL,
+    "stream_flight_weather": FLIGHT_WEATHER_SQL,
+    "stream_delay_by_weather": DELAY_BY_WEATHER_SQL,
+    "stream_flatten_flight_payloads": FLATTEN_FLIGHT_PAYLOADS_SQL,
+    "stream_flatten_forecast_payloads": FLATTEN_FORECAST_PAYLOADS_SQL,
     "on_time_performance": ON_TIME_PERFORMANCE_SQL,
     "status_consistency": STATUS_CONSISTENCY_SQL,
     "flatten_flight_payloads": FLATTEN_FLIGHT_PAYLOADS_SQL,
