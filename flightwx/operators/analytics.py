@@ -283,8 +283,14 @@ def approx_daily_distinct_flights(raw: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("flight_iata", rsd).alias("approx_flights"))
 
 
-def regression_lines(df: DataFrame, measures: Sequence[str], y: str = "departure_delay") -> DataFrame:
-    """Least-squares line of ``y`` on each measure over rows where both are known: ``n``,
+WEATHER_SLOPE_MEASURES = ["main_temp", "humidity", "clouds", "wind_speed", "wind_gust", "visibility", "pop",
+                          "rain_3h", "pressure"]
+
+
+def weather_delay_slopes(df: DataFrame, measures: Sequence[str] = WEATHER_SLOPE_MEASURES,
+                         y: str = "departure_delay") -> DataFrame:
+    """Weather-based delay trends: the least-squares line of ``y`` on each measure over rows
+    where both are known: ``n``,
     ``slope``, ``intercept`` and ``r2``. One pass computes every measure's moments; the
     result is unpivoted afterwards, so the rows are not multiplied by the measure count."""
     aggs: list[Column] = []

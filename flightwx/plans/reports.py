@@ -137,8 +137,7 @@ def cancellation_rate_by_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_delay_slopes(spark: SparkSession, root: str) -> DataFrame:
-    measures = ["main_temp", "humidity", "clouds", "wind_speed", "wind_gust", "visibility", "pop", "rain_3h", "pressure"]
-    return analytics.regression_lines(P.joined(spark, root), measures)
+    return analytics.weather_delay_slopes(P.joined(spark, root))
 
 
 def approx_route_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ from flightwx.schemas import (
     SLOT_WEATHER_COLUMNS,
     WEATHER_VALUE_COLUMNS,
 )
-from flightwx.sources.files import overwrite_partitions
+from flightwx.sources.files import overwrite_partitions, stream_csv
 from flightwx.sources.payloads import (
     flatten_flights,
     flatten_forecasts,
@@ -80,11 +80,19 @@ def ingest_files(stream: DataFrame, history: str, checkpoint: str) -> StreamingQ
     return q
 
 
+def ingest_new_files(spark: SparkSession, path: str, schema: T.StructType, target: str, checkpoint: str,
+                     archive: str | None = None) -> StreamingQuery:
+    """Consume each file landed under ``path`` once into the Parquet history ``target``
+    (declared schema, no inference), archiving consumed files to ``archive`` when given.
+    With no new files the run does nothing."""
+    return ingest_files(stream_csv(spark, path, schema, archive_dir=archive), target, checkpoint)
+
+
 # One run per schedule -------------------------------------------------------------------------
 
-def clean_flights_runs(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """The three-hourly flight job: each run cleans the files landed since the previous run
-    and appends the result; deduplication covers one run, so a flight completed in two runs
+def incremental_flights(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """The three-hourly flight job: each run (one trigger) cleans the files landed since the
+    previous run and appends the result; deduplication covers one run, so a flight completed in two runs
     is appended by both. The run's rows go to ``target/batch_id=<id>`` (replaced on replay),
     and with an archiving stream the inputs are moved away only after the run commits."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +100,7 @@ def clean_flights_runs(stream: DataFrame, target: str, checkpoint: str) -> Strea
     return run_batches(stream, batch_fn, checkpoint)
 
 
-def consolidate_forecasts_runs(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def incremental_forecasts(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """The three-hourly forecast job: each run consolidates the files landed since the
     previous run to one row per site and slot and appends them."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from flightwx.operators.analytics import delay_by_weather, regression_lines, weather_delay_uplift
+from flightwx.operators.analytics import delay_by_weather, weather_delay_slopes, weather_delay_uplift
 from flightwx.operators.model import (
     INDICATOR_CONDITIONS,
     NUMERIC_FEATURES,
@@ -73,9 +73,9 @@ def test_full_fit_matches_numpy_lstsq(spark, sf001):
         assert np.allclose([got[t] for t in TERMS], want, rtol=1e-5, atol=1e-6)
 
 
-def test_regression_lines_nulls_and_degenerate_measures(spark):
+def test_weather_delay_slopes_nulls_and_degenerate_measures(spark):
     rows = [(1.0, 5.0, 3.0), (2.0, 5.0, 5.0), (3.0, 5.0, 7.0), (None, 5.0, 9.0)]
     df = spark.createDataFrame(rows, "x double, flat double, departure_delay double")
-    out = {r.measure: r for r in regression_lines(df, ["x", "flat"]).collect()}
+    out = {r.measure: r for r in weather_delay_slopes(df, ["x", "flat"]).collect()}
     assert (out["x"].n, out["x"].slope, out["x"].intercept, out["x"].r2) == (3, pytest.approx(2.0), pytest.approx(1.0), pytest.approx(1.0))
     assert (out["flat"].n, out["flat"].slope, out["flat"].r2) == (4, None, None)
