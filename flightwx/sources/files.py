@@ -105,11 +105,3 @@ def overwrite_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()
         w = w.partitionBy(*partition_by)
     w.parquet(target)
 
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False

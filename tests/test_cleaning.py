@@ -113,3 +113,12 @@ def test_latest_status_keeps_every_status(spark):
     ]
     out = latest_flight_status(spark.createDataFrame(rows, FLIGHT_SNAPSHOT_SCHEMA)).collect()
     assert sorted((r.flight_iata, r.flight_status) for r in out) == [("XD1", "cancelled"), ("XD2", "active")]
+
+
+def test_dropping_tracking_columns_keeps_the_clean_columns(spark, sf0001):
+    from flightwx.operators.flights import drop_tracking_columns
+    from flightwx.schemas import CLEAN_FEED_COLUMNS
+    from flightwx.sources.tables import flight_snapshots
+
+    kept = drop_tracking_columns(flight_snapshots(spark, sf0001)).columns
+    assert sorted(kept) == sorted([*CLEAN_FEED_COLUMNS, "fetched_at", "source_file"])

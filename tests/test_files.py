@@ -72,3 +72,12 @@ def test_delay_mart_rewrite_replaces(spark, sf0001):
     a = table_jobs.build_delay_mart(spark, sf0001, target).count()
     b = table_jobs.build_delay_mart(spark, sf0001, target).count()
     assert a == b == table_jobs.P.joined(spark, sf0001).count()
+
+
+def test_scan_flights_recovers_poll_time(spark, sf0001):
+    target = tables.fresh_dir(spark, "landed_flights")
+    landed = table_jobs.land_flight_snapshots(spark, sf0001, target)
+    scanned = files.scan_flights(spark, target)
+    assert scanned.count() == landed.count()
+    stamps = scanned.select(F.date_format("fetched_at", "yyyyMMddHHmmss").alias("s"), "source_file").collect()
+    assert all(r.s is not None and f"snapshot={r.s}/" in r.source_file for r in stamps)

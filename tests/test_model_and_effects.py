@@ -79,3 +79,14 @@ def test_weather_delay_slopes_nulls_and_degenerate_measures(spark):
     out = {r.measure: r for r in weather_delay_slopes(df, ["x", "flat"]).collect()}
     assert (out["x"].n, out["x"].slope, out["x"].intercept, out["x"].r2) == (3, pytest.approx(2.0), pytest.approx(1.0), pytest.approx(1.0))
     assert (out["flat"].n, out["flat"].slope, out["flat"].r2) == (4, None, None)
+
+
+def test_saved_model_scores_like_the_fitted_one(spark):
+    from flightwx.operators.model import load_delay_model
+    from flightwx.sources.tables import fresh_dir
+
+    feats = _features(spark, [0, 1, 2, 3], [3, 4, 7, 12])
+    path = fresh_dir(spark, "delay_model")
+    fit_delay_model(feats, path)
+    preds = sorted(r.predicted_delay for r in predict_delay(load_delay_model(spark, path), feats).collect())
+    assert preds == pytest.approx([2.0, 5.0, 8.0, 11.0])
