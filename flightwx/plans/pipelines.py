@@ -27,9 +27,12 @@ def sites(spark: SparkSession, root: str) -> DataFrame:
     return tables.airport_sites(spark, root)
 
 
-def joined(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    """Clean flights with the consolidated weather of their departure site and slot."""
-    return flight_weather(clean(spark, root, zone=zone), slot_weather(spark, root), sites(spark, root))
+def joined(spark: SparkSession, root: str, zone: str | None = None, materialize: bool = False) -> DataFrame:
+    """Clean flights with the consolidated weather of their departure site and slot.
+    ``materialize`` fixes the broadcast of the weather before the flights are planned (see
+    :func:`flightwx.operators.joins.join_flight_weather`)."""
+    return flight_weather(clean(spark, root, zone=zone), slot_weather(spark, root), sites(spark, root),
+                          materialize=materialize)
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame:
