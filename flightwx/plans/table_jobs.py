@@ -38,6 +38,7 @@ def land_flight_snapshots(spark: SparkSession, root: str, target: str | None = N
 
 
 def land_forecast_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land flattened forecast rows as headered CSV, one folder per poll stamp, and read back."""
     path = _target(spark, target, "landed_forecasts")
     files.land_snapshots(flatten_forecast_payloads(spark, root), path, FORECAST_FEED_COLUMNS)
     return files.read_landed(spark, path, FORECAST_FEED_SCHEMA)
