@@ -267,6 +267,33 @@ def on_time_performance(clean: DataFrame, by: Sequence[str] = ("airline_iata",),
     ).withColumn("on_time_rate", F.try_divide(F.col("n_on_time").cast("double"), F.col("n_known").cast("double")))
 
 
+# Conditions grouped for the wet/dry comparison; other values (Mist, NULL) are in neither.
+WET_CONDITIONS = ["Rain", "Drizzle", "Thunderstorm", "Snow"]
+DRY_CONDITIONS = ["Clear", "Clouds"]
+
+
+def route_weather_sensitivity(joined: DataFrame) -> DataFrame:
+    """Per route: known departure delays and their mean in wet and in dry slot weather, and
+    the wet mean minus the dry mean (NULL unless both are known)."""
+    d, w = F.col("departure_delay"), F.col("weather_main")
+    wet, dry = F.when(w.isin(WET_CONDITIONS), d), F.when(w.isin(DRY_CONDITIONS), d)
+    out = joined.groupBy("departure_iata", "arrival_iata").agg(
+        F.count(wet).alias("n_wet"), F.avg(wet).alias("avg_wet_delay"),
+        F.count(dry).alias("n_dry"), F.avg(dry).alias("avg_dry_delay"))
+    return out.withColumn("wet_minus_dry", F.col("avg_wet_delay") - F.col("avg_dry_delay"))
+
+
+def daily_airport_weather_delays(clean: DataFrame, daily_weather: DataFrame) -> DataFrame:
+    """Per departure airport and UTC day of the departure slot: delay statistics beside that
+    day's weather summary for the airport (NULL when it has none). Both sides are reduced to
+    one row per airport and day before they meet."""
+    per_day = clean.groupBy("departure_iata", F.to_date("UTC_time_interval").alias("day")).agg(*delay_stats())
+    w = daily_weather.select(F.col("iata").alias("_w_iata"), F.col("day").alias("_w_day"),
+                             "prevailing", "mean_temp", "total_rain", "max_gust")
+    cond = (per_day["departure_iata"] == w["_w_iata"]) & (per_day["day"] == w["_w_day"])
+    return per_day.join(w, cond, "left").drop("_w_iata", "_w_day")
+
+
 def approx_delay_quantiles(df: DataFrame, keys: Sequence[str], probs: Sequence[float],
                            names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of known delays per ``keys`` with a mergeable sketch (rank error

@@ -542,8 +542,36 @@ STREAM_STATUS_COUNTS_SQL = f"""
 SELECT {_slot("fetched_at")} AS window_start, lower(trim(flight_status)) AS status, count(*) AS n
 FROM flight_snapshots GROUP BY ALL"""
 STREAM_SLOT_DEPARTURES_SQL = _WITH_CLEAN + f"SELECT departure_iata, UTC_time_interval, {_STATS} FROM clean GROUP BY ALL"
+ROUTE_WEATHER_SENSITIVITY_SQL = _WITH_JOINED + """
+SELECT departure_iata, arrival_iata,
+       count(departure_delay) FILTER (WHERE weather_main IN ('Rain', 'Drizzle', 'Thunderstorm', 'Snow')) AS n_wet,
+       avg(departure_delay) FILTER (WHERE weather_main IN ('Rain', 'Drizzle', 'Thunderstorm', 'Snow')) AS avg_wet_delay,
+       count(departure_delay) FILTER (WHERE weather_main IN ('Clear', 'Clouds')) AS n_dry,
+       avg(departure_delay) FILTER (WHERE weather_main IN ('Clear', 'Clouds')) AS avg_dry_delay,
+       avg(departure_delay) FILTER (WHERE weather_main IN ('Rain', 'Drizzle', 'Thunderstorm', 'Snow'))
+         - avg(departure_delay) FILTER (WHERE weather_main IN ('Clear', 'Clouds')) AS wet_minus_dry
+FROM joined GROUP BY departure_iata, arrival_iata"""
+DAILY_AIRPORT_WEATHER_DELAYS_SQL = f"WITH {CLEAN_CTE},\n{SLOT_WEATHER_CTE}\n" + f"""
+, per_day AS (
+  SELECT departure_iata, CAST({_utc('UTC_time_interval')} AS DATE) AS day, {_STATS} FROM clean GROUP BY ALL),
+d AS (
+  SELECT s.iata, CAST({_utc('w.dt_txt')} AS DATE) AS day, w.main_temp, w.rain_3h, w.wind_gust, w.weather_main
+  FROM slot_weather w JOIN airport_sites s ON w.lat = s.lat AND w.lon = s.lon),
+modes AS (
+  SELECT iata, day, weather_main AS prevailing FROM (
+    SELECT iata, day, weather_main,
+           row_number() OVER (PARTITION BY iata, day ORDER BY count(*) DESC, weather_main ASC NULLS LAST) AS rn
+    FROM d GROUP BY iata, day, weather_main) WHERE rn = 1),
+daily AS (
+  SELECT d.iata, d.day, any_value(m.prevailing) AS prevailing, avg(main_temp) AS mean_temp,
+         sum(rain_3h) AS total_rain, max(wind_gust) AS max_gust
+  FROM d JOIN modes m USING (iata, day) GROUP BY d.iata, d.day)
+SELECT p.*, daily.prevailing, daily.mean_temp, daily.total_rain, daily.max_gust
+FROM per_day p LEFT JOIN daily ON p.departure_iata = daily.iata AND p.day = daily.day"""
 
 _BY_QUERY = {
+    "route_weather_sensitivity": ROUTE_WEATHER_SENSITIVITY_SQL,
+    "daily_airport_weather_delays": DAILY_AIRPORT_WEATHER_DELAYS_SQL,
     "land_flight_snapshots": LAND_FLIGHT_SNAPSHOTS_SQL,
     "land_forecast_rows": LAND_FORECAST_ROWS_SQL,
     "compact_flight_history": COMPACT_FLIGHT_HISTORY_SQL,

@@ -183,6 +183,17 @@ def on_time_performance(spark: SparkSession, root: str) -> DataFrame:
     return analytics.on_time_performance(P.clean(spark, root))
 
 
+def route_weather_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Per route, mean departure delay in wet against dry slot weather, and the difference."""
+    return analytics.route_weather_sensitivity(P.joined(spark, root))
+
+
+def daily_airport_weather_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per departure airport and day, delay statistics beside the day's weather summary."""
+    daily = history.daily_site_weather(P.slot_weather(spark, root), P.sites(spark, root))
+    return analytics.daily_airport_weather_delays(P.clean(spark, root), daily)
+
+
 # Flight status ------------------------------------------------------------------------------
 
 def latest_flight_status(spark: SparkSession, root: str) -> DataFrame:
