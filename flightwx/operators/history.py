@@ -173,22 +173,29 @@ def forecast_revision_spread(raw: DataFrame) -> DataFrame:
 
 def forecast_drift_by_lead(raw: DataFrame) -> DataFrame:
     """How far each forecast strays from the final (latest) forecast of its slot, by lead
-    time in three-hour steps. The final values are attached with a window over the slot,
-    so the rows are shuffled once and never joined back to themselves."""
-    f = raw.filter(F.col("dt_txt").isNotNull())
-    w = (Window.partitionBy(*SITE_KEY, "dt_txt")
-               .orderBy(F.col("fetched_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in FORECAST_ROW_COLUMNS])
-               .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    time in three-hour steps.
+
+    No window runs over the raw rows, so a slot holding a flood of copies never lands whole
+    in one task. The final forecast per slot comes from the partial-limit pick; the rows are
+    collapsed map-side to weighted (slot, lead, temperature, condition) combinations; the
+    two meet on the slot key, and the sums are weighted."""
+    from flightwx.operators.weather import latest_forecast_per_slot
+
+    slot = [*SITE_KEY, "dt_txt"]
+    final = latest_forecast_per_slot(raw).select(
+        *slot, F.col("main_temp").alias("_final_temp"), F.col("weather_main").alias("_final_main"))
     lead = (F.floor(seconds_between("dt_txt", "fetched_at") / F.lit(3 * 3600)) * F.lit(3)).cast("bigint")
-    g = f.select(lead.alias("lead_hours"), "main_temp", "weather_main",
-                 F.first("main_temp").over(w).alias("_final_temp"),
-                 F.first("weather_main").over(w).alias("_final_main"))
+    combos = (raw.filter(F.col("dt_txt").isNotNull())
+                 .groupBy(*slot, lead.alias("lead_hours"), "main_temp", "weather_main")
+                 .agg(F.count(F.lit(1)).alias("_w")))
+    g = combos.join(final, slot, "inner")
     diff = F.abs(F.col("main_temp") - F.col("_final_temp"))
+    w = F.col("_w")
+    agree = F.when(F.col("weather_main").eqNullSafe(F.col("_final_main")), w).otherwise(F.lit(0))
     return g.groupBy("lead_hours").agg(
-        F.count(diff).alias("n"),
-        F.avg(diff).alias("mean_abs_temp_diff"),
-        F.avg(F.when(F.col("weather_main").eqNullSafe(F.col("_final_main")), F.lit(1.0)).otherwise(F.lit(0.0)))
-         .alias("condition_agreement"))
+        F.sum(F.when(diff.isNotNull(), w).otherwise(F.lit(0))).alias("n"),
+        F.try_divide(F.sum(diff * w), F.sum(F.when(diff.isNotNull(), w))).alias("mean_abs_temp_diff"),
+        (F.sum(agree) / F.sum(w)).alias("condition_agreement"))
 
 
 def unmatched_forecast_sites(raw: DataFrame, sites: DataFrame) -> DataFrame:
