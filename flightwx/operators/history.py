@@ -20,25 +20,44 @@ LIVE_COLUMNS = [
 
 
 def status_timeline(raw: DataFrame) -> DataFrame:
-    """Per flight, the polls at which its normalised status changed, with the status before.
-
-    Rows are first reduced to distinct (flight, poll time, status), which bounds even a hot
-    flight key by its number of polls; the ordered window then runs over those few rows."""
-    points = raw.select(*FLIGHT_KEY, "fetched_at", normalized_status("flight_status").alias("status")).distinct()
-    w = Window.partitionBy(*FLIGHT_KEY).orderBy(F.col("fetched_at").asc_nulls_last(), F.col("status").asc_nulls_last())
-    seq = points.select("*", F.row_number().over(w).alias("_pos"),
-                        F.lag("status").over(w).alias("previous_status"))
-    changed = (F.col("_pos") == 1) | ~F.col("status").eqNullSafe(F.col("previous_status"))
-    return seq.filter(changed).select(*FLIGHT_KEY, "fetched_at", "status", "previous_status", "_pos")
+    """Per flight, the polls at which its normalised status changed, with the status before;
+    ``_first`` marks each flight's first poll.
+
+    Rows are reduced to distinct (flight, poll time, status) first. The points are then
+    range-partitioned on the full order (flight, time, status), so even a flight key with a
+    very large number of polls is spread over several partitions, each holding a contiguous
+    stretch of the order. The previous status is taken within the partition; the first row of
+    a partition looks at the last row of the previous non-empty partition, from a table with
+    one row per partition. No step holds one flight's polls in a single task."""
+    status = normalized_status("flight_status")
+    points = raw.select(*FLIGHT_KEY, "fetched_at", status.alias("status")).distinct()
+    order = ([F.col(k).asc_nulls_first() for k in FLIGHT_KEY]
+             + [F.col("fetched_at").asc_nulls_last(), F.col("status").asc_nulls_last()])
+    seq = (points.repartitionByRange(*order).sortWithinPartitions(*order)
+                 .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_gid")))
+    within = Window.partitionBy("_pid", *FLIGHT_KEY).orderBy("_gid")
+    seq = seq.select("*", F.row_number().over(within).alias("_pos"), F.lag("status").over(within).alias("_lag"))
+    last = seq.groupBy("_pid").agg(F.max_by(F.struct(*FLIGHT_KEY, "status"), F.col("_gid")).alias("_last"))
+    prev = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_prev"))
+    seq = seq.join(F.broadcast(prev), "_pid", "left")
+    same_flight = F.lit(True)
+    for k in FLIGHT_KEY:
+        same_flight = same_flight & F.col(k).eqNullSafe(F.col(f"_prev.{k}"))
+    carried = (F.col("_pos") == 1) & F.col("_prev").isNotNull() & same_flight
+    first = (F.col("_pos") == 1) & ~carried
+    previous = F.when(carried, F.col("_prev.status")).otherwise(F.col("_lag"))
+    out = seq.select(*FLIGHT_KEY, "fetched_at", "status", previous.alias("previous_status"), first.alias("_first"))
+    changed = F.col("_first") | ~F.col("status").eqNullSafe(F.col("previous_status"))
+    return out.filter(changed)
 
 
 def flight_status_timeline(raw: DataFrame) -> DataFrame:
-    return status_timeline(raw).drop("_pos")
+    return status_timeline(raw).drop("_first")
 
 
 def status_transition_counts(raw: DataFrame) -> DataFrame:
     """How often a status change from one value to another occurs (NULL is a value)."""
-    return (status_timeline(raw).filter(F.col("_pos") > 1)
+    return (status_timeline(raw).filter(~F.col("_first"))
             .groupBy("previous_status", "status").agg(F.count(F.lit(1)).alias("n")))
 
 
