@@ -10,7 +10,7 @@ from flightwx.functions.aggregates import count_if, mode_counting_null
 from flightwx.functions.columns import file_stamp_time, local_to_utc, normalized_status, seconds_between
 from flightwx.operators.flights import first_per_group
 from flightwx.operators.joins import bounded_broadcast
-from flightwx.schemas import FLIGHT_KEY, FLIGHT_SNAPSHOT_COLUMNS, FORECAST_ROW_COLUMNS, SITE_KEY
+from flightwx.schemas import FLIGHT_KEY, FLIGHT_SNAPSHOT_COLUMNS, SITE_KEY
 
 LIVE_COLUMNS = [
     "flight_iata", "departure_iata", "departure_scheduled", "live_update_time", "live_latitude",
