@@ -90,3 +90,12 @@ def test_saved_model_scores_like_the_fitted_one(spark):
     fit_delay_model(feats, path)
     preds = sorted(r.predicted_delay for r in predict_delay(load_delay_model(spark, path), feats).collect())
     assert preds == pytest.approx([2.0, 5.0, 8.0, 11.0])
+
+
+def test_prediction_reuses_a_saved_model(spark, sf0001):
+    from flightwx.sources.tables import fresh_dir
+
+    path = fresh_dir(spark, "saved_delay_model")
+    first = sorted(map(tuple, model_jobs.predict_delay(spark, sf0001, path).collect()), key=repr)
+    again = sorted(map(tuple, model_jobs.predict_delay(spark, sf0001, path).collect()), key=repr)
+    assert first == again and spark.read.parquet(path).count() == len(TERMS)
