@@ -25,7 +25,7 @@ def with_slot(df: DataFrame) -> DataFrame:
 
 def slot_means(df: DataFrame, by: Sequence[str] = SITE_KEY) -> DataFrame:
     """Rounded mean of the 16 measures per ``by`` and ``dt_txt``. Wind direction is averaged
-    linearly, as the stored table does; NULLs are skipped and repeats count each time."""
+    linearly (350 and 10 average to 180); NULLs are skipped and repeats count each time."""
     return with_slot(df).groupBy(*by, "dt_txt").agg(*[rounded_mean(c).alias(c) for c in WEATHER_MEASURES])
 
 
