@@ -63,16 +63,18 @@ def compact_forecast_history(spark: SparkSession, root: str, target: str | None
 def backfill_clean_flights(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                            target: str | None = None) -> DataFrame:
     """Clean the snapshots of flight dates ``start``..``end`` (inclusive) on their own and
-    replace those dates' partitions of a table partitioned by flight date. Without a range,
-    the whole span of flight dates in the snapshots is backfilled."""
+    make those dates' partitions of a table partitioned by flight date hold exactly these
+    rows (a date left without clean rows is emptied). Without a range, the whole span of
+    flight dates in the snapshots is backfilled. The cleaned rows are checkpointed once, so
+    the write and the list of dates they cover read the same rows."""
     raw = P.snapshots(spark, root)
     if start is None or end is None:
         span = raw.agg(F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi")).first()
         start, end = start or span["lo"], end or span["hi"]
     in_range = raw.filter(F.col("flight_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    rows = clean_flights(in_range, keep=["flight_date"])
+    rows = clean_flights(in_range, keep=["flight_date"]).checkpoint(eager=True)
     path = _target(spark, target, "clean_flights_by_date")
-    files.overwrite_partitions(rows, path, ["flight_date"])
+    files.replace_partitions(rows, path, "flight_date", start, end)
     return rows
 
 

@@ -8,6 +8,7 @@ spaces kept, and NULL as an empty field."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,48 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]
        .partitionBy(*partition_by).parquet(target))
 
 
+def clear_partitions(spark: SparkSession, target: str, schema: T.StructType, partition: str, values: list) -> None:
+    """Replace partitions ``values`` of the Parquet table at ``target`` (partitioned by the
+    date column ``partition``) with no rows. Spark's own static partition overwrite does the
+    work, through a temporary external table over ``target``; dropping that table leaves the
+    data in place."""
+    values = [v for v in values if v is not None]
+    if not values:
+        return
+    name = f"flightwx_partitions_{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in schema.fields if f.name != partition]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    ptype = schema[partition].dataType.simpleString()
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+    location = target.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({ddl}, `{partition}` {ptype}) USING parquet "
+              f"PARTITIONED BY (`{partition}`) LOCATION '{location}'")
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+        for v in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition}` = DATE'{v.isoformat()}') "
+                      f"SELECT {empty} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def replace_partitions(df: DataFrame, target: str, partition: str, start, end) -> None:
+    """Make the date partitions ``start``..``end`` of ``target`` hold exactly the rows of
+    ``df`` (which lie in that range): partitions present in ``df`` are overwritten, and
+    partitions in the range that ``df`` leaves empty are emptied. Other partitions are left
+    as they are, so rerunning gives the same table."""
+    spark = df.sparkSession
+    in_range = F.col(partition).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    before = []
+    try:
+        before = [r[0] for r in spark.read.parquet(target).filter(in_range).select(partition).distinct().collect()]
+    except Exception:
+        before = []
+    overwrite_partitions(df, target, [partition])
+    now = {r[0] for r in df.select(partition).distinct().collect()}
+    clear_partitions(spark, target, df.schema, partition, [d for d in before if d not in now])
+
+
 def overwrite_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table."""
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

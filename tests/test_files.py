@@ -81,3 +81,17 @@ def test_scan_flights_recovers_poll_time(spark, sf0001):
     assert scanned.count() == landed.count()
     stamps = scanned.select(F.date_format("fetched_at", "yyyyMMddHHmmss").alias("s"), "source_file").collect()
     assert all(r.s is not None and f"snapshot={r.s}/" in r.source_file for r in stamps)
+
+
+def test_replace_partitions_empties_dates_left_without_rows(spark):
+    target = tables.fresh_dir(spark, "replace_partitions")
+    d = [dt.date(2024, 3, i) for i in (1, 2, 3, 4)]
+    schema = "x int, flight_date date"
+    files.overwrite_partitions(spark.createDataFrame([(1, d[0]), (2, d[1]), (3, d[2]), (4, d[3])], schema),
+                               target, ["flight_date"])
+    # The range 03-02..03-03 now has rows for 03-02 only: 03-03 must be emptied, 03-01 and 03-04 kept.
+    files.replace_partitions(spark.createDataFrame([(20, d[1])], schema), target, "flight_date", "2024-03-02", "2024-03-03")
+    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    assert got == [(1, d[0]), (4, d[3]), (20, d[1])]
+    files.replace_partitions(spark.createDataFrame([(20, d[1])], schema), target, "flight_date", "2024-03-02", "2024-03-03")
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == got
