@@ -7,7 +7,7 @@ from a heap, until they hold enough vectors; those are then ranked by their true
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,11 @@ from flightwx.sources.tables import prepare_session
 
 #: Vectors that the centroids are fitted to, at most; all vectors are indexed.
 SAMPLE = 20_000
-#: Vectors aimed at for each cell, and vectors ranked for each query, at least.
-PER_CELL, REACH = 50, 5000
-#: Vectors of a cell that are ranked in one task.
+#: Centroids of each half, at most, and the share of all vectors that is ranked for each query.
+#: The share suits vectors without clusters; clustered ones need far less for the same recall.
+#: Small tables have at least LEAST vectors ranked.
+CENTROIDS, SHARE, LEAST = 128, 0.35, 5000
+#: Vectors of neighbouring cells that are ranked together, about.
 BLOCK = 4096
 
 
@@ -47,17 +49,19 @@ def visit(first: np.ndarray, second: np.ndarray, counts: np.ndarray, reach: int)
     """Cells by the sum of their distances until they hold ``reach`` vectors. first, second: a
     query's distances to the centroids of each half; counts: vectors of each cell."""
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    heap, seen, out, held = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}, [], 0
-    while heap and held < reach:
+    near, far = first[a].tolist(), second[b].tolist()
+    cells = a[:, None] * len(b) + b
+    held, cells = counts[cells].tolist(), cells.tolist()
+    heap, out, total = [(near[0] + far[0], 0, 0)], [], 0
+    while heap and total < reach:
         _, i, j = heapq.heappop(heap)
-        cell = int(a[i]) * len(b) + int(b[j])
-        if counts[cell]:
-            out.append(cell)
-            held += counts[cell]
-        for x, y in ((i + 1, j), (i, j + 1)):
-            if x < len(a) and y < len(b) and (x, y) not in seen:
-                seen.add((x, y))
-                heapq.heappush(heap, (first[a[x]] + second[b[y]], x, y))
+        if held[i][j]:
+            out.append(cells[i][j])
+            total += held[i][j]
+        if j + 1 < len(far):
+            heapq.heappush(heap, (near[i] + far[j + 1], i, j + 1))
+        if not j and i + 1 < len(near):  # each centroid of the first half enters with its best partner
+            heapq.heappush(heap, (near[i + 1] + far[0], i + 1, 0))
     return out
 
 
@@ -74,13 +78,13 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.size("v") == (common["n"] if common else 0)).distinct()
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding", reach: int = REACH) -> DataFrame:
+def nearest(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding", share: float = SHARE) -> DataFrame:
     """The ``k`` nearest rows found for each row where ``is_query`` (on column ``id``) holds:
     ``query_id``, ``rank`` from 1, ``id`` and ``score``, the Euclidean distance. Ties go to the
     smaller id. Every usable row is indexed; repeated rows count once, and rows with the query's id
     aren't its neighbours. If an id has several vectors, the smallest is the query. No usable row: no result.
 
-    Equal vectors fill one place in a cell, and only the ``k + 1`` smallest of their ids are kept
+    Equal vectors count as one in a cell, and only the ``k + 1`` smallest of their ids are kept
     there, since no query can have more of them among its ``k`` nearest."""
     spark = vectors.sparkSession
     rows = usable(vectors, id_column, vector_column)
@@ -91,7 +95,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id"
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     sample = np.array([r["v"] for r in rows.where("place = 1").orderBy(F.xxhash64("v"), "v").limit(SAMPLE).select("v").collect()], float)
     half = sample.shape[1] // 2
-    size = max(1, min(round((n / PER_CELL) ** 0.5), len(sample), 256))
+    size = min(math.isqrt(n), len(sample), CENTROIDS)
     centres = [fit_centroids(x, size) for x in (sample[:, :half], sample[:, half:])]
 
     @F.arrow_udf("int")
@@ -101,35 +105,44 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id"
 
     indexed = stored(rows.withColumn("cell", cell_of("v")), "multi-index")
     counts = np.zeros(size * size, np.int64)
-    for cell, held in indexed.where("place = 1").groupBy("cell").count().collect():  # at most 65,536 cells
+    for cell, held in indexed.where("place = 1").groupBy("cell").count().collect():  # at most CENTROIDS**2 cells
         counts[cell] = held
+    # Cells in a row make up a block; a cell that is larger takes several, and its queries go to each.
+    ends = np.cumsum(counts)
+    first, last = (ends - counts) // BLOCK, np.maximum(ends - 1, ends - counts) // BLOCK
 
-    @F.arrow_udf("array<int>")
-    def cells_for(v: pa.Array) -> pa.Array:
-        x = matrix(v)
-        firsts, seconds = nearest_order(x[:, :half], centres[0])[1], nearest_order(x[:, half:], centres[1])[1]
-        return pa.array([visit(a, b, counts, reach) for a, b in zip(firsts, seconds, strict=True)], pa.list_(pa.int32()))
+    @F.arrow_udf("int")
+    def block_of(cell: pa.Array, pick: pa.Array) -> pa.Array:
+        c = cell.to_numpy()
+        return pa.array((first[c] + pick.to_numpy() % (last[c] - first[c] + 1)).astype(np.int32))
 
-    def rank(left: Iterator[pa.RecordBatch] | pa.Table, right: pa.Table) -> pa.Table:
+    @F.arrow_udf("array<struct<block:int,cells:array<int>>>")
+    def cells_for(v: pa.Array) -> pa.Array:
+        x, out = matrix(v), []
+        for a, b in zip(nearest_order(x[:, :half], centres[0])[1], nearest_order(x[:, half:], centres[1])[1], strict=True):
+            cells = np.array(visit(a, b, counts, max(LEAST, math.ceil(share * n))))
+            times = last[cells] - first[cells] + 1
+            blocks = np.repeat(first[cells] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            cells = np.repeat(cells, times)
+            out.append([{"block": int(i), "cells": cells[blocks == i]} for i in np.unique(blocks)])
+        return pa.array(out, pa.list_(pa.struct([("block", pa.int32()), ("cells", pa.list_(pa.int32()))])))
+
+    def rank(left: pa.Table, right: pa.Table) -> pa.Table:
         out = {"query_id": [], "id": [], "score": []}
         if left.num_rows and right.num_rows:
-            ids, x = right.column("id").to_numpy(), matrix(right.column("v"))
-            for query, q in zip(left.column("id").to_numpy(), matrix(left.column("v")), strict=True):
-                score = np.sqrt(((x - q) ** 2).sum(1))
-                own = np.flatnonzero(ids != query)
-                best = own[np.lexsort((ids[own], score[own]))[:k]]
+            ids, cells, x = right.column("id").to_numpy(), right.column("cell").to_numpy(), matrix(right.column("v"))
+            for query, q, asked in zip(left.column("id").to_numpy(), matrix(left.column("v")), left.column("cells"), strict=True):
+                own = np.flatnonzero(np.isin(cells, asked.values.to_numpy()) & (ids != query))
+                score = np.sqrt(((x[own] - q) ** 2).sum(1))
+                best = np.lexsort((ids[own], score))[:k]
                 out["query_id"] += [query] * len(best)
-                out["id"] += ids[best].tolist()
+                out["id"] += ids[own][best].tolist()
                 out["score"] += score[best].tolist()
         return pa.table({"query_id": pa.array(out["query_id"], pa.int64()), "id": pa.array(out["id"], pa.int64()), "score": pa.array(out["score"], pa.float64())})
 
-    # A cell with many vectors is cut into blocks, and its queries go to each of them.
-    blocks = indexed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id", "v"), "blocks").cast("int").alias("block")
-    held = indexed.join(blocks, "cell").select("cell", block, "id", "v")
-    asked = (queries.select("id", "v", F.explode(cells_for("v")).alias("cell")).join(blocks, "cell")
-             .select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "v"))
-    near = asked.groupBy("cell", "block").cogroup(held.groupBy("cell", "block")).applyInArrow(rank, "query_id long, id long, score double")
+    held = indexed.select(block_of("cell", F.pmod(F.xxhash64("v"), F.lit(1 << 20))).alias("block"), "cell", "id", "v")
+    asked = queries.select("id", "v", F.inline(cells_for("v")))
+    near = asked.groupBy("block").cogroup(held.groupBy("block")).applyInArrow(rank, "query_id long, id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     best = near.groupBy("query_id", "id").agg(F.min("score").alias("score"))
     return best.select("query_id", place.alias("rank"), "id", "score").where(F.col("rank") <= k)
