@@ -82,3 +82,24 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)])
     flat = np.concatenate(values) if values else np.empty(0)
     return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(flat, kind)).cast(pa.list_(kind))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the pairs (``a``, ``b``) with the smallest node it is connected to, as
+    ``component``. Works by alternating large and small stars (Kiveris et al., "Connected components in
+    MapReduce and beyond", 2014): every node is tied to the smallest one it knows, until nothing changes."""
+    before = None
+    pairs = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
+    while True:
+        pairs = stored(pairs, "links")
+        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        both = pairs.union(pairs.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = stored(large, "links")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        pairs = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").union(least).distinct()
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(pairs.select("v", "v").distinct())
