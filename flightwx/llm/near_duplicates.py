@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from flightwx.llm.common import ASCII_LOWER, components, documents, gram_hashes, running_total, spare_name, stored, word_hashes
+from flightwx.llm.fragments import LOW, shared_members
 
 #: Words of a shingle, and similarity from which documents are linked, in hundredths.
 WORDS, ALIKE = 5, 75
-#: Shingles of a fragment, about. A fragment is compared in memory.
-FRAGMENT = 8_000_000
 #: Sets of a block, when blocks are compared with each other.
 BLOCK = 256
-#: Bits that tell the shingles of a fragment apart.
-LOW = 40
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -46,55 +43,8 @@ def set_key(s: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63
 
 
-def _cut(fragments: int):
-    """Documents to pieces of their sets, packed by fragment: the sets with a piece there, the size
-    of each set and piece, and the shingles' lower bits, 32 and 8."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {set_key(s): s for s in (shingles(x.as_py()) for x in batch.column("text")) if len(s)}
-            if not sets:
-                continue
-            keys, sizes = np.fromiter(sets, np.int64, len(sets)), np.array([len(s) for s in sets.values()], np.int32)
-            grams, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-            part = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.uint16 if fragments <= 65536 else np.int32)
-            order = np.argsort(part, kind="stable")
-            grams, owner, ends = grams[order], owner[order], np.cumsum(np.bincount(part, minlength=fragments))
-            rows: list[list] = [[], [], [], [], [], []]
-            for f, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
-                if a < b:
-                    own, n = np.unique(owner[a:b], return_counts=True)
-                    row = (f, keys[own], sizes[own], n.astype(np.int32), grams[a:b].astype(np.uint32), (grams[a:b] >> np.uint64(32)).astype(np.uint8))
-                    for column, x in zip(rows, row, strict=True):
-                        column.append(x if isinstance(x, int) else x.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if not i else pa.binary()) for i, c in enumerate(rows)],
-                                             ["fragment", "sets", "sizes", "pieces", "low", "high"])
-
-    return cut
-
-
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one fragment: for each set the shingles that other sets have too, and in how many sets each is."""
-    def column(name: str, kind) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-    fragment = table.column("fragment")[0].as_py()
-    sets, sizes, pieces = column("sets", np.int64), column("sizes", np.int32), column("pieces", np.int32)
-    grams = column("low", np.uint32) | column("high", np.uint8).astype(np.int64) << 32
-    first = np.zeros(len(sets), bool)
-    first[np.unique(sets, return_index=True)[1]] = True  # a set may come from many documents
-    grams, owner = grams[np.repeat(first, pieces)], np.repeat(np.arange(len(sets), dtype=np.int32), np.where(first, pieces, 0))
-    order = np.argsort(grams, kind="stable")
-    grams, owner = grams[order], owner[order]
-    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-    held = np.diff(np.append(starts, len(grams)))
-    keep = np.repeat(held > 1, held)
-    grams, owner, held = grams[keep], owner[keep], np.repeat(held, held)[keep]
-    order = np.argsort(owner, kind="stable")
-    grams, owner, held = grams[order], owner[order], held[order]
-    own, n = np.unique(owner, return_counts=True)
-    ends = pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32())
-    return pa.table({"set": sets[own], "n": sizes[own], "grams": pa.ListArray.from_arrays(ends, pa.array(grams + (fragment << LOW), pa.int64())),
-                     "held": pa.ListArray.from_arrays(ends, pa.array(held, pa.int32()))})
+def shingle_sets(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+    return {set_key(s): s for s in (shingles(x.as_py()) for x in batch.column("text"))}
 
 
 def least_common(n: Column) -> Column:
@@ -103,15 +53,13 @@ def least_common(n: Column) -> Column:
 
 
 def profiles(docs: DataFrame, total: int) -> DataFrame:
-    """Sets that share enough with others to be linked at all: ``set``, ``n`` and ``grams``, the
+    """Sets that share enough with others to be linked at all: ``set``, ``n`` and ``members``, the
     shared shingles with the rarest first. total: shingles of all documents."""
-    fragments = max(1, -(-total // FRAGMENT))
-    pieces = docs.select("text").mapInArrow(_cut(fragments), "fragment int, sets binary, sizes binary, pieces binary, low binary, high binary")
-    shared = pieces.groupBy("fragment").applyInArrow(_shared, "set long, n int, grams array<long>, held array<int>")
-    ranked = F.array_sort(F.flatten(F.transform("pieces", lambda p: F.arrays_zip(p["held"], p["grams"]))))
+    shared = shared_members(docs.select("text"), shingle_sets, total)
+    ranked = F.array_sort(F.flatten(F.transform("pieces", lambda p: F.arrays_zip(p["held"], p["members"]))))
     return stored(
-        shared.groupBy("set", "n").agg(F.sum(F.size("grams")).alias("common"), F.collect_list(F.struct("held", "grams")).alias("pieces"))
-        .where(F.col("common") >= least_common(F.col("n"))).select("set", "n", F.transform(ranked, lambda x: x["grams"]).alias("grams")), "shared-shingles")
+        shared.groupBy("set", "n").agg(F.sum(F.size("members")).alias("common"), F.collect_list(F.struct("held", "members")).alias("pieces"))
+        .where(F.col("common") >= least_common(F.col("n"))).select("set", "n", F.transform(ranked, lambda x: x["members"]).alias("members")), "shared-shingles")
 
 
 def linked(n: Column, m: Column, common: Column) -> Column:
@@ -128,7 +76,7 @@ def _compare(table: pa.Table) -> pa.Table:
     sets, n, group = (table.column(c).to_numpy() for c in ("set", "n", "group"))
     sets, rows = np.unique(sets, return_index=True)
     n, group = n[rows], group[rows]
-    lists = [table.column("grams")[int(i)].values.to_numpy() for i in rows]
+    lists = [table.column("members")[int(i)].values.to_numpy() for i in rows]
     grams, held = np.unique(np.concatenate(lists), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in lists])
     order = np.argsort(held, kind="stable")
@@ -163,13 +111,13 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     large groups are joined by as many comparisons as they have members. Whatever could still link two
     different components is then compared in blocks, which covers every remaining pair."""
     n = F.col("n")
-    rare = stored(sets.select("set", "n", (n - F.size("grams")).alias("own"), F.explode(F.slice("grams", F.lit(1), (F.size("grams") - least_common(n) + 1).cast("int"))).alias("gram")), "rare-shingles")
+    rare = stored(sets.select("set", "n", (n - F.size("members")).alias("own"), F.explode(F.slice("members", F.lit(1), (F.size("members") - least_common(n) + 1).cast("int"))).alias("gram")), "rare-shingles")
     first = rare.groupBy("gram").agg(F.min(F.struct("own", "set", "n")).alias("with"), F.count("*").alias("sets")).where("sets > 1")
     stars = (rare.join(first, "gram").where((F.col("with.set") != F.col("set")) & close_in_size(n, F.col("with.n")))
              .groupBy("set", "n").agg(F.min("with").alias("with")).select("set", "n", F.col("with.set").alias("other"), F.col("with.n").alias("m")))
-    pieces = sets.select("set", F.explode("grams").alias("gram")).groupBy("set", F.shiftright("gram", LOW).alias("fragment")).agg(F.collect_list("gram").alias("grams"))
-    partial = (stars.join(pieces, "set").join(pieces.select(F.col("set").alias("other"), "fragment", F.col("grams").alias("others")), ["other", "fragment"])
-               .select("set", "n", "other", "m", F.size(F.array_intersect("grams", "others")).alias("common")))
+    pieces = sets.select("set", F.explode("members").alias("gram")).groupBy("set", F.shiftright("gram", LOW).alias("fragment")).agg(F.collect_list("gram").alias("members"))
+    partial = (stars.join(pieces, "set").join(pieces.select(F.col("set").alias("other"), "fragment", F.col("members").alias("others")), ["other", "fragment"])
+               .select("set", "n", "other", "m", F.size(F.array_intersect("members", "others")).alias("common")))
     links = stored(partial.groupBy("set", "n", "other", "m").agg(F.sum("common").alias("common")).where(linked(n, F.col("m"), F.col("common")))
                    .select(F.col("set").alias("a"), F.col("other").alias("b")), "similar")
     groups = components(links)
@@ -185,7 +133,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     pairs = (held.join(other, "gram").where("block <= block2 and (low <> high or low2 <> high2 or low <> low2)")
              .where((100 * F.col("most") >= ALIKE * F.col("least2")) & (100 * F.col("most2") >= ALIKE * F.col("least"))).select("block", "block2").distinct())
     sides = stored(pairs, "blocks").select("block", "block2", F.explode(F.array_distinct(F.array("block", "block2"))).alias("side"))
-    lists = blocks.withColumnRenamed("block", "side").join(sets.select("set", "grams"), "set")
+    lists = blocks.withColumnRenamed("block", "side").join(sets.select("set", "members"), "set")
     more = sides.join(lists, "side").groupBy("block", "block2").applyInArrow(_compare, "a long, b long")
     return components(links.union(more))
 
