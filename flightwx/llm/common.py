@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,6 +80,17 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return total
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of ``column``, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """An Arrow list column from one NumPy array per row."""
     ends = np.cumsum([0, *map(len, values)])

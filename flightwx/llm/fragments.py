@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flightwx.llm.common import slices
+
 #: Members in a fragment, about. A fragment is compared in memory.
-FRAGMENT = 8_000_000
+FRAGMENT = 3_000_000
 #: Bits that tell the members of a fragment apart.
 LOW = 40
 
@@ -19,7 +21,7 @@ def _cut(fragments: int, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarra
     """Rows to pieces of their sets, packed by fragment: the sets with a piece there, the size of
     each set and piece, and the members' lower bits, 32 and 8."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             sets = {key: s for key, s in sets_of(batch).items() if len(s)}
             if not sets:
                 continue
@@ -41,35 +43,68 @@ def _cut(fragments: int, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarra
     return cut
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one fragment: for each set the members that other sets have too, and in how many sets each is."""
-    def column(name: str, kind) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-    fragment = table.column("fragment")[0].as_py()
-    sets, sizes, pieces = column("sets", np.int64), column("sizes", np.int32), column("pieces", np.int32)
-    members = column("low", np.uint32) | column("high", np.uint8).astype(np.int64) << 32
-    first = np.zeros(len(sets), bool)
-    first[np.unique(sets, return_index=True)[1]] = True  # a set may come from many rows
-    members, owner = members[np.repeat(first, pieces)], np.repeat(np.arange(len(sets), dtype=np.int32), np.where(first, pieces, 0))
-    order = np.argsort(members, kind="stable")
-    members, owner = members[order], owner[order]
-    starts = np.flatnonzero(np.concatenate([[True], members[1:] != members[:-1]]))
-    held = np.diff(np.append(starts, len(members)))
-    keep = np.repeat(held > 1, held)
-    members, owner, held = members[keep], owner[keep], np.repeat(held, held)[keep]
-    order = np.argsort(owner, kind="stable")
-    members, owner, held = members[order], owner[order], held[order]
-    own, n = np.unique(owner, return_counts=True)
-    ends = pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32())
-    return pa.table({"set": sets[own], "n": sizes[own], "members": pa.ListArray.from_arrays(ends, pa.array(members + (fragment << LOW), pa.int64())),
-                     "held": pa.ListArray.from_arrays(ends, pa.array(held, pa.int32()))})
-
-
-def shared_members(rows: DataFrame, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarray]], total: int) -> DataFrame:
-    """For each fragment and set with shared members there: ``set``, its size ``n``, the shared
-    ``members``, and for each of them ``held``, the number of sets that have it. sets_of: sets of
-    64-bit hashes, distinct and sorted, by a key that equal sets share; total: members of all sets, about."""
+def _column(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def _shared(buckets: int):
+    """Of one fragment: for each set the members that other sets have too, and in how many sets each
+    is, packed by bucket. All pieces of a set go to the same bucket."""
+    def shared(table: pa.Table) -> pa.Table:
+        fragment = table.column("fragment")[0].as_py()
+        sets, sizes, pieces = _column(table, "sets", np.int64), _column(table, "sizes", np.int32), _column(table, "pieces", np.int32)
+        members = _column(table, "low", np.uint32) | _column(table, "high", np.uint8).astype(np.int64) << 32
+        first = np.zeros(len(sets), bool)
+        first[np.unique(sets, return_index=True)[1]] = True  # a set may come from many rows
+        members, owner = members[np.repeat(first, pieces)], np.repeat(np.arange(len(sets), dtype=np.int32), np.where(first, pieces, 0))
+        order = np.argsort(members, kind="stable")
+        members, owner = members[order], owner[order]
+        starts = np.flatnonzero(np.concatenate([[True], members[1:] != members[:-1]]))
+        held = np.diff(np.append(starts, len(members))).astype(np.int32)
+        keep = np.repeat(held > 1, held)
+        members, owner, held = members[keep], owner[keep], np.repeat(held, held)[keep]
+        bucket = (sets.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+        order = np.lexsort((owner, bucket[owner]))
+        members, owner, held = members[order] + (fragment << LOW), owner[order], held[order]
+        rows = []
+        for b, i, j in _runs(bucket[owner]):
+            own, n = np.unique(owner[i:j], return_counts=True)
+            rows.append((b, sets[own].tobytes(), sizes[own].tobytes(), n.astype(np.int32).tobytes(), members[i:j].tobytes(), held[i:j].tobytes()))
+        names = ["bucket", "sets", "sizes", "pieces", "members", "held"]
+        return pa.table([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(len(names))], names)
+
+    return shared
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Value, start and end of each run of equal values."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else values
+    return ((int(values[i]), i, j) for i, j in zip(starts, [*starts[1:], len(values)], strict=bool(len(values))))
+
+
+def _merged(share: int):
+    """Of one bucket: each set with all its shared members, if they are enough."""
+    def merged(table: pa.Table) -> pa.Table:
+        sets, first, owner = np.unique(_column(table, "sets", np.int64), return_index=True, return_inverse=True)
+        n, pieces = _column(table, "sizes", np.int32)[first], _column(table, "pieces", np.int32)
+        enough = 100 * np.bincount(owner, pieces, len(sets)) >= share * n.astype(float)
+        owner = np.repeat(owner.astype(np.int32), pieces)
+        keep = enough[owner]
+        owner, members, held = owner[keep], _column(table, "members", np.int64)[keep], _column(table, "held", np.int32)[keep]
+        members = members[np.lexsort((members, held, owner))]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sets))[enough])]).astype(np.int32)
+        return pa.table({"set": sets[enough], "n": n[enough], "members": pa.ListArray.from_arrays(pa.array(ends), pa.array(members))})
+
+    return merged
+
+
+def shared_members(rows: DataFrame, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarray]], total: int, share: int = 0) -> DataFrame:
+    """For each set that shares members with others: ``set``, its size ``n``, and the shared
+    ``members``, those in the fewest sets first. Sets that share fewer than ``share`` hundredths of their
+    members are left out. sets_of: sets of 64-bit hashes, distinct and sorted, by a key that equal sets
+    share; total: members of all sets, about."""
     fragments = max(1, -(-total // FRAGMENT))
-    pieces = rows.mapInArrow(_cut(fragments, sets_of), "fragment int, sets binary, sizes binary, pieces binary, low binary, high binary")
-    return pieces.groupBy("fragment").applyInArrow(_shared, "set long, n int, members array<long>, held array<int>")
+    binaries = lambda *names: ", ".join(f"{x} binary" for x in names)
+    return (rows.mapInArrow(_cut(fragments, sets_of), "fragment int, " + binaries("sets", "sizes", "pieces", "low", "high"))
+            .groupBy("fragment").applyInArrow(_shared(fragments), "bucket int, " + binaries("sets", "sizes", "pieces", "members", "held"))
+            .groupBy("bucket").applyInArrow(_merged(share), "set long, n int, members array<long>"))

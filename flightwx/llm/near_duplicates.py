@@ -55,11 +55,7 @@ def least_common(n: Column) -> Column:
 def profiles(docs: DataFrame, total: int) -> DataFrame:
     """Sets that share enough with others to be linked at all: ``set``, ``n`` and ``members``, the
     shared shingles with the rarest first. total: shingles of all documents."""
-    shared = shared_members(docs.select("text"), shingle_sets, total)
-    ranked = F.array_sort(F.flatten(F.transform("pieces", lambda p: F.arrays_zip(p["held"], p["members"]))))
-    return stored(
-        shared.groupBy("set", "n").agg(F.sum(F.size("members")).alias("common"), F.collect_list(F.struct("held", "members")).alias("pieces"))
-        .where(F.col("common") >= least_common(F.col("n"))).select("set", "n", F.transform(ranked, lambda x: x["members"]).alias("members")), "shared-shingles")
+    return stored(shared_members(docs.select("text"), shingle_sets, total, ALIKE), "shared-shingles")
 
 
 def linked(n: Column, m: Column, common: Column) -> Column:
@@ -128,13 +124,14 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     # Blocks hold sets that share shingles, so that few pairs of blocks have anything to compare.
     order = mixed.groupBy("set", "n", "group").agg(F.min("near").alias("near")).withColumn("by", F.struct("near", "group", "n", "set"))
     blocks = stored(running_total(order, "by", F.lit(1), "place").select("set", "n", "group", F.floor((F.col("place") - 1) / BLOCK).alias("block")), "blocks")
-    held = mixed.select("gram", "set").join(blocks, "set").groupBy("gram", "block").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"))
-    other = held.select("gram", *[F.col(c).alias(f"{c}2") for c in held.columns[1:]])
-    pairs = (held.join(other, "gram").where("block <= block2 and (low <> high or low2 <> high2 or low <> low2)")
-             .where((100 * F.col("most") >= ALIKE * F.col("least2")) & (100 * F.col("most2") >= ALIKE * F.col("least"))).select("block", "block2").distinct())
-    sides = stored(pairs, "blocks").select("block", "block2", F.explode(F.array_distinct(F.array("block", "block2"))).alias("side"))
-    lists = blocks.withColumnRenamed("block", "side").join(sets.select("set", "members"), "set")
-    more = sides.join(lists, "side").groupBy("block", "block2").applyInArrow(_compare, "a long, b long")
+    held = stored(mixed.select("gram", "set").join(blocks, "set"), "blocks")
+    other = held.groupBy("gram", F.col("block").alias("block2")).agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"))
+    # Of each pair of blocks, the sets that share a rare shingle with a set of another component there.
+    asked = (held.join(other, "gram").where((F.col("low") != F.col("group")) | (F.col("high") != F.col("group")))
+             .where((100 * F.col("most") >= ALIKE * n) & (100 * n >= ALIKE * F.col("least")))
+             .select("set", "n", "group", F.least("block", "block2").alias("one"), F.greatest("block", "block2").alias("two")).distinct())
+    more = asked.join(sets.select("set", "members"), "set").groupBy("one", "two").applyInArrow(_compare, "a long, b long")
     return components(links.union(more))
 
 
