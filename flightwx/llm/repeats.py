@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from flightwx.llm.common import documents, stored
+from flightwx.llm.common import documents, slices, stored
 from flightwx.llm.fragments import shared_members
 
 #: Bytes of a repeated string and of an anchor.
@@ -27,7 +27,7 @@ SPAN, ANCHOR = 50, 24
 STARTS = SPAN - ANCHOR + 1
 WIDTH = SPAN + STARTS - 1
 #: Strings that are sorted together, about.
-BLOCK = 500_000
+BLOCK = 300_000
 #: Stands before and after a text; no UTF-8 text holds it.
 OUTSIDE = 255
 
@@ -100,7 +100,7 @@ def _deal(blocks: int):
     """Each batch's different surroundings with their first and last document, packed by block. Equal
     anchors go to the same block."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             found = [surroundings(t.as_py(), s.values.to_numpy()) for t, s in zip(batch.column("text"), batch.column("members"), strict=True)]
             if not sum(len(x[0]) for x in found):
                 continue
@@ -111,9 +111,9 @@ def _deal(blocks: int):
             rows = []
             for b in np.unique(block):
                 own = block == b
-                rows.append((int(b), around[first[own]].tobytes(), keys[first[own]].tobytes(), docs[first[own]].tobytes(), docs[last[own]].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*rows, strict=True))],
-                                             ["block", "around", "keys", "first", "last"])
+                rows.append((int(b), pa.compress(around[first[own]].tobytes(), "zstd", asbytes=True), int(own.sum()) * WIDTH, keys[first[own]].tobytes(), docs[first[own]].tobytes(), docs[last[own]].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i in (0, 2) else pa.binary()) for i, c in enumerate(zip(*rows, strict=True))],
+                                             ["block", "around", "size", "keys", "first", "last"])
 
     return deal
 
@@ -144,9 +144,10 @@ def _earlier(table: pa.Table) -> pa.Table:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
     keys, first, last = column("keys", np.int64), column("first", np.int64), column("last", np.int64)
+    around = b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(table.column("around").to_pylist(), table.column("size").to_pylist(), strict=True))
     own = _firsts(keys, first)
     latest = last[_firsts(keys, -last)]
-    keys, first, text = keys[own], first[own], np.ascontiguousarray(column("around", np.uint8).reshape(-1, WIDTH)[own].T)
+    keys, first, text = keys[own], first[own], np.ascontiguousarray(np.frombuffer(around, np.uint8).reshape(-1, WIDTH)[own].T)
     before, after = (text[:STARTS - 1] == OUTSIDE).sum(0), (text[SPAN:] == OUTSIDE).sum(0)
     bits = np.zeros(len(keys), np.int32)
     for start, order, agree in sorted_columns(text):
@@ -194,12 +195,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     long = rows.where((F.col("n_bytes") >= SPAN) & F.col("doc_id").isNotNull())
     total = long.agg(F.sum("n_bytes")).first()[0] or 0
     firsts = long.groupBy("key").agg(F.min("doc_id").alias("first"))
-    shared = shared_members(long.select("key", "text"), anchor_sets, 2 * total // STARTS).groupBy("set").agg(F.flatten(F.collect_list("members")).alias("members"))
+    shared = shared_members(long.select("key", "text"), anchor_sets, 2 * total // STARTS)
     # One document for each different text; its copies are removed whole.
-    texts = stored(long.join(shared.join(firsts, F.col("set") == F.col("key")).drop("key"), (F.col("key") == F.col("set")) & (F.col("doc_id") == F.col("first")))
+    texts = stored(long.join(shared.join(firsts, F.col("set") == F.col("key")).drop("key"), (F.col("key") == F.col("set")) & (F.col("doc_id") <= F.col("first")))
                    .select("key", "doc_id", "text", "members").dropDuplicates(["key"]), "repeats")
     blocks = max(1, -(-(texts.agg(F.sum(F.size("members"))).first()[0] or 0) // BLOCK))
-    earlier = texts.select("doc_id", "text", "members").mapInArrow(_deal(blocks), "block int, around binary, keys binary, first binary, last binary").groupBy("block").applyInArrow(
+    earlier = texts.select("doc_id", "text", "members").mapInArrow(_deal(blocks), "block int, around binary, size int, keys binary, first binary, last binary").groupBy("block").applyInArrow(
         _earlier, "around long, first long, bits int")
     spots = texts.select("key", F.inline(F.arrays_zip(*[places("text", "members")[c].alias(c) for c in ("at", "around")])))
     found = spots.join(earlier, "around").groupBy("key").agg(F.collect_list(F.struct("at", "first", "bits")).alias("found"))
