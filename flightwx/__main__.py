@@ -21,7 +21,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from flightwx.plans import model_jobs, payload_jobs, reports, table_jobs
-from flightwx.schemas import FLIGHT_SNAPSHOT_SCHEMA, FORECAST_ROW_SCHEMA
 from flightwx.sources import files
 from flightwx.streaming import jobs
 
@@ -49,8 +48,8 @@ FILE_JOBS = {
 
 def _run_file_job(spark: SparkSession, args: argparse.Namespace) -> None:
     feed, kind = FILE_JOBS[args.job]
-    schema = FLIGHT_SNAPSHOT_SCHEMA if feed == "flights" else FORECAST_ROW_SCHEMA
-    stream = files.stream_csv(spark, args.landing, schema, archive_dir=args.archive)
+    read = files.stream_flights if feed == "flights" else files.stream_forecasts
+    stream = read(spark, args.landing, args.archive)
     if kind == "ingest":
         jobs.ingest_files(stream, args.target, args.checkpoint)
     elif feed == "flights":

@@ -3,7 +3,9 @@ whole-stage code generation; none of them needs a Python UDF."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import lru_cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLOT_HOURS = 3
@@ -20,11 +22,11 @@ def shift_fixed_offset(ts, hours: int = -4) -> Column:
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0), F.lit(0))
 
 
-def _region_zones() -> list[str]:
-    """IANA region zone names known to the local time-zone database (``Area/City`` form)."""
-    import zoneinfo
-
-    return sorted(z for z in zoneinfo.available_timezones() if "/" in z and not z.startswith("posix"))
+@lru_cache(maxsize=1)
+def _known_zones() -> tuple[str, ...]:
+    """Zone names known to the Java runtime, which does the conversion."""
+    zones = SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds()
+    return tuple(sorted(zones))
 
 
 def local_to_utc(ts, zone) -> Column:
@@ -32,10 +34,10 @@ def local_to_utc(ts, zone) -> Column:
 
     Daylight saving applies: a time in a spring gap moves forward by the gap and a repeated
     autumn hour takes the earlier instant (Spark's ``to_utc_timestamp`` rules). A NULL zone or
-    a name that is not a known region zone gives NULL instead of failing the job; the check
+    a name that is not a known zone gives NULL instead of failing the job; the check
     is a hash-set lookup, so it stays inside generated code."""
     z = _col(zone)
-    known = z.isin(_region_zones())
+    known = z.isin(*_known_zones())
     return F.when(known, F.to_utc_timestamp(_col(ts), F.when(known, z).otherwise(F.lit("UTC"))))
 
 

@@ -203,7 +203,7 @@ def forecast_drift_by_lead(raw: DataFrame) -> DataFrame:
     slot = [*SITE_KEY, "dt_txt"]
     final = latest_forecast_per_slot(raw).select(
         *slot, F.col("main_temp").alias("_final_temp"), F.col("weather_main").alias("_final_main"))
-    lead = (F.floor(seconds_between("dt_txt", "fetched_at") / F.lit(3 * 3600)) * F.lit(3)).cast("bigint")
+    lead = (F.floor((F.unix_micros("dt_txt") - F.unix_micros("fetched_at")) / F.lit(3 * 3_600_000_000)) * F.lit(3)).cast("bigint")
     combos = (raw.filter(F.col("dt_txt").isNotNull())
                  .groupBy(*slot, lead.alias("lead_hours"), "main_temp", "weather_main")
                  .agg(F.count(F.lit(1)).alias("_w")))

@@ -20,6 +20,7 @@ from flightwx.schemas import FLIGHT_FEED_SCHEMA, FORECAST_FEED_SCHEMA
 
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",  # refuse files whose header has other columns or another order
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
@@ -80,6 +81,21 @@ def stream_csv(spark: SparkSession, path: str, schema: T.StructType, archive_dir
     return r.csv(path)
 
 
+def stream_flights(spark: SparkSession, path: str, archive_dir: str | None = None) -> DataFrame:
+    """Streaming read of flight files as the collectors land them, with ``fetched_at`` and
+    ``source_file`` taken from each file's path."""
+    return _with_envelope(stream_csv(spark, path, FLIGHT_FEED_SCHEMA, archive_dir))
+
+
+def stream_forecasts(spark: SparkSession, path: str, archive_dir: str | None = None) -> DataFrame:
+    """Streaming read of landed forecast files. Besides ``fetched_at`` and ``source_file``, the
+    path gives ``lat`` and ``lon``, from a folder named ``<lat>_<lon>``; without one they are NULL."""
+    site = r"/(-?[0-9]+(?:[.][0-9]+)?)_(-?[0-9]+(?:[.][0-9]+)?)/"
+    rows = _with_envelope(stream_csv(spark, path, FORECAST_FEED_SCHEMA, archive_dir))
+    at = [F.regexp_extract("source_file", site, i).try_cast("double").alias(c) for i, c in ((1, "lat"), (2, "lon"))]
+    return rows.select("*", *at)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     r = spark.readStream.option("recursiveFileLookup", "true").schema(schema)
@@ -88,14 +104,22 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
     return r.parquet(path)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether anything but markers and temporary files lies under ``path``."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
+
+
 def append_table(df: DataFrame, target: str, format: str = "parquet", **options) -> None:
     """Append a result to a warehouse table (any DataFrameWriter format)."""
     df.write.format(format).options(**options).mode("append").save(target)
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions are untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df``; other partitions are untouched. Rows are
+    gathered by partition first, so each gets a few files, and a large one is still split."""
+    (df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(target))
 
 
@@ -132,10 +156,8 @@ def replace_partitions(df: DataFrame, target: str, partition: str, start, end) -
     spark = df.sparkSession
     in_range = F.col(partition).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     before = []
-    try:
+    if has_data(spark, target):
         before = [r[0] for r in spark.read.parquet(target).filter(in_range).select(partition).distinct().collect()]
-    except Exception:
-        before = []
     overwrite_partitions(df, target, [partition])
     now = {r[0] for r in df.select(partition).distinct().collect()}
     clear_partitions(spark, target, df.schema, partition, [d for d in before if d not in now])
@@ -143,6 +165,8 @@ def replace_partitions(df: DataFrame, target: str, partition: str, start, end) -
 
 def overwrite_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table."""
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -2,8 +2,8 @@
 
 Three shapes cover every job:
 
-* **Ingest**: landed files to a columnar history table through the exactly-once Parquet sink,
-  with consumed files archived.
+* **Ingest**: landed files to a columnar history table, one folder per batch, with consumed files
+  archived.
 * **Recompute touched partitions**: each batch is kept in a raw history (one folder per batch
   id) and every derived partition its rows touch (a run window or a slot day) is recomputed
   from all history rows of that partition and replaced. Results are then independent of how
@@ -70,14 +70,10 @@ def _day(ts) -> Column:
 # Ingest --------------------------------------------------------------------------------------
 
 def ingest_files(stream: DataFrame, history: str, checkpoint: str) -> StreamingQuery:
-    """Append every newly landed row to a Parquet history table, each file exactly once.
-
-    The Parquet sink commits files through its metadata log, so a batch replayed after a
-    crash is not appended twice, and the source checkpoint means no file is read twice."""
-    q = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start(history))
-    q.awaitTermination()
-    return q
+    """Append every newly landed row to a Parquet history table (see ``read_batch_table``), each
+    file exactly once: a batch replayed after a crash replaces its own folder, and the source
+    checkpoint means no file is read twice."""
+    return run_batches(stream, lambda batch, batch_id: write_batch_folder(batch, history, batch_id), checkpoint)
 
 
 def ingest_new_files(spark: SparkSession, path: str, schema: T.StructType, target: str, checkpoint: str,
@@ -120,7 +116,7 @@ def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str
     touched = distinct_values(batch, part)
     if not touched:
         return touched
-    schema = T.StructType(batch.schema.fields + [T.StructField("batch_id", T.LongType())])
+    schema = T.StructType(batch.schema.fields + [T.StructField("batch_id", T.StringType())])
     rows = spark.read.schema(schema).parquet(history).filter(partition_filter(part, touched))
     overwrite_partitions(compute(rows.drop("batch_id")), target, [part])
     return touched

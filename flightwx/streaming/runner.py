@@ -3,8 +3,9 @@
 A job reads newly landed files as a stream and hands each micro-batch to a function. The
 file source records consumed files in the checkpoint, so a restart resumes without loss
 or repeats, and no new files means an empty run. ``foreachBatch`` is at-least-once, so
-every batch function here is idempotent: it overwrites a folder named by the batch id, or
-recomputes and overwrites the partitions its rows touch."""
+every batch function here is idempotent: it overwrites a folder named by the query and the
+batch, or recomputes and overwrites the partitions its rows touch. The query's id belongs to
+its checkpoint, so a job with a new checkpoint adds to a table and never replaces its rows."""
 
 from __future__ import annotations
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightwx.sources.files import has_data
+
 
 def run_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                 available_now: bool = True, processing_time: str | None = None,
@@ -32,12 +35,13 @@ def run_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpo
 
 
 def write_batch_folder(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write a batch's rows under ``table/batch_id=<id>``, replacing that folder, so a
+    """Write a batch's rows under ``table/batch_id=<query>-<id>``, replacing that folder, so a
     replayed batch leaves the same rows."""
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    w.parquet(f"{table.rstrip('/')}/batch_id={query}-{batch_id}")
 
 
 def distinct_values(df: DataFrame, column: str) -> list:
@@ -56,10 +60,9 @@ def partition_filter(column: str, values: list):
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    """The table at ``path``, or None if nothing has been written there. Any other trouble in
+    reading it is raised: taking it for an empty table would lose the stored rows."""
+    return spark.read.parquet(path) if has_data(spark, path) else None
 
 
 def materialize(df: DataFrame) -> DataFrame:
