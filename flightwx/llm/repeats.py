@@ -85,9 +85,12 @@ def surroundings(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 @F.arrow_udf(StructType([StructField("at", ArrayType(IntegerType())), StructField("around", ArrayType(LongType()))]))
 def places(texts: pa.Array, shared: pa.Array) -> pa.Array:
-    found = [surroundings(t.as_py(), s.values.to_numpy()) for t, s in zip(texts, shared, strict=True)]
+    found = []
+    for text, members in zip(texts, shared, strict=True):
+        at, _, _, key = surroundings(text.as_py(), members.values.to_numpy())
+        found.append({"at": at.astype(np.int32), "around": key})
     kind = pa.struct([("at", pa.list_(pa.int32())), ("around", pa.list_(pa.int64()))])
-    return pa.array([{"at": at.astype(np.int32), "around": key} for at, _, _, key in found], kind)
+    return pa.array(found, kind)
 
 
 def _firsts(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -100,7 +103,7 @@ def _deal(blocks: int):
     """Each batch's different surroundings with their first and last document, packed by block. Equal
     anchors go to the same block."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 3 << 20):
             found = [surroundings(t.as_py(), s.values.to_numpy()) for t, s in zip(batch.column("text"), batch.column("members"), strict=True)]
             if not sum(len(x[0]) for x in found):
                 continue
