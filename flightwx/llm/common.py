@@ -20,8 +20,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+#: Bytes of text that a Python worker gets at once, about.
+BATCH = 8 << 20
+
+
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to send texts to Python in batches of ``BATCH`` bytes or one
+    row. Spark's own limit is much higher, and each running task holds a batch several times over."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH))
+    return docs
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(prepare_session(spark), root, "documents")
+    return small_batches(read_table(prepare_session(spark), root, "documents"))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -80,7 +91,7 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return total
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of ``column``, or one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))

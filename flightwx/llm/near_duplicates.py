@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flightwx.llm.common import ASCII_LOWER, components, documents, gram_hashes, running_total, spare_name, stored, word_hashes
+from flightwx.llm.common import ASCII_LOWER, components, documents, gram_hashes, running_total, small_batches, spare_name, stored, word_hashes
 from flightwx.llm.fragments import LOW, shared_members
 
 #: Words of a shingle, and similarity from which documents are linked, in hundredths.
@@ -143,7 +143,7 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     A null text or one without words has no shingles and is linked with nothing; its component is its own
     id. Repeated rows and ids stay, and equal sets are always linked. Shingles are compared by hash: two
     different ones are taken for equal in one of about 10**13 cases."""
-    ids = stored(docs.select("doc_id", set_keys("text").alias("k")).select("doc_id", F.col("k.n").alias("n_shingles"), "k.set"), "sets")
+    ids = stored(small_batches(docs).select("doc_id", set_keys("text").alias("k")).select("doc_id", F.col("k.n").alias("n_shingles"), "k.set"), "sets")
     groups = similar_sets(profiles(docs, ids.agg(F.sum("n_shingles")).first()[0] or 0))
     rows = ids.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     rows = stored(rows, "sets")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from flightwx.llm.common import documents
+from flightwx.llm.common import documents, small_batches
 from flightwx.llm.tokens import default_vocabulary, encoder
 
 #: Buckets of the hashed vectors, dimensions they are projected to, and bits for each of these.
@@ -120,7 +120,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
     Every document ends with token 0; a null or empty text is that token alone. Documents are cut
     where a sequence ends. The last tokens of each range go to sequences whose lengths are powers of
     two, so nothing is padded. Repeated rows are packed each; equal texts are spread over ranges."""
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", curve_place("text").alias("key"))
+    return (small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text", curve_place("text").alias("key"))
             .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", F.xxhash64("text"))
             .select("doc_id", "text")
             .mapInArrow(_pack(vocabulary or default_vocabulary(), length),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flightwx.llm.common import documents, spare_name, stored
+from flightwx.llm.common import documents, small_batches, spare_name, stored
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -104,7 +104,7 @@ def judge(docs: DataFrame, name: str) -> DataFrame:
         return df.withColumn(name, measures("text")).withColumn(
             name, F.struct(f"{name}.*", base_failed(m).alias("base_failed"), n_faults(m).alias("faults")))
 
-    j = F.col(name)
+    docs, j = small_batches(docs), F.col(name)
     rows = judged(docs.select("text", F.col("source").alias("host")))
     hosts = host_verdicts(rows.select("host", (j["base_failed"] | (j["faults"] > 0)).alias("failed")))
     h = spare_name(docs, "host_")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from flightwx.llm.common import documents, spare_name
+from flightwx.llm.common import documents, small_batches, spare_name
 from flightwx.llm.tokens import default_vocabulary, encoder
 
 #: Known forms, in the order in which spans with the same start are listed.
@@ -77,7 +77,7 @@ def redact(docs: DataFrame, vocabulary: str | None = None, mark: str = "[secret]
         F.when(x["start"] >= acc["at"], F.concat(acc["out"], F.substring("text", acc["at"] + 1, x["start"] - acc["at"]), F.lit(mark))).otherwise(acc["out"]).alias("out"),
         F.greatest(acc["at"], x["end"]).alias("at"))
     clean = F.aggregate(s, start, step, lambda acc: F.concat(acc["out"], F.substring("text", acc["at"] + 1, F.length("text"))))
-    out = docs.withColumn(name, secret_spans(F.col("text"), vocabulary)).withColumn("text", F.when(F.size(s) > 0, clean).otherwise(F.col("text")))
+    out = small_batches(docs).withColumn(name, secret_spans(F.col("text"), vocabulary)).withColumn("text", F.when(F.size(s) > 0, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size(s) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.drop(name)
