@@ -91,9 +91,21 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return total
 
 
+def release() -> None:
+    """Gives memory that Arrow keeps for reuse back to the system: Python workers live on after a
+    task, several for each core."""
+    pa.default_memory_pool().release_unused()
+
+
+def released(batches: Iterator) -> Iterator:
+    """The same batches, with ``release`` after the last."""
+    yield from batches
+    release()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of ``column``, or one row."""
-    for batch in batches:
+    for batch in released(batches):
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < len(batch):

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flightwx.llm.common import slices
+from flightwx.llm.common import release, slices
 
 #: Members in a fragment, about. A fragment is compared in memory.
 FRAGMENT = 3_000_000
@@ -51,6 +51,7 @@ def _shared(buckets: int):
     """Of one fragment: for each set the members that other sets have too, and in how many sets each
     is, packed by bucket. All pieces of a set go to the same bucket."""
     def shared(table: pa.Table) -> pa.Table:
+        release()
         fragment = table.column("fragment")[0].as_py()
         sets, sizes, pieces = _column(table, "sets", np.int64), _column(table, "sizes", np.int32), _column(table, "pieces", np.int32)
         members = _column(table, "low", np.uint32) | _column(table, "high", np.uint8).astype(np.int64) << 32
@@ -85,6 +86,7 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
 def _merged(share: int):
     """Of one bucket: each set with all its shared members, if they are enough."""
     def merged(table: pa.Table) -> pa.Table:
+        release()
         sets, first, owner = np.unique(_column(table, "sets", np.int64), return_index=True, return_inverse=True)
         n, pieces = _column(table, "sizes", np.int32)[first], _column(table, "pieces", np.int32)
         enough = 100 * np.bincount(owner, pieces, len(sets)) >= share * n.astype(float)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flightwx.llm.common import ASCII_LOWER, components, documents, gram_hashes, running_total, small_batches, spare_name, stored, word_hashes
+from flightwx.llm.common import ASCII_LOWER, components, documents, gram_hashes, release, released, running_total, small_batches, spare_name, stored, word_hashes
 from flightwx.llm.fragments import LOW, shared_members
 
 #: Words of a shingle, and similarity from which documents are linked, in hundredths.
@@ -34,7 +34,7 @@ def shingles(text: str | None) -> np.ndarray:
 @F.arrow_udf(StructType([StructField("n", LongType()), StructField("set", LongType())]))
 def set_keys(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The number of shingles and a hash of the set, which stands for all documents that have it."""
-    for batch in texts:
+    for batch in released(texts):
         sets = [shingles(x.as_py()) for x in batch]
         yield pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64())], ["n", "set"])
 
@@ -69,6 +69,7 @@ def close_in_size(n: Column, m: Column) -> Column:
 def _compare(table: pa.Table) -> pa.Table:
     """Links between the sets of two blocks, as few as keep what is linked together. What two
     sets have in common is added up over slices of the shingles."""
+    release()
     sets, n, group = (table.column(c).to_numpy() for c in ("set", "n", "group"))
     sets, rows = np.unique(sets, return_index=True)
     n, group = n[rows], group[rows]
@@ -159,11 +160,10 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     keep = (similarity_groups(docs.select("doc_id", "text")).withColumn("alone", F.when(F.col("n_shingles") == 0, F.col("doc_id")))
             .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("set")).alias("other"), "alone")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "set")).alias("k")).select("k.doc_id", "k.set").distinct())
-    k, key = spare_name(docs, "keep_"), spare_name(docs, "set_")
-    keep = keep.select(F.struct("doc_id", "set").alias(k))
-    marked = docs.withColumn(key, set_keys("text")["set"])
-    kept = marked.join(keep, marked["doc_id"].eqNullSafe(F.col(k)["doc_id"]) & (F.col(key) == F.col(k)["set"]))
-    return kept.dropDuplicates(["doc_id", key]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    k = spare_name(docs, "keep_")
+    # One key for join and repeated rows, so that texts are shuffled once. Nulls within a struct are equal.
+    marked = docs.withColumn(k, F.struct("doc_id", set_keys("text")["set"].alias("set")))
+    return marked.join(keep.select(F.struct("doc_id", "set").alias(k)), k, "left_semi").dropDuplicates([k]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_groups(spark, root):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from flightwx.llm.common import documents, small_batches
+from flightwx.llm.common import documents, released, small_batches
 from flightwx.llm.tokens import default_vocabulary, encoder
 
 #: Buckets of the hashed vectors, dimensions they are projected to, and bits for each of these.
@@ -60,8 +60,8 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 @F.arrow_udf(LongType())
 def curve_place(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     plane = np.random.RandomState(7).standard_normal((BUCKETS, DIMS))
-    for batch in texts:
-        flat = np.array([vector(x.as_py() or "") for x in batch]).reshape(-1, BUCKETS) @ plane
+    for batch in released(texts):
+        flat = np.array([vector(x.as_py() or "") @ plane for x in batch]).reshape(-1, DIMS)
         yield pa.array(hilbert_keys(((np.arctan(flat) / np.pi + 0.5) * (2**BITS - 1)).astype(np.int64), BITS))
 
 
@@ -91,7 +91,7 @@ def _pack(vocabulary: str, length: int):
             columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
-        for batch in batches:
+        for batch in released(batches):
             for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
                 ids = np.append(enc.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4"), np.array([END], "<u4"))
                 place((doc.as_py(), 0, ids, len(ids)), length)

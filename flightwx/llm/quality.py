@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flightwx.llm.common import documents, small_batches, spare_name, stored
+from flightwx.llm.common import documents, released, small_batches, spare_name, stored
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -56,7 +56,7 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in MEASURES]))
 def measures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
+    for batch in released(texts):
         rows = np.array([measure(x.as_py()) for x in batch], np.int64).reshape(-1, len(MEASURES))
         yield pa.StructArray.from_arrays([pa.array(rows[:, i]) for i in range(len(MEASURES))], list(MEASURES))
 

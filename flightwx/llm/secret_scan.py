@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from flightwx.llm.common import documents, small_batches, spare_name
+from flightwx.llm.common import documents, released, small_batches, spare_name
 from flightwx.llm.tokens import default_vocabulary, encoder
 
 #: Known forms, in the order in which spans with the same start are listed.
@@ -58,7 +58,7 @@ def secret_spans(text: Column, vocabulary: str | None = None) -> Column:
 
     def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         enc = encoder(path)
-        for batch in texts:
+        for batch in released(texts):
             rows = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans_of(x.as_py() or "", enc)] for x in batch]
             yield pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
