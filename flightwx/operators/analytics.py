@@ -18,8 +18,8 @@ from flightwx.functions.columns import (
     time_slot,
     wall_clock_date,
 )
-from flightwx.operators.joins import bounded_broadcast, join_flight_weather, site_slot_weather
-from flightwx.schemas import CLEAN_FLIGHT_COLUMNS
+from flightwx.operators.joins import join_flight_weather, site_slot_weather
+from flightwx.schemas import CLEAN_FLIGHT_COLUMNS, SITE_KEY
 
 
 def delay_by(df: DataFrame, keys: Sequence, delay: str = "departure_delay") -> DataFrame:
@@ -113,7 +113,7 @@ def arrival_delay_recovery(clean: DataFrame) -> DataFrame:
 def block_time_by_route(clean: DataFrame, sites: DataFrame) -> DataFrame:
     """Scheduled and actual gate-to-gate minutes per route, each time read as local time in
     its own airport's zone. Routes with no measurable flight are left out."""
-    zones = bounded_broadcast(sites.select("iata", "timezone"))
+    zones = sites.select("iata", "timezone")
     dz = zones.select(F.col("iata").alias("_dep"), F.col("timezone").alias("_dep_tz"))
     az = zones.select(F.col("iata").alias("_arr"), F.col("timezone").alias("_arr_tz"))
     f = (clean.join(dz, clean["departure_iata"] == dz["_dep"], "left")
@@ -144,7 +144,7 @@ def departures_per_slot(clean: DataFrame, weather: DataFrame, sites: DataFrame)
 def flights_without_weather(clean: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Clean flights the flight-weather join drops, with the reason: ``no_site`` (unknown or
     NULL departure airport) or ``no_slot`` (the site has no consolidated row for the slot)."""
-    codes = bounded_broadcast(sites.select(F.col("iata").alias("_site")).distinct())
+    codes = sites.select(F.col("iata").alias("_site")).distinct()
     flagged = clean.join(codes, clean["departure_iata"] == codes["_site"], "left")
     sw = site_slot_weather(weather, sites).select(
         F.col("iata").alias("_w_iata"), F.col("dt_txt").alias("_w_slot"), F.lit(True).alias("_matched"))
@@ -168,19 +168,21 @@ def slot_match_rate(clean: DataFrame, weather: DataFrame, sites: DataFrame) -> D
              F.try_divide(F.col("n_matched").cast("double"), F.col("n_flights").cast("double")).alias("match_rate"))
 
 
-def slot_mapping_accuracy(mapped: dict[str, DataFrame], forecasts: DataFrame) -> DataFrame:
-    """Per time-interval mapping (name to clean flights carrying ``UTC_time_interval``): the
-    flights, those whose slot is among the slots any forecast predicts, and their share.
-
-    The forecast slots are reduced to distinct values first (one per three-hour slot of the
-    calendar), so the flights meet a calendar-sized table."""
-    slots = forecasts.filter(F.col("dt_txt").isNotNull()).select(F.col("dt_txt").alias("_slot"), F.lit(1).alias("_hit")).distinct()
-    out = None
-    for name, flights in mapped.items():
-        f = flights.join(slots, flights["UTC_time_interval"] == slots["_slot"], "left").agg(
-            F.lit(name).alias("mapping"), F.count(F.lit(1)).alias("n_flights"), F.count("_hit").alias("n_mapped"))
-        out = f if out is None else out.unionByName(f)
-    return out.withColumn("accuracy", F.try_divide(F.col("n_mapped").cast("double"), F.col("n_flights").cast("double")))
+def slot_mapping_accuracy(clean: DataFrame, forecasts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per time-interval mapping (the fixed four-hour shift, and the zone-correct conversion):
+    clean flights, those whose slot has a forecast for their own departure airport, and their
+    share. Flights are counted per airport and slot before they meet the forecasts."""
+    slots = (forecasts.filter(F.col("dt_txt").isNotNull()).select(*SITE_KEY, "dt_txt").distinct()
+             .join(sites.select("iata", *SITE_KEY), SITE_KEY)
+             .select(F.col("iata").alias("departure_iata"), F.col("dt_txt").alias("slot"), F.lit(True).alias("_hit")).distinct())
+    local = time_slot(local_to_utc("departure_scheduled", "departure_timezone"))
+    mappings = F.inline(F.array(F.struct(F.lit("fixed_offset").alias("mapping"), F.col("UTC_time_interval").alias("slot")),
+                                F.struct(F.lit("local_zone").alias("mapping"), local.alias("slot"))))
+    counts = clean.select("departure_iata", mappings).groupBy("departure_iata", "mapping", "slot").agg(F.count(F.lit(1)).alias("_n"))
+    hit = F.when(F.col("_hit"), F.col("_n")).otherwise(F.lit(0))
+    return (counts.join(slots, ["departure_iata", "slot"], "left").groupBy("mapping")
+            .agg(F.sum("_n").alias("n_flights"), F.sum(hit).alias("n_mapped"))
+            .withColumn("accuracy", F.col("n_mapped") / F.col("n_flights")))
 
 
 def weather_delay_uplift(joined: DataFrame, baseline: str = "Clear", delay: str = "departure_delay") -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from flightwx.functions.aggregates import count_if, mode_counting_null
 from flightwx.functions.columns import file_stamp_time, local_to_utc, normalized_status, seconds_between
 from flightwx.operators.flights import first_per_group
-from flightwx.operators.joins import bounded_broadcast
 from flightwx.schemas import FLIGHT_KEY, FLIGHT_SNAPSHOT_COLUMNS, SITE_KEY
 
 LIVE_COLUMNS = [
@@ -23,32 +22,25 @@ def status_timeline(raw: DataFrame) -> DataFrame:
     """Per flight, the polls at which its normalised status changed, with the status before;
     ``_first`` marks each flight's first poll.
 
-    Rows are reduced to distinct (flight, poll time, status) first. The points are then
-    range-partitioned on the full order (flight, time, status), so even a flight key with a
-    very large number of polls is spread over several partitions, each holding a contiguous
-    stretch of the order. The previous status is taken within the partition; the first row of
-    a partition looks at the last row of the previous non-empty partition, from a table with
-    one row per partition. No step holds one flight's polls in a single task."""
-    status = normalized_status("flight_status")
-    points = raw.select(*FLIGHT_KEY, "fetched_at", status.alias("status")).distinct()
-    order = ([F.col(k).asc_nulls_first() for k in FLIGHT_KEY]
-             + [F.col("fetched_at").asc_nulls_last(), F.col("status").asc_nulls_last()])
-    seq = (points.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_gid")))
-    within = Window.partitionBy("_pid", *FLIGHT_KEY).orderBy("_gid")
-    seq = seq.select("*", F.row_number().over(within).alias("_pos"), F.lag("status").over(within).alias("_lag"))
-    last = seq.groupBy("_pid").agg(F.max_by(F.struct(*FLIGHT_KEY, "status"), F.col("_gid")).alias("_last"))
-    prev = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_prev"))
-    seq = seq.join(F.broadcast(prev), "_pid", "left")
-    same_flight = F.lit(True)
-    for k in FLIGHT_KEY:
-        same_flight = same_flight & F.col(k).eqNullSafe(F.col(f"_prev.{k}"))
-    carried = (F.col("_pos") == 1) & F.col("_prev").isNotNull() & same_flight
-    first = (F.col("_pos") == 1) & ~carried
-    previous = F.when(carried, F.col("_prev.status")).otherwise(F.col("_lag"))
-    out = seq.select(*FLIGHT_KEY, "fetched_at", "status", previous.alias("previous_status"), first.alias("_first"))
-    changed = F.col("_first") | ~F.col("status").eqNullSafe(F.col("previous_status"))
-    return out.filter(changed)
+    A flight's polls are split by UTC day, so one with very many polls spreads over several
+    tasks. Within a day a window gives the status before; a day's first poll takes it from the
+    last poll of the flight's day before, out of a table with one row per flight and day. Both
+    parts depend on the rows alone, not on how Spark deals them out."""
+    group = [*FLIGHT_KEY, "_day"]
+    points = raw.select(*FLIGHT_KEY, F.to_date("fetched_at").alias("_day"), "fetched_at",
+                        normalized_status("flight_status").alias("status"))
+    within = Window.partitionBy(*group).orderBy(F.col("fetched_at").asc_nulls_last(), F.col("status").asc_nulls_last())
+    later = points.distinct().select(
+        *FLIGHT_KEY, "fetched_at", "status", F.lag("status").over(within).alias("previous_status"),
+        F.lit(False).alias("_first"), F.row_number().over(within).alias("_pos")).filter("_pos > 1").drop("_pos")
+
+    poll = F.struct("fetched_at", F.col("status").isNull().alias("no_status"), "status")  # NULL sorts last
+    days = points.groupBy(*group).agg(F.min(poll).alias("_from"), F.max(poll).alias("_to"))
+    across = Window.partitionBy(*FLIGHT_KEY).orderBy(F.col("_day").asc_nulls_last())
+    opening = days.select(
+        *FLIGHT_KEY, "_from.fetched_at", "_from.status", F.lag("_to.status").over(across).alias("previous_status"),
+        (F.row_number().over(across) == 1).alias("_first"))
+    return opening.unionByName(later).filter(F.col("_first") | ~F.col("status").eqNullSafe(F.col("previous_status")))
 
 
 def flight_status_timeline(raw: DataFrame) -> DataFrame:
@@ -173,7 +165,7 @@ def unknown_airport_codes(raw: DataFrame, sites: DataFrame) -> DataFrame:
         F.struct(F.lit("arrival").alias("role"), F.col("arrival_iata").alias("code")),
     )).alias("u")).select("u.*").filter(F.col("code").isNotNull())
     counted = uses.groupBy("role", "code").agg(F.count(F.lit(1)).alias("n_rows"))
-    known = bounded_broadcast(sites.select(F.col("iata").alias("code")).distinct())
+    known = sites.select(F.col("iata").alias("code")).distinct()
     return counted.join(known, "code", "left_anti").select("role", "code", "n_rows")
 
 
@@ -220,7 +212,7 @@ def forecast_drift_by_lead(raw: DataFrame) -> DataFrame:
 def unmatched_forecast_sites(raw: DataFrame, sites: DataFrame) -> DataFrame:
     per = raw.groupBy(*SITE_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("fetched_at").alias("n_polls"))
-    known = bounded_broadcast(sites.select(*SITE_KEY).distinct())
+    known = sites.select(*SITE_KEY).distinct()
     return per.join(known, SITE_KEY, "left_anti")
 
 
@@ -230,7 +222,7 @@ def slot_coverage(raw: DataFrame, sites: DataFrame) -> DataFrame:
     per = (raw.filter(F.col("dt_txt").isNotNull())
               .groupBy(*SITE_KEY, F.to_date("dt_txt").alias("day"))
               .agg(F.count_distinct("dt_txt").alias("n_slots"), F.count(F.lit(1)).alias("n_rows")))
-    s = bounded_broadcast(sites.select("iata", *SITE_KEY))
+    s = sites.select("iata", *SITE_KEY)
     return per.join(s, SITE_KEY, "inner").select("iata", "day", "n_slots", "n_rows")
 
 
@@ -244,5 +236,5 @@ def daily_site_weather(weather: DataFrame, sites: DataFrame) -> DataFrame:
         F.sum("rain_3h").alias("total_rain"),
         F.max("wind_gust").alias("max_gust"),
         mode_counting_null("weather_main").alias("prevailing"))
-    s = bounded_broadcast(sites.select("iata", *SITE_KEY))
+    s = sites.select("iata", *SITE_KEY)
     return per.join(s, SITE_KEY, "inner").select("iata", "day", "n_slots", "mean_temp", "total_rain", "max_gust", "prevailing")

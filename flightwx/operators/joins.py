@@ -6,60 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightwx.schemas import CLEAN_FLIGHT_COLUMNS, SITE_KEY, WEATHER_VALUE_COLUMNS
-from flightwx.sources.tables import shared_dir
-
-# Largest dimension table (rows) that is broadcast on the strength of a row count alone.
-BROADCAST_ROW_LIMIT = 100_000
-# Largest slot-weather table (rows) broadcast to the flights: one row per site and slot, so
-# about 700 sites over a year of three-hour slots, some 400 MB of weather values.
-WEATHER_BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the DataFrame is returned
-    as is and the planner (with adaptive execution) picks a shuffle join instead."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def site_slot_weather(weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Slot weather keyed by airport code: each site's consolidated rows, matched on the
-    site's exact coordinate. ``sites`` is the fixed airport list, broadcast after a size check;
-    the weather is reduced to one row per site and slot before it meets the flights."""
-    s = bounded_broadcast(sites.select("iata", *SITE_KEY))
+    site's exact coordinate. ``sites`` is the fixed airport list; the weather is
+    reduced to one row per site and slot before it meets the flights."""
+    s = sites.select("iata", *SITE_KEY)
     return weather.join(s, SITE_KEY, "inner").drop(*SITE_KEY)
 
 
 def join_flight_weather(flights: DataFrame, weather: DataFrame, sites: DataFrame,
                         how: str = "inner", airport: str = "departure_iata",
-                        slot: str = "UTC_time_interval", materialize: bool = False) -> DataFrame:
+                        slot: str = "UTC_time_interval") -> DataFrame:
     """Give each flight the consolidated weather of ``airport``'s site in slot ``slot``.
 
     Site and slot are unique in the consolidated weather and codes are unique in the airport
     list, so a flight meets at most one weather row and never repeats. The flights are the
     large side; the weather is at most one row per site and slot.
 
-    By default adaptive execution measures both sides once their first stages have run and
-    broadcasts the weather when it is under the broadcast threshold, so the flights are not
-    shuffled for this join; past the threshold it is a shuffle join. With ``materialize`` the
-    choice is made before the flights are planned: the site-keyed weather is computed once
-    into the session's checkpoint folder, counted there, and broadcast when it has at most
-    ``WEATHER_BROADCAST_ROW_LIMIT`` rows. That costs a write at small sizes and makes the plan
-    fixed at cluster scale, where the flights are far larger than any weather table."""
+    Adaptive execution measures both sides once their first stages have run and broadcasts the
+    weather when it is under the broadcast threshold; past it, this is a shuffle join."""
     sw = site_slot_weather(weather, sites)
     sw = sw.select(F.col("iata").alias("_w_iata"), F.col("dt_txt").alias("_w_slot"), *WEATHER_VALUE_COLUMNS)
-    if materialize:
-        shared_dir(sw.sparkSession)
-        sw = bounded_broadcast(sw.checkpoint(eager=True), WEATHER_BROADCAST_ROW_LIMIT)
     cond = (flights[airport] == sw["_w_iata"]) & (flights[slot] == sw["_w_slot"])
     return flights.join(sw, cond, how).drop("_w_iata", "_w_slot")
 
 
-def flight_weather(clean: DataFrame, weather: DataFrame, sites: DataFrame, materialize: bool = False) -> DataFrame:
+def flight_weather(clean: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Clean flights with the weather of their departure site and slot (inner join):
     the 18 flight columns followed by the 20 weather values."""
-    joined = join_flight_weather(clean, weather, sites, materialize=materialize)
+    joined = join_flight_weather(clean, weather, sites)
     return joined.select(*CLEAN_FLIGHT_COLUMNS, *WEATHER_VALUE_COLUMNS)

@@ -1,6 +1,6 @@
 """Row validation: each rule is a boolean column, and a row's reason is the first rule it
-breaks. The airport list is small and fixed, so it is broadcast (after a size check) and
-every rule is evaluated in one pass over the rows."""
+breaks. The airport list is small and fixed, and every rule is evaluated in one pass
+over the rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightwx.functions.columns import local_to_utc, normalized_status, on_slot_grid
-from flightwx.operators.joins import bounded_broadcast
 from flightwx.schemas import FLIGHT_SNAPSHOT_COLUMNS, FORECAST_ROW_COLUMNS, SITE_KEY
 
 # Status values the flight feed documents, compared after trimming and lower-casing.
@@ -26,7 +25,7 @@ def first_failed_rule(rules: list[tuple[str, object]]):
 
 def flag_flight_snapshots(raw: DataFrame, sites: DataFrame) -> DataFrame:
     """All snapshots with a ``reason`` column: the first rule broken, or NULL when valid."""
-    zones = bounded_broadcast(sites.select("iata", "timezone").distinct())
+    zones = sites.select("iata", "timezone").distinct()
     dz = zones.select(F.col("iata").alias("_dep"), F.col("timezone").alias("_dep_tz"))
     az = zones.select(F.col("iata").alias("_arr"), F.col("timezone").alias("_arr_tz"))
     f = (raw.join(dz, raw["departure_iata"] == dz["_dep"], "left")
@@ -45,14 +44,9 @@ def flag_flight_snapshots(raw: DataFrame, sites: DataFrame) -> DataFrame:
     return f.select(*FLIGHT_SNAPSHOT_COLUMNS, first_failed_rule(rules).alias("reason"))
 
 
-def quarantine_flight_snapshots(raw: DataFrame, sites: DataFrame) -> DataFrame:
-    """Snapshots that break a rule, each with the first rule it breaks (repeats kept)."""
-    return flag_flight_snapshots(raw, sites).filter(F.col("reason").isNotNull())
-
-
 def flag_forecast_rows(raw: DataFrame, sites: DataFrame) -> DataFrame:
     """All forecast rows with a ``reason`` column: the first rule broken, or NULL when valid."""
-    known = bounded_broadcast(sites.select(*SITE_KEY).distinct().withColumn("_site", F.lit(True)))
+    known = sites.select(*SITE_KEY).distinct().withColumn("_site", F.lit(True))
     f = raw.join(known, SITE_KEY, "left")
 
     def outside(c, lo=None, hi=None):
@@ -74,8 +68,3 @@ def flag_forecast_rows(raw: DataFrame, sites: DataFrame) -> DataFrame:
         ("off_grid", ~on_slot_grid("dt_txt")),
     ]
     return f.select(*FORECAST_ROW_COLUMNS, first_failed_rule(rules).alias("reason"))
-
-
-def quarantine_forecast_rows(raw: DataFrame, sites: DataFrame) -> DataFrame:
-    """Forecast rows that break a rule, each with the first rule it breaks (repeats kept)."""
-    return flag_forecast_rows(raw, sites).filter(F.col("reason").isNotNull())

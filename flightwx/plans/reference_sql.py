@@ -403,14 +403,14 @@ SELECT {_SNAP33}, reason FROM (
 ) WHERE reason IS NOT NULL"""
 FLIGHT_STATUS_ACCURACY_SQL = f"""
 WITH {CLEAN_CTE},
-{_clean_cte(_local_utc("departure_scheduled", "departure_timezone"), "clean_local")},
-slots AS (SELECT DISTINCT dt_txt FROM forecast_rows WHERE dt_txt IS NOT NULL)
-SELECT 'fixed_offset' AS mapping, count(*) AS n_flights, count(s.dt_txt) AS n_mapped,
-       CASE WHEN count(*) > 0 THEN count(s.dt_txt) / count(*) END AS accuracy
-FROM clean c LEFT JOIN slots s ON s.dt_txt = c.UTC_time_interval
-UNION ALL
-SELECT 'local_zone', count(*), count(s.dt_txt), CASE WHEN count(*) > 0 THEN count(s.dt_txt) / count(*) END
-FROM clean_local c LEFT JOIN slots s ON s.dt_txt = c.UTC_time_interval"""
+slots AS (SELECT DISTINCT s.iata, f.dt_txt FROM forecast_rows f JOIN airport_sites s USING (lat, lon)),
+mapped AS (
+  SELECT 'fixed_offset' AS mapping, departure_iata, UTC_time_interval AS slot FROM clean
+  UNION ALL
+  SELECT 'local_zone', departure_iata, {_slot(_local_utc("departure_scheduled", "departure_timezone"))} FROM clean)
+SELECT mapping, count(*) AS n_flights, count(s.iata) AS n_mapped, count(s.iata) / count(*) AS accuracy
+FROM mapped m LEFT JOIN slots s ON s.iata = m.departure_iata AND s.dt_txt = m.slot
+GROUP BY mapping"""
 
 _SIDE = ["airport", "timezone", "iata", "delay", "scheduled", "estimated", "actual", "estimated_runway", "actual_runway"]
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightwx.operators import analytics, flights, history, quality, weather
+from flightwx.operators import analytics, flights, history, weather
 from flightwx.plans import pipelines as P
 
 
@@ -38,11 +38,9 @@ def clean_flights_local_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_status_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """How often time-interval mapping places a completed flight in a slot that has a weather
-    forecast, for the fixed four-hour shift and for the zone-correct conversion."""
-    return analytics.slot_mapping_accuracy(
-        {"fixed_offset": P.clean(spark, root), "local_zone": P.clean(spark, root, zone="departure_timezone")},
-        P.forecasts(spark, root))
+    """How often time-interval mapping places a completed flight in a slot with a forecast for its
+    airport, for the fixed four-hour shift and for the zone-correct conversion."""
+    return analytics.slot_mapping_accuracy(P.clean(spark, root), P.forecasts(spark, root), P.sites(spark, root))
 
 
 def sorted_clean_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -217,14 +215,12 @@ def airline_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_status_lookup(spark: SparkSession, root: str, code: str | None = None, date: str | None = None) -> DataFrame:
-    """Newest snapshot of flight ``code`` on ``date``. Without a code and date, every code
-    and flight date present in the snapshots is looked up in one semi-join."""
+    """Newest snapshot of flight ``code`` on ``date``; without them, of every flight that has
+    a code and a date to be looked up by."""
     latest = P.latest(spark, root)
     if code is not None:
         return flights.lookup_flight_status(latest, (code, date))
-    requests = (P.snapshots(spark, root).select(F.col("flight_iata").alias("code"), F.col("flight_date").alias("date"))
-                .filter(F.col("code").isNotNull() & F.col("date").isNotNull()).distinct())
-    return flights.lookup_flight_status(latest, requests)
+    return latest.filter(F.col("flight_iata").isNotNull() & F.col("flight_date").isNotNull())
 
 
 def departures_from(spark: SparkSession, root: str, airports=None) -> DataFrame:
@@ -297,16 +293,6 @@ def unknown_airport_codes(spark: SparkSession, root: str) -> DataFrame:
     return history.unknown_airport_codes(P.snapshots(spark, root), P.sites(spark, root))
 
 
-def quarantine_flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Flight snapshots that break a validation rule, with the first rule broken."""
-    return quality.quarantine_flight_snapshots(P.snapshots(spark, root), P.sites(spark, root))
-
-
-def quarantine_forecast_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast rows that break a validation rule, with the first rule broken."""
-    return quality.quarantine_forecast_rows(P.forecasts(spark, root), P.sites(spark, root))
-
-
 # Forecasts -----------------------------------------------------------------------------------
 
 def slot_value_counts(spark: SparkSession, root: str, column: str = "weather_main") -> DataFrame:

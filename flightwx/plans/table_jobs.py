@@ -1,4 +1,4 @@
-"""Jobs that write tables: landing flattened rows as CSV, compacting the raw histories,
+"""Jobs that write tables: landing flattened rows as CSV, setting invalid rows aside, compacting the raw histories,
 backfilling clean flights for a date range and building the dashboard mart. Each writes to
 the folder it is given (by default a new folder under the session's shared checkpoint
 folder) and returns the written table read back."""
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.functions.columns import wall_clock_date
+from flightwx.operators import quality
 from flightwx.operators.flights import clean_flights
 from flightwx.plans import pipelines as P
-from flightwx.plans.payload_jobs import flatten_flight_payloads, flatten_forecast_payloads
+from flightwx.plans.payload_jobs import flight_rows, forecast_rows
 from flightwx.schemas import (
     CLEAN_FLIGHT_COLUMNS,
     FLIGHT_FEED_COLUMNS,
@@ -33,14 +34,14 @@ def land_flight_snapshots(spark: SparkSession, root: str, target: str | None = N
     """Land flattened flight rows as headered CSV, one folder per poll stamp (appending), and
     read the landed files back with the declared 31-column schema plus ``snapshot``."""
     path = _target(spark, target, "landed_flights")
-    files.land_snapshots(flatten_flight_payloads(spark, root), path, FLIGHT_FEED_COLUMNS)
+    files.land_snapshots(flight_rows(spark, root), path, FLIGHT_FEED_COLUMNS)
     return files.read_landed(spark, path, FLIGHT_FEED_SCHEMA)
 
 
 def land_forecast_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Land flattened forecast rows as headered CSV, one folder per poll stamp, and read back."""
     path = _target(spark, target, "landed_forecasts")
-    files.land_snapshots(flatten_forecast_payloads(spark, root), path, FORECAST_FEED_COLUMNS)
+    files.land_snapshots(forecast_rows(spark, root), path, FORECAST_FEED_COLUMNS)
     return files.read_landed(spark, path, FORECAST_FEED_SCHEMA)
 
 
@@ -85,3 +86,22 @@ def build_delay_mart(spark: SparkSession, root: str, target: str | None = None)
     path = _target(spark, target, "delay_mart")
     files.overwrite_table(rows, path, ["dep_date"])
     return spark.read.parquet(path).select(*CLEAN_FLIGHT_COLUMNS, *WEATHER_VALUE_COLUMNS, "dep_date")
+
+
+def quarantine_flight_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write valid flight snapshots and those that break a rule to the two sides of one table;
+    returns the latter, each with the first rule it breaks."""
+    return _set_aside(quality.flag_flight_snapshots(P.snapshots(spark, root), P.sites(spark, root)),
+                      _target(spark, target, "checked_flights"))
+
+
+def quarantine_forecast_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write valid forecast rows and those that break a rule to the two sides of one table;
+    returns the latter, each with the first rule it breaks."""
+    return _set_aside(quality.flag_forecast_rows(P.forecasts(spark, root), P.sites(spark, root)),
+                      _target(spark, target, "checked_forecasts"))
+
+
+def _set_aside(flagged: DataFrame, path: str) -> DataFrame:
+    files.write_sides(flagged, path)
+    return files.read_side(flagged.sparkSession, path, flagged.schema, set_aside=True)

@@ -116,6 +116,19 @@ def append_table(df: DataFrame, target: str, format: str = "parquet", **options)
     df.write.format(format).options(**options).mode("append").save(target)
 
 
+def write_sides(df: DataFrame, target: str) -> None:
+    """Write rows that carry a ``reason`` to the new table ``target`` in one pass: those without one
+    under ``set_aside=false``, the others under ``set_aside=true``."""
+    df.withColumn("set_aside", F.col("reason").isNotNull()).write.partitionBy("set_aside").parquet(target)
+
+
+def read_side(spark: SparkSession, target: str, schema: T.StructType, set_aside: bool) -> DataFrame:
+    """One side of a table written by :func:`write_sides`; ``schema`` is that of the written rows."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("set_aside", T.BooleanType())])).parquet(target)
+    rows = rows.filter(F.col("set_aside") == F.lit(set_aside)).drop("set_aside")
+    return rows if set_aside else rows.drop("reason")
+
+
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; other partitions are untouched. Rows are
     gathered by partition first, so each gets a few files, and a large one is still split."""

@@ -83,3 +83,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for ``name`` under the shared folder."""
     return os.path.join(shared_dir(spark), "flightwx", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder, for frames that several jobs read."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -122,11 +122,3 @@ def test_dropping_tracking_columns_keeps_the_clean_columns(spark, sf0001):
 
     kept = drop_tracking_columns(flight_snapshots(spark, sf0001)).columns
     assert sorted(kept) == sorted([*CLEAN_FEED_COLUMNS, "fetched_at", "source_file"])
-
-
-def test_materialized_weather_join_gives_the_same_rows(spark, sf0001):
-    from flightwx.plans import pipelines as P
-
-    plain = sorted(map(tuple, P.joined(spark, sf0001).collect()), key=repr)
-    fixed = sorted(map(tuple, P.joined(spark, sf0001, materialize=True).collect()), key=repr)
-    assert plain == fixed

@@ -1,4 +1,4 @@
-"""Status timelines when one flight holds most of the rows: the range-partitioned timeline
+"""Status timelines when one flight holds most of the rows: the timeline
 must equal a brute-force walk over each flight's ordered polls, however the rows split."""
 
 from __future__ import annotations
@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightwx.operators.history import flight_status_timeline, status_transition_counts
 from flightwx.schemas import FLIGHT_SNAPSHOT_SCHEMA
@@ -71,3 +72,29 @@ def test_timeline_equals_brute_force_with_a_hot_flight(spark, partitions):
         assert counts == want_counts and len(firsts) == 6
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_timeline_does_not_depend_on_reused_exchanges(spark):
+    # Made-up polls over several days; the status before a day's first poll is carried over midnight.
+    rows = [_row("XQ1", 1000 * i, s) for i, s in enumerate(["scheduled", "scheduled", "active", None, None, "landed"])]
+    df = spark.createDataFrame(rows + _rows(), FLIGHT_SNAPSHOT_SCHEMA)
+    want = sorted(_brute(rows + _rows()), key=repr)
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            assert sorted((tuple(r) for r in flight_status_timeline(df.repartition(5)).collect()), key=repr) == want
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_polls_of_one_flight_spread_over_tasks(spark):
+    # Made up: 60 days with two polls each, of which the second always brings another status.
+    rows = [_row("XQ1", 1440 * day + minute, s) for day in range(60) for minute, s in ((0, "active"), (5, "landed"))]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        changes = flight_status_timeline(spark.createDataFrame(rows, FLIGHT_SNAPSHOT_SCHEMA))
+        tasks = changes.select("status", F.spark_partition_id().alias("task")).filter("status = 'landed'").groupBy("task").count().collect()
+        assert sum(t["count"] for t in tasks) == 60 and len(tasks) >= 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
