@@ -569,6 +569,57 @@ daily AS (
 SELECT p.*, daily.prevailing, daily.mean_temp, daily.total_rain, daily.max_gust
 FROM per_day p LEFT JOIN daily ON p.departure_iata = daily.iata AND p.day = daily.day"""
 
+DELAY_PROPAGATION_SQL = """
+WITH f AS (
+  SELECT *, upper(trim(registration)) AS aircraft FROM aircraft_legs
+  WHERE departure_actual IS NOT NULL AND arrival_actual IS NOT NULL AND flight_status <> 'active'
+  QUALIFY row_number() OVER (PARTITION BY flight_iata, departure_iata, departure_scheduled
+                             ORDER BY fetched_at DESC, report_id DESC) = 1)
+SELECT d.flight_iata, d.departure_iata, d.departure_scheduled, d.aircraft, d.departure_delay,
+       a.flight_iata AS previous_flight_iata, a.arrival_delay AS previous_arrival_delay,
+       CASE WHEN a.report_id IS NOT NULL THEN
+         greatest(0, least(d.departure_delay, (epoch(a.arrival_actual) - epoch(d.departure_scheduled)) / 60)) END AS carried_minutes
+FROM f d LEFT JOIN f a ON a.aircraft = d.aircraft AND a.arrival_iata = d.departure_iata
+  AND a.arrival_scheduled < d.departure_scheduled AND a.report_id <> d.report_id
+WHERE d.aircraft IS NOT NULL AND d.departure_delay > 0
+QUALIFY row_number() OVER (PARTITION BY d.report_id
+                           ORDER BY a.arrival_scheduled DESC NULLS LAST, a.arrival_actual DESC, a.report_id DESC) = 1"""
+
+AIRBORNE_ARRIVAL_ESTIMATES_SQL = f"""
+WITH {LATEST_CTE},
+e AS (
+  SELECT l.*, {_local_utc("arrival_scheduled", "s.timezone")} AS due,
+         CASE WHEN s.lat IS NOT NULL THEN 6371 * acos(least(1, sin(radians(live_latitude)) * sin(radians(s.lat))
+           + cos(radians(live_latitude)) * cos(radians(s.lat)) * cos(radians(s.lon - live_longitude)))) END AS km
+  FROM latest l LEFT JOIN airport_sites s ON s.iata = l.arrival_iata
+  WHERE lower(trim(flight_status)) = 'active' AND live_update_time IS NOT NULL AND live_latitude IS NOT NULL
+    AND live_longitude IS NOT NULL AND live_is_ground IS NOT TRUE),
+m AS (SELECT *, CASE WHEN live_speed_horizontal > 0 THEN 60 * km / live_speed_horizontal END AS left_ FROM e)
+SELECT flight_iata, departure_iata, departure_scheduled, arrival_iata, live_update_time, km AS distance_km,
+       left_ AS minutes_left, (epoch(live_update_time) - epoch(due)) / 60 + left_ AS late_minutes
+FROM m"""
+
+MISSED_POLLS_SQL = """
+WITH p AS (
+  SELECT 'flight' AS feed, airport_iata, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon, fetched_at,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.data') = 'ARRAY' END, false) AS ok FROM flight_polls
+  UNION ALL
+  SELECT 'forecast', NULL, lat, lon, fetched_at,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.list') = 'ARRAY' END, false) FROM forecast_polls),
+t AS (SELECT *, CAST(floor(epoch(fetched_at) / 10800) AS BIGINT) AS w FROM p),
+span AS (SELECT feed, airport_iata, lat, lon, unnest(range(min(w), max(w) + 1)) AS w
+         FROM t GROUP BY feed, airport_iata, lat, lon),
+seen AS (
+  SELECT s.feed, s.airport_iata, s.lat, s.lon, s.w, coalesce(bool_or(t.ok), false) AS ok, count(*) FILTER (WHERE NOT t.ok) AS failed
+  FROM span s LEFT JOIN t ON t.feed = s.feed AND t.w = s.w AND t.airport_iata IS NOT DISTINCT FROM s.airport_iata
+    AND t.lat IS NOT DISTINCT FROM s.lat AND t.lon IS NOT DISTINCT FROM s.lon
+  GROUP BY ALL),
+missed AS (
+  SELECT *, w - row_number() OVER (PARTITION BY feed, airport_iata, lat, lon ORDER BY w) AS run FROM seen WHERE NOT ok)
+SELECT feed, airport_iata, lat, lon, to_timestamp(min(w) * 10800) AS gap_start, to_timestamp((max(w) + 1) * 10800) AS gap_end,
+       count(*) AS n_windows, CAST(sum(failed) AS BIGINT) AS n_failed
+FROM missed GROUP BY feed, airport_iata, lat, lon, run"""
+
 _BY_QUERY = {
     "route_weather_sensitivity": ROUTE_WEATHER_SENSITIVITY_SQL,
     "daily_airport_weather_delays": DAILY_AIRPORT_WEATHER_DELAYS_SQL,
@@ -655,6 +706,9 @@ _BY_QUERY = {
     "slot_coverage": SLOT_COVERAGE_SQL,
     "daily_site_weather": DAILY_SITE_WEATHER_SQL,
     "delay_features": DELAY_FEATURES_SQL,
+    "delay_propagation": DELAY_PROPAGATION_SQL,
+    "airborne_arrival_estimates": AIRBORNE_ARRIVAL_ESTIMATES_SQL,
+    "missed_polls": MISSED_POLLS_SQL,
 }
 
 

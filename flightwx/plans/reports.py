@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightwx.operators import analytics, flights, history, weather
+from flightwx.operators import analytics, flights, history, polls, rotation, weather
 from flightwx.plans import pipelines as P
+from flightwx.sources import payloads, tables
 
 
 # Clean flights and their weather ------------------------------------------------------------
@@ -293,6 +294,24 @@ def unknown_airport_codes(spark: SparkSession, root: str) -> DataFrame:
     return history.unknown_airport_codes(P.snapshots(spark, root), P.sites(spark, root))
 
 
+def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """Per delayed flight, how much of its delay carries over from its aircraft's previous arrival."""
+    tables.prepare_session(spark)
+    return rotation.delay_propagation(tables.read_table(spark, root, "aircraft_legs"))
+
+
+def airborne_arrival_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight now in the air, when it should arrive by its position and speed, and how late."""
+    return rotation.airborne_arrival_estimates(P.latest(spark, root), P.sites(spark, root))
+
+
+def missed_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a collector brought no usable response for an airport or coordinate."""
+    tables.prepare_session(spark)
+    return polls.missed_polls(payloads.parse_flight_payloads(tables.flight_polls(spark, root)),
+                              payloads.parse_forecast_payloads(tables.forecast_polls(spark, root)))
+
+
 # Forecasts -----------------------------------------------------------------------------------
 
 def slot_value_counts(spark: SparkSession, root: str, column: str = "weather_main") -> DataFrame:

@@ -31,12 +31,16 @@ CSV_OPTIONS = {
 }
 
 
-def land_snapshots(df: DataFrame, path: str, columns: Sequence[str], stamp_from: str = "fetched_at") -> None:
+def land_snapshots(df: DataFrame, path: str, columns: Sequence[str], stamp_from: str = "fetched_at",
+                   by_site: bool = False) -> None:
     """Write ``columns`` of ``df`` as headered CSV, one ``snapshot=<yyyyMMddHHmmss>`` folder
     per poll stamp, appending: folders of earlier polls are left as they are. Envelope
-    columns other than the stamp stay out of the file bodies."""
-    out = df.select(*columns, snapshot_stamp(stamp_from).alias("snapshot"))
-    out.write.mode("append").options(**CSV_OPTIONS).partitionBy("snapshot").csv(path)
+    columns other than the stamp stay out of the file bodies. With ``by_site`` these folders lie
+    in one named ``site=<lat>_<lon>``. Empty text lands as NULL."""
+    folders = {"site": F.concat_ws("_", "lat", "lon")} if by_site else {}
+    folders["snapshot"] = snapshot_stamp(stamp_from)
+    out = df.select(*columns, *[value.alias(name) for name, value in folders.items()]).hint("rebalance", *map(F.col, folders))
+    out.write.mode("append").options(**CSV_OPTIONS).option("emptyValue", "").partitionBy(*folders).csv(path)
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -89,8 +93,9 @@ def stream_flights(spark: SparkSession, path: str, archive_dir: str | None = Non
 
 def stream_forecasts(spark: SparkSession, path: str, archive_dir: str | None = None) -> DataFrame:
     """Streaming read of landed forecast files. Besides ``fetched_at`` and ``source_file``, the
-    path gives ``lat`` and ``lon``, from a folder named ``<lat>_<lon>``; without one they are NULL."""
-    site = r"/(-?[0-9]+(?:[.][0-9]+)?)_(-?[0-9]+(?:[.][0-9]+)?)/"
+    path gives ``lat`` and ``lon``, from a folder named ``<lat>_<lon>`` or ``site=<lat>_<lon>``;
+    without one they are NULL."""
+    site = r"/(?:site=)?(-?[0-9.]+(?:E-?[0-9]+)?)_(-?[0-9.]+(?:E-?[0-9]+)?)/"
     rows = _with_envelope(stream_csv(spark, path, FORECAST_FEED_SCHEMA, archive_dir))
     at = [F.regexp_extract("source_file", site, i).try_cast("double").alias(c) for i, c in ((1, "lat"), (2, "lon"))]
     return rows.select("*", *at)

@@ -1,20 +1,12 @@
 """Incremental jobs over landed files.
 
-Three shapes cover every job:
-
 * **Ingest**: landed files to a columnar history table, one folder per batch, with consumed files
   archived.
-* **Recompute touched partitions**: each batch is kept in a raw history (one folder per batch
-  id) and every derived partition its rows touch (a run window or a slot day) is recomputed
-  from all history rows of that partition and replaced. Results are then independent of how
-  files are split into runs, and a replayed batch changes nothing.
-* **Merge by key**: each batch's candidate rows are unioned with the stored rows of the
-  partitions they touch, the winner per key is kept, and those partitions are replaced.
-  Winner selection is a maximum under a total order, so merging in any order gives the
-  batch result over all rows.
-
-Derived tables are partitioned by a day (a date column: the slot's or the run's), so a
-batch reads and rewrites only the days it touches, never the whole table."""
+* **Runs**: each batch is cleaned or consolidated on its own and appended.
+* **Recompute touched days**: each batch's rows are kept in a history, by day and batch. Every day that
+  they touch is recomputed from all its history rows and replaced. Results are then independent of how
+  files are split into runs, a replayed batch changes nothing, and a table whose replacement
+  was cut short is whole again after the replay. A batch reads and rewrites only the days it touches."""
 
 from __future__ import annotations
 
@@ -36,6 +28,7 @@ from flightwx.schemas import (
     FLIGHT_KEY,
     FLIGHT_SNAPSHOT_COLUMNS,
     FLIGHT_TRIP_KEY,
+    SITE_KEY,
     SLOT_WEATHER_COLUMNS,
     WEATHER_VALUE_COLUMNS,
 )
@@ -48,6 +41,7 @@ from flightwx.sources.payloads import (
     unusable_payloads,
 )
 from flightwx.streaming.runner import (
+    batch_name,
     distinct_values,
     materialize,
     partition_filter,
@@ -104,6 +98,23 @@ def incremental_forecasts(stream: DataFrame, target: str, checkpoint: str) -> St
     return run_batches(stream, batch_fn, checkpoint)
 
 
+def flight_runs(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """As :func:`incremental_flights`, for files of several three-hour windows at once, as after an
+    outage: the files of each window (``run_start``, by poll time) are cleaned on their own."""
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("run_start", time_slot("fetched_at"))
+        write_batch_folder(clean_flights(rows, by=["run_start"], keep=["fetched_at"]), target, batch_id)
+    return run_batches(stream, batch_fn, checkpoint)
+
+
+def forecast_runs(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """As :func:`incremental_forecasts`, consolidating the files of each three-hour window on their own."""
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("run_start", time_slot("fetched_at"))
+        write_batch_folder(consolidate_forecasts(rows, by=["run_start", *SITE_KEY]), target, batch_id)
+    return run_batches(stream, batch_fn, checkpoint)
+
+
 # Recompute touched partitions ----------------------------------------------------------------
 
 def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str, part: str,
@@ -112,12 +123,13 @@ def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str
     ``compute`` over every history row of the partitions the batch touches, and replace those
     partitions of ``target``. Returns the touched partition values."""
     spark = batch.sparkSession
-    write_batch_folder(batch, history, batch_id, [part])
+    named = batch.withColumn("batch_id", F.lit(batch_name(spark, batch_id)))
+    overwrite_partitions(named, history, [part, "batch_id"])
     touched = distinct_values(batch, part)
     if not touched:
         return touched
-    schema = T.StructType(batch.schema.fields + [T.StructField("batch_id", T.StringType())])
-    rows = spark.read.schema(schema).parquet(history).filter(partition_filter(part, touched))
+    days = [f"{history.rstrip('/')}/{part}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}" for day in touched]
+    rows = spark.read.schema(named.schema).option("basePath", history).parquet(*days)
     overwrite_partitions(compute(rows.drop("batch_id")), target, [part])
     return touched
 
@@ -157,34 +169,24 @@ def upsert_slot_weather(stream: DataFrame, history: str, target: str, checkpoint
 
 # Merge by key --------------------------------------------------------------------------------
 
-def merge_by_key(candidates: DataFrame, target: str, part: str, keys: Sequence[str],
+def merge_by_key(candidates: DataFrame, batch_id: int, target: str, part: str, keys: Sequence[str],
                  order: Sequence[Column]) -> list:
-    """Merge ``candidates`` into ``target``: per key, keep the first row under ``order`` among
-    the stored and the new rows, and replace the touched partitions of ``target``."""
-    spark = candidates.sparkSession
-    touched = distinct_values(candidates, part)
-    if not touched:
-        return touched
-    stored = read_if_exists(spark, target)
-    merged = candidates
-    if stored is not None:
-        stored = (spark.read.schema(candidates.schema).parquet(target)
-                  .filter(partition_filter(part, touched)).select(*candidates.columns))
-        merged = candidates.unionByName(stored)
-    winners = materialize(first_per_group(merged, keys, order))
-    overwrite_partitions(winners, target, [part])
-    return touched
+    """Keep in ``target``, per key, the first row under ``order`` of all batches so far. Each batch's own
+    first rows stay in ``<target>_history``, from which the touched days are made anew."""
+    def best(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, keys, order)
+    return recompute_touched(materialize(best(candidates)), batch_id, f"{target.rstrip('/')}_history", target, part, best)
 
 
-def upsert_clean_flights_batch(batch: DataFrame, target: str) -> list:
+def upsert_clean_flights_batch(batch: DataFrame, batch_id: int, target: str) -> list:
     """Merge a batch's clean flights into ``target`` (partitioned by slot day); a stored
     row is replaced only by one fetched later (ties as in batch cleaning)."""
     cand = clean_flights(batch, keep=["fetched_at"]).withColumn("slot_day", _day("UTC_time_interval"))
-    return merge_by_key(cand, target, "slot_day", FLIGHT_TRIP_KEY, latest_then_smallest(CLEAN_FLIGHT_COLUMNS[:16]))
+    return merge_by_key(cand, batch_id, target, "slot_day", FLIGHT_TRIP_KEY, latest_then_smallest(CLEAN_FLIGHT_COLUMNS[:16]))
 
 
 def upsert_clean_flights(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    return run_batches(stream, lambda b, i: upsert_clean_flights_batch(b, target), checkpoint)
+    return run_batches(stream, lambda b, i: upsert_clean_flights_batch(b, i, target), checkpoint)
 
 
 def upsert_latest_flight_status(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -192,7 +194,7 @@ def upsert_latest_flight_status(stream: DataFrame, target: str, checkpoint: str)
     replaces a newer one."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         cand = batch.select(*FLIGHT_SNAPSHOT_COLUMNS).withColumn("dep_day", _day("departure_scheduled"))
-        merge_by_key(cand, target, "dep_day", FLIGHT_KEY, latest_then_smallest(FLIGHT_SNAPSHOT_COLUMNS))
+        merge_by_key(cand, batch_id, target, "dep_day", FLIGHT_KEY, latest_then_smallest(FLIGHT_SNAPSHOT_COLUMNS))
     return run_batches(stream, batch_fn, checkpoint)
 
 
@@ -204,7 +206,7 @@ def stream_live_positions(stream: DataFrame, target: str, checkpoint: str) -> St
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         cand = (batch.filter(F.col("live_update_time").isNotNull()).select(*LIVE_COLUMNS)
                      .withColumn("dep_day", _day("departure_scheduled")))
-        merge_by_key(cand, target, "dep_day", FLIGHT_KEY, order)
+        merge_by_key(cand, batch_id, target, "dep_day", FLIGHT_KEY, order)
     return run_batches(stream, batch_fn, checkpoint)
 
 
@@ -271,7 +273,7 @@ def flight_weather_streams(flights: DataFrame, forecasts: DataFrame, sites: Data
         refresh_joined_days(spark, t, sites, days)
 
     def flight_batch(batch: DataFrame, batch_id: int) -> None:
-        days = upsert_clean_flights_batch(batch, t.clean)
+        days = upsert_clean_flights_batch(batch, batch_id, t.clean)
         refresh_joined_days(spark, t, sites, days)
 
     qf = run_batches(forecasts, forecast_batch, forecast_checkpoint)
@@ -286,7 +288,7 @@ def stream_slot_departures(stream: DataFrame, tables_root: str, checkpoint: str)
     spark = stream.sparkSession
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        days = upsert_clean_flights_batch(batch, t.clean)
+        days = upsert_clean_flights_batch(batch, batch_id, t.clean)
         if not days:
             return
         c = spark.read.parquet(t.clean).filter(partition_filter("slot_day", days))

@@ -9,7 +9,7 @@ its checkpoint, so a job with a new checkpoint adds to a table and never replace
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +34,15 @@ def run_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpo
     return q
 
 
-def write_batch_folder(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """Name of a batch, unique to its query and so to its checkpoint."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def write_batch_folder(df: DataFrame, table: str, batch_id: int) -> None:
     """Write a batch's rows under ``table/batch_id=<query>-<id>``, replacing that folder, so a
     replayed batch leaves the same rows."""
-    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{table.rstrip('/')}/batch_id={query}-{batch_id}")
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_name(df.sparkSession, batch_id)}")
 
 
 def distinct_values(df: DataFrame, column: str) -> list:

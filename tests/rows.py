@@ -64,6 +64,6 @@ def duckdb_rows(sql: str, folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("flight_snapshots", "forecast_rows", "airport_sites", "flight_polls", "forecast_polls"):
+    for name in ("flight_snapshots", "forecast_rows", "airport_sites", "flight_polls", "forecast_polls", "aircraft_legs"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).fetchall()

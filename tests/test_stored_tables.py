@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flightwx.functions.columns import local_to_utc
+from flightwx.functions.columns import local_to_utc, time_slot
+from flightwx.operators.flights import clean_flights
 from flightwx.operators.history import forecast_drift_by_lead
 from flightwx.operators.model import _solve
+from flightwx.plans import payload_jobs
 from flightwx.schemas import FLIGHT_FEED_SCHEMA, FORECAST_FEED_SCHEMA, FORECAST_ROW_SCHEMA
 from flightwx.sources import files
 from flightwx.sources.tables import fresh_dir
@@ -98,3 +100,35 @@ def test_collinear_and_constant_features_get_the_least_norm():
     c = x - x.mean(0)
     got = _solve(50, x.mean(0), y.mean(), c.T @ c / 50, c.T @ (y - y.mean()) / 50)
     assert got == pytest.approx(np.linalg.lstsq(np.column_stack([np.ones(50), x]), y, rcond=None)[0], abs=1e-8)
+
+
+def test_a_merged_table_is_whole_again_after_a_lost_write(spark):
+    # Made-up rows: the table loses its day, as when a write stops halfway; the next batch brings it back.
+    target, schema = fresh_dir(spark, "merged"), "k string, v int, day string"
+    order = [F.col("v").desc()]
+    jobs.merge_by_key(spark.createDataFrame([("a", 1, "x"), ("b", 5, "x")], schema), 0, target, "day", ["k"], order)
+    files.overwrite_table(spark.createDataFrame([], schema), target, ["day"])
+    for _ in range(2):  # the second time is a replay
+        jobs.merge_by_key(spark.createDataFrame([("a", 2, "x"), ("b", 4, "x"), ("c", 1, None)], schema), 1, target, "day", ["k"], order)
+    assert sorted((r.k, r.v) for r in spark.read.parquet(target).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_landed_windows_are_cleaned_apart(spark, sf0001):
+    landing, target, ckpt = (fresh_dir(spark, n) for n in ("landing", "clean", "checkpoint"))
+    files.land_snapshots(payload_jobs.flight_rows(spark, sf0001), landing, FLIGHT_FEED_SCHEMA.names)
+    for _ in range(2):
+        jobs.flight_runs(files.stream_flights(spark, landing), target, ckpt)
+    got = jobs.read_batch_table(spark, target).cache()
+    runs = [r.run_start for r in got.select("run_start").distinct().collect()]
+    rows = payload_jobs.flight_rows(spark, sf0001).withColumn("fetched_at", F.date_trunc("second", "fetched_at")).cache()
+    assert len(runs) > 1
+    assert got.count() == sum(clean_flights(rows.filter(time_slot("fetched_at") == F.lit(run))).count() for run in runs)
+
+
+def test_forecast_files_give_their_site_back(spark, sf0001):
+    landing, target, ckpt = (fresh_dir(spark, n) for n in ("landing", "slots", "checkpoint"))
+    rows = payload_jobs.forecast_rows(spark, sf0001)
+    files.land_snapshots(rows, landing, FORECAST_FEED_SCHEMA.names, by_site=True)
+    jobs.forecast_runs(files.stream_forecasts(spark, landing), target, ckpt)
+    want = rows.filter("dt_txt is not null").select(time_slot("fetched_at"), "lat", "lon", "dt_txt").distinct().collect()
+    assert sorted(map(tuple, jobs.read_batch_table(spark, target).select("run_start", "lat", "lon", "dt_txt").collect())) == sorted(map(tuple, want))
