@@ -2,7 +2,8 @@
 
 Words of a language take few tokens for their length; random strings take one for every one or
 two characters. So a long string with a low number of characters per token is reported, unless it
-has the form of a digest or an identifier."""
+has the form of a digest or an identifier. Paths and assignments join such strings to ordinary
+words, so the parts between signs are judged as well, alone and with their neighbours."""
 
 from __future__ import annotations
 
@@ -29,9 +30,51 @@ KNOWN = re.compile(r"([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f
                    r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_+-]+|[A-Z]?[a-z]+|[A-Za-z]+([_/+=-]+[A-Za-z]*)+)=*")
 CHARS_PER_TOKEN = 2.0
 
+#: Parts of these strings, the ordinary ones among them, and digests and identifiers between other parts.
+PART = re.compile(r"[A-Za-z0-9]+(?:=+$)?")
+PLAIN = re.compile(r"[A-Z]?[a-z]+|[0-9]+")
+DIGEST = re.compile(r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+                    r"|[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})(?![A-Za-z0-9])")
+#: Characters of a random string, at least; what a sign between two parts counts against joining
+#: them, as random strings have few; how much ordinary text ends a string; and characters of a part
+#: that is too short to tell.
+SHORTEST, SIGN, GAP, END = 20, 1, 5, 3
+
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
 
+def random_parts(string: str, taken: list[tuple[int, int]], enc) -> list[tuple[int, int]]:
+    """Start and end of each run of parts of ``string`` that has too many tokens for its length.
+    Parts that overlap a span in ``taken`` belong to no run."""
+    mask = bytearray(len(string))
+    for a, b in [*taken, *(m.span() for m in DIGEST.finditer(string))]:
+        a, b = max(a, 0), min(b, len(string))
+        mask[a:b] = b"x" * (b - a)
+    parts = [m.span() for m in PART.finditer(string) if not any(mask[m.start():m.end()])]
+    joined = [a - b <= 2 and "=" not in string[b:a] for (_, b), (a, _) in zip(parts, parts[1:], strict=False)]
+    runs, first, last, total, best = [], 0, -1, 0.0, 0.0
+    for i, (a, b) in enumerate(parts):
+        own = CHARS_PER_TOKEN * len(enc.encode_ordinary(string[a:b])) - (b - a)
+        if PLAIN.fullmatch(string, a, b):
+            own = min(own, 0)
+        total -= SIGN
+        if total < 0 or total <= best - GAP or not joined[i - 1]:
+            runs.append((first, last))
+            first, last, total, best = i, i - 1, 0, 0
+        total += own
+        if total > best or own > 0 and b - a >= SHORTEST:
+            last, best = i, max(total, best)
+    found = []
+    for i, j in [*runs, (first, last)]:
+        if i <= j:  # the ends of a random string can look ordinary when a sign cuts them off
+            i -= i > 0 and joined[i - 1] and parts[i - 1][1] - parts[i - 1][0] <= END
+            j += j + 1 < len(parts) and joined[j] and parts[j + 1][1] - parts[j + 1][0] <= END
+            a, b = max(parts[i][0], found[-1][1] if found else 0), parts[j][1]
+            if b - a >= SHORTEST - 2:  # a sign at either end may belong to it
+                found.append((a, b))
+    return found
+
+
 def spans_of(text: str, enc) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and kind. Random strings are reported only
     where no known form was found."""
@@ -42,13 +85,15 @@ def spans_of(text: str, enc) -> list[tuple[str, int, int]]:
     longest = max(map(len, text.split()), default=0)
     if longest >= 16:
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if longest >= 20:
+    if longest >= SHORTEST:
         known = list(found)
         for m in CANDIDATE.finditer(text):
-            if KNOWN.fullmatch(m[0]) or any(a < m.end() and m.start() < b for _, a, b in known):
-                continue
-            if len(m[0]) < CHARS_PER_TOKEN * len(enc.encode_ordinary(m[0])):
+            at = m.start()
+            taken = [(a - at, b - at) for _, a, b in known if a < m.end() and at < b]
+            if not taken and not KNOWN.fullmatch(m[0]) and len(m[0]) < CHARS_PER_TOKEN * len(enc.encode_ordinary(m[0])):
                 found.append(("random", *m.span()))
+            else:
+                found += [("random", at + a, at + b) for a, b in random_parts(m[0], taken, enc)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
