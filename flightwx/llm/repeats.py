@@ -5,7 +5,10 @@ that several texts share lead to the places where texts may repeat each other. T
 these places are lined up on their anchors and sorted column by column from the right, one symbol of
 each string a round, carrying along how long neighbours in the order agree: the construction of a
 suffix order and its common prefixes for many texts at once. Strings that agree on SPAN bytes then
-stand next to each other."""
+stand next to each other.
+
+An anchor in very many different surroundings, such as a long line of dashes, is too much to sort at
+once. Its strings are compared by their hashes instead."""
 
 from __future__ import annotations
 
@@ -28,6 +31,8 @@ STARTS = SPAN - ANCHOR + 1
 WIDTH = SPAN + STARTS - 1
 #: Strings that are sorted together, about.
 BLOCK = 300_000
+#: One of so many texts is looked at for anchors with more surroundings than that.
+SAMPLE = 16
 #: Stands before and after a text; no UTF-8 text holds it.
 OUTSIDE = 255
 
@@ -99,28 +104,66 @@ def _firsts(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return order[np.concatenate([[True], keys[order][1:] != keys[order][:-1]])] if len(order) else order
 
 
-def _deal(blocks: int):
-    """Each batch's different surroundings with their first and last document, packed by block. Equal
-    anchors go to the same block."""
+def _different(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each batch's different surroundings of the anchors that ``wanted`` picks: anchors, surroundings,
+    their keys, and their first and last documents."""
+    for batch in slices(batches, "text", 3 << 20):
+        found = [surroundings(t.as_py(), s.values.to_numpy()) for t, s in zip(batch.column("text"), batch.column("members"), strict=True)]
+        if not sum(len(x[0]) for x in found):
+            continue
+        docs = np.repeat(batch.column("doc_id").to_numpy(), [len(x[0]) for x in found])
+        h, around, keys = (np.concatenate([x[i] for x in found]) for i in (1, 2, 3))
+        first, last = _firsts(keys, docs), _firsts(keys, -docs)
+        own = wanted(h[first])
+        if own.any():
+            first, last = first[own], last[own]
+            yield h[first], around[first], keys[first], docs[first], docs[last]
+
+
+def _deal(blocks: int, crowded: np.ndarray):
+    """Different surroundings with their first and last document, packed by block. Equal anchors go to
+    the same block, those in ``crowded`` to none."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 3 << 20):
-            found = [surroundings(t.as_py(), s.values.to_numpy()) for t, s in zip(batch.column("text"), batch.column("members"), strict=True)]
-            if not sum(len(x[0]) for x in found):
-                continue
-            docs = np.repeat(batch.column("doc_id").to_numpy(), [len(x[0]) for x in found])
-            h, around, keys = (np.concatenate([x[i] for x in found]) for i in (1, 2, 3))
-            first, last = _firsts(keys, docs), _firsts(keys, -docs)
-            block = (h[first] % np.uint64(blocks)).astype(np.int32)
+        for h, around, keys, first, last in _different(batches, lambda h: ~np.isin(h, crowded)):
+            block = (h % np.uint64(blocks)).astype(np.int32)
             rows = []
             for b in np.unique(block):
                 own = block == b
-                rows.append((int(b), pa.compress(around[first[own]].tobytes(), "zstd", asbytes=True), int(own.sum()) * WIDTH, keys[first[own]].tobytes(), docs[first[own]].tobytes(), docs[last[own]].tobytes()))
+                rows.append((int(b), pa.compress(around[own].tobytes(), "zstd", asbytes=True), int(own.sum()) * WIDTH, keys[own].tobytes(), first[own].tobytes(), last[own].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i in (0, 2) else pa.binary()) for i, c in enumerate(zip(*rows, strict=True))],
                                              ["block", "around", "size", "keys", "first", "last"])
 
     return deal
 
 
+def _each(texts: DataFrame, crowded: np.ndarray | None = None) -> DataFrame:
+    """Different surroundings in a row each, of all anchors or those in ``crowded``. The same may come
+    from several batches."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for h, around, keys, first, last in _different(batches, lambda h: np.ones(len(h), bool) if crowded is None else np.isin(h, crowded)):
+            rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(WIDTH), len(h), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(keys), rows, pa.array(first), pa.array(last)], ["anchor", "around", "bytes", "first", "last"])
+
+    return texts.select("doc_id", "text", "members").mapInArrow(each, "anchor long, around long, bytes binary, first long, last long")
+
+
+def crowded_anchors(texts: DataFrame) -> np.ndarray:
+    """Anchors with more different surroundings than BLOCK, going by a sample of the texts."""
+    seen = _each(texts.where(F.col("key") % SAMPLE == 0)).groupBy("anchor").agg(F.countDistinct("around").alias("n"))
+    return np.array([r["anchor"] for r in seen.where(F.col("n") > BLOCK / SAMPLE).collect()], np.int64).view(np.uint64)
+
+
+def _earlier_by_hash(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """What ``_earlier`` gives, for the anchors in ``crowded``: the first document of each string is
+    found by the string's hash, so no task needs all surroundings of an anchor."""
+    around = stored(_each(texts, crowded).groupBy("around", "bytes").agg(F.min("first").alias("first"), F.max("last").alias("last")), "surroundings")
+    hashes = F.array(*[F.xxhash64(F.substring("bytes", i + 1, SPAN)) for i in range(STARTS)])
+    strings = around.select("around", "first", F.posexplode(hashes).alias("start", "string"))
+    least = stored(strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most").drop("most"), "strings")
+    hits = strings.join(least, "string").where("least < first").groupBy("around").agg(F.sum(F.expr("shiftleft(1, start)")).cast("int").alias("bits"))
+    return around.join(hits, "around", "left").where("bits is not null or last > first").select("around", "first", F.coalesce("bits", F.lit(0)).alias("bits"))
+
+
 def sorted_columns(text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each column from the last to the first: the order of the rows of ``text`` from that column
     on, and how many bytes each agrees with the one before it. text: a row for each column."""
@@ -203,8 +246,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = stored(long.join(shared.join(firsts, F.col("set") == F.col("key")).drop("key"), (F.col("key") == F.col("set")) & (F.col("doc_id") <= F.col("first")))
                    .select("key", "doc_id", "text", "members").dropDuplicates(["key"]), "repeats")
     blocks = max(1, -(-(texts.agg(F.sum(F.size("members"))).first()[0] or 0) // BLOCK))
-    earlier = texts.select("doc_id", "text", "members").mapInArrow(_deal(blocks), "block int, around binary, size int, keys binary, first binary, last binary").groupBy("block").applyInArrow(
+    crowded = crowded_anchors(texts)
+    earlier = texts.select("doc_id", "text", "members").mapInArrow(_deal(blocks, crowded), "block int, around binary, size int, keys binary, first binary, last binary").groupBy("block").applyInArrow(
         _earlier, "around long, first long, bits int")
+    if len(crowded):
+        earlier = earlier.union(_earlier_by_hash(texts, crowded))
     spots = texts.select("key", F.inline(F.arrays_zip(*[places("text", "members")[c].alias(c) for c in ("at", "around")])))
     found = spots.join(earlier, "around").groupBy("key").agg(F.collect_list(F.struct("at", "first", "bits")).alias("found"))
     cleaned = texts.join(found, "key").select("key", without("text", "doc_id", "found").alias("own"))
