@@ -93,7 +93,7 @@ def _pack(vocabulary: str, length: int):
 
         for batch in released(batches):
             for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids = np.append(enc.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4"), np.array([END], "<u4"))
+                ids = np.append(enc.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4"), np.array([END], "<u4"))
                 place((doc.as_py(), 0, ids, len(ids)), length)
                 if len(rows) >= 4096:
                     yield table()

@@ -1,8 +1,10 @@
-"""Token ids of a byte-level vocabulary kept in a rank file, one ``<base64 bytes> <rank>`` a line."""
+"""Token ids of a byte-level vocabulary kept in a rank file, one ``<base64 bytes> <rank>`` a line.
+Tokens added to it, which are found whole in any text, stand in the JSON file of the same name, if there is one."""
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -21,4 +23,8 @@ def encoder(path: str) -> tiktoken.Encoding:
     """The encoder for a rank file, loaded once in each Python process."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added, described = {}, os.path.splitext(path)[0] + ".json"
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as f:
+            added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
