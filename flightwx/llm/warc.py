@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from flightwx.llm.common import read_table, running_total
 from flightwx.sources.tables import fresh_dir, prepare_session
 
-#: Payload bytes of a shard, and compressed bytes at which a file is closed.
-SHARD_BYTES, FILE_BYTES = 32 << 20, 64 << 20
+#: Payload bytes of a shard, and compressed bytes at which a file is closed: a shard fills several files.
+SHARD_BYTES, FILE_BYTES = 256 << 20, 32 << 20
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAYLOAD_TYPE = "text/html; charset=UTF-8"

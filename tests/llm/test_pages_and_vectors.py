@@ -35,6 +35,13 @@ def test_archives_hold_every_page_and_are_the_same_each_time(spark):
     assert warc.write_archives(pages.limit(0), path).count() == 0 and warc.read_archives(spark, path).count() == 0
 
 
+def test_compressed_size_decides_where_files_end(spark):
+    pages = spark.range(300).selectExpr("id page_id", "'u' url", "array_join(transform(sequence(1, 50), i -> sha1(string(1000 * id + i))), ' ') html")
+    shard, file = warc.SHARD_BYTES // 1000, warc.FILE_BYTES // 1000  # in the same proportion
+    sizes = [r.bytes for r in warc.write_archives(pages, fresh_dir(spark, "archives"), shard_bytes=shard, file_bytes=file).collect()]
+    assert sum(size >= file for size in sizes) > len(sizes) / 2
+
+
 def test_urls_are_judged_by_the_longest_rule_then_by_the_list(spark):
     urls = ["https://WWW.Example.net/en/1?x", "http://example.net/de/", "http://example.net", "http://a.example.com/de/x#y", "http://notexample.com/de/", "ftp://b.org/fr/",
             "http://spam.org/p/?utm_source=a&b=1#t", "https://www.spam.org/p?b=1", "http://spam.org/q", "no address", None, "http://spam.org/q"]
