@@ -26,8 +26,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Strings that are tested for randomness, and forms of digests and identifiers among them.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-KNOWN = re.compile(r"([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-                   r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_+-]+|[A-Z]?[a-z]+|[A-Za-z]+([_/+=-]+[A-Za-z]*)+)=*")
+KNOWN = re.compile(r"[A-Za-z]+[_/+=-][A-Za-z_/+=-]*|([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
+                   r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_+-]+|[A-Z]?[a-z]+)=*")
 CHARS_PER_TOKEN = 2.0
 
 #: Parts of these strings, the ordinary ones among them, and digests and identifiers between other parts.
