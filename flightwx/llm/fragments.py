@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from flightwx.llm.common import release, slices
 
 #: Members in a fragment, about. A fragment is compared in memory.
-FRAGMENT = 3_000_000
+FRAGMENT = 1_000_000
 #: Bits that tell the members of a fragment apart.
 LOW = 40
 
@@ -55,6 +55,7 @@ def _shared(buckets: int):
         fragment = table.column("fragment")[0].as_py()
         sets, sizes, pieces = _column(table, "sets", np.int64), _column(table, "sizes", np.int32), _column(table, "pieces", np.int32)
         members = _column(table, "low", np.uint32) | _column(table, "high", np.uint8).astype(np.int64) << 32
+        del table
         first = np.zeros(len(sets), bool)
         first[np.unique(sets, return_index=True)[1]] = True  # a set may come from many rows
         members, owner = members[np.repeat(first, pieces)], np.repeat(np.arange(len(sets), dtype=np.int32), np.where(first, pieces, 0))

@@ -35,6 +35,8 @@ BLOCK = 300_000
 SAMPLE = 16
 #: Stands before and after a text; no UTF-8 text holds it.
 OUTSIDE = 255
+#: Bytes of a text that are looked at together. Each may hold an anchor, as in a line of dashes.
+SLICE = 1 << 18
 
 
 def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
@@ -45,6 +47,13 @@ def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(x[:n], x[width - have:width - have + n])
 
 
+def sliced_anchors(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The anchors of a text slice by slice. Slices overlap, so that each string of SPAN bytes is whole in one."""
+    for start in range(0, max(len(data) - SPAN + 1, 1), SLICE):
+        at, h = anchors(data[start:start + SLICE + SPAN - 1])
+        yield at + start, h
+
+
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of a text: in each run of STARTS strings of ANCHOR bytes,
     those with the smallest hash."""
@@ -66,34 +75,35 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchor_sets(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-    return {key.as_py(): np.unique(anchors(np.frombuffer(text.as_py().encode(), np.uint8))[1]) for key, text in zip(batch.column("key"), batch.column("text"), strict=True)}
+    found = ([np.unique(h) for _, h in sliced_anchors(np.frombuffer(text.as_buffer(), np.uint8))] for text in batch.column("text"))
+    return {key: np.unique(np.concatenate(own)) if len(own) > 1 else own[0] for key, own in zip(batch.column("key").to_pylist(), found, strict=True)}
 
 
-def surroundings(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of the anchors in ``shared``: their places, their hashes, what stands around them (WIDTH bytes
-    each), and a hash of that."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    at, h = anchors(data)
-    # As in the fragments, which know an anchor by fewer bits; one more candidate does no harm.
-    keep = np.isin((h & np.uint64(2**40 - 1)).astype(np.int64), shared & (2**40 - 1))
-    at, h = at[keep], h[keep]
+def surroundings(text: pa.Scalar, shared: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Of the anchors in ``shared``, slice by slice: their places, their hashes, what stands around them (WIDTH
+    bytes each), and a hash of that."""
+    data = np.frombuffer(text.as_buffer(), np.uint8)
     edge = np.full(STARTS - 1, OUTSIDE, np.uint8)
-    around = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, data, edge]), WIDTH)[at] if len(at) else np.empty((0, WIDTH), np.uint8)
-    words = np.zeros((len(at), -(-WIDTH // 8) * 8), np.uint8)
-    words[:, :WIDTH] = around
-    key = np.zeros(len(at), np.uint64)
-    for column in words.view(np.uint64).T:
-        key = (key ^ column) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(29)
-    return at, h, around, key.view(np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, data, edge]), WIDTH) if len(data) >= SPAN else np.empty((0, WIDTH), np.uint8)
+    for at, h in sliced_anchors(data):
+        # As in the fragments, which know an anchor by fewer bits; one more candidate does no harm.
+        keep = np.isin((h & np.uint64(2**40 - 1)).astype(np.int64), shared & (2**40 - 1))
+        at, h = at[keep], h[keep]
+        words = np.zeros((len(at), -(-WIDTH // 8) * 8), np.uint8)
+        words[:, :WIDTH] = windows[at]
+        key = np.zeros(len(at), np.uint64)
+        for column in words.view(np.uint64).T:
+            key = (key ^ column) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(29)
+        yield at, h, words[:, :WIDTH], key.view(np.int64)
 
 
 @F.arrow_udf(StructType([StructField("at", ArrayType(IntegerType())), StructField("around", ArrayType(LongType()))]))
 def places(texts: pa.Array, shared: pa.Array) -> pa.Array:
     found = []
     for text, members in zip(texts, shared, strict=True):
-        at, _, _, key = surroundings(text.as_py(), members.values.to_numpy())
-        found.append({"at": at.astype(np.int32), "around": key})
+        own = [(at.astype(np.int32), key) for at, _, _, key in surroundings(text, members.values.to_numpy())]
+        found.append({"at": np.concatenate([at for at, _ in own]), "around": np.concatenate([key for _, key in own])})
     kind = pa.struct([("at", pa.list_(pa.int32())), ("around", pa.list_(pa.int64()))])
     return pa.array(found, kind)
 
@@ -108,11 +118,14 @@ def _different(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[tuple[np.n
     """Each batch's different surroundings of the anchors that ``wanted`` picks: anchors, surroundings,
     their keys, and their first and last documents."""
     for batch in slices(batches, "text", 3 << 20):
-        found = [surroundings(t.as_py(), s.values.to_numpy()) for t, s in zip(batch.column("text"), batch.column("members"), strict=True)]
+        found = []
+        for doc, text, members in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("members"), strict=True):
+            for _, h, around, key in surroundings(text, members.values.to_numpy()):
+                own = np.unique(key, return_index=True)[1]
+                found.append((h[own], around[own], key[own], np.full(len(own), doc)))
         if not sum(len(x[0]) for x in found):
             continue
-        docs = np.repeat(batch.column("doc_id").to_numpy(), [len(x[0]) for x in found])
-        h, around, keys = (np.concatenate([x[i] for x in found]) for i in (1, 2, 3))
+        h, around, keys, docs = (np.concatenate([x[i] for x in found]) for i in range(4))
         first, last = _firsts(keys, docs), _firsts(keys, -docs)
         own = wanted(h[first])
         if own.any():
@@ -237,24 +250,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the texts as given. Null texts are empty; rows without an id are left alone and don't count for others.
     Repeated rows and ids stay, each with its own result; none of them is earlier than the other."""
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .select("doc_id", "text", F.xxhash64("text").alias("key"), F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha256")))
+            .select("doc_id", "text", F.xxhash64("text").alias("key"), F.xxhash64(F.lit(1), "text").alias("check"), F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha256")))
     long = rows.where((F.col("n_bytes") >= SPAN) & F.col("doc_id").isNotNull())
     total = long.agg(F.sum("n_bytes")).first()[0] or 0
-    firsts = long.groupBy("key").agg(F.min("doc_id").alias("first"))
+    firsts = long.groupBy("key", "check").agg(F.min("doc_id").alias("first"))
     shared = shared_members(long.select("key", "text"), anchor_sets, 2 * total // STARTS)
     # One document for each different text; its copies are removed whole.
-    texts = stored(long.join(shared.join(firsts, F.col("set") == F.col("key")).drop("key"), (F.col("key") == F.col("set")) & (F.col("doc_id") <= F.col("first")))
-                   .select("key", "doc_id", "text", "members").dropDuplicates(["key"]), "repeats")
+    texts = stored(long.join(firsts.join(shared, F.col("set") == F.col("key")), ["key", "check"]).where(F.col("doc_id") <= F.col("first"))
+                   .select("key", "check", "doc_id", "text", "members").dropDuplicates(["key", "check"]), "repeats")
     blocks = max(1, -(-(texts.agg(F.sum(F.size("members"))).first()[0] or 0) // BLOCK))
     crowded = crowded_anchors(texts)
     earlier = texts.select("doc_id", "text", "members").mapInArrow(_deal(blocks, crowded), "block int, around binary, size int, keys binary, first binary, last binary").groupBy("block").applyInArrow(
         _earlier, "around long, first long, bits int")
     if len(crowded):
         earlier = earlier.union(_earlier_by_hash(texts, crowded))
-    spots = texts.select("key", F.inline(F.arrays_zip(*[places("text", "members")[c].alias(c) for c in ("at", "around")])))
-    found = spots.join(earlier, "around").groupBy("key").agg(F.collect_list(F.struct("at", "first", "bits")).alias("found"))
-    cleaned = texts.join(found, "key").select("key", without("text", "doc_id", "found").alias("own"))
-    result = rows.join(firsts, "key", "left").join(cleaned, "key", "left")
+    spots = texts.select("key", "check", F.inline(F.arrays_zip(*[places("text", "members")[c].alias(c) for c in ("at", "around")])))
+    found = spots.join(earlier, "around").groupBy("key", "check").agg(F.collect_list(F.struct("at", "first", "bits")).alias("found"))
+    cleaned = texts.join(found, ["key", "check"]).select("key", "check", without("text", "doc_id", "found").alias("own"))
+    result = rows.join(firsts, ["key", "check"], "left").join(cleaned, ["key", "check"], "left")
     copy, own, empty = F.col("doc_id") > F.col("first"), F.col("own"), F.sha2(F.lit("").cast("binary"), 256)
     n = F.col("n_bytes")
     pick = lambda whole, part, none: F.when(copy, whole).otherwise(F.coalesce(part, none))
