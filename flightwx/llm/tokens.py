@@ -18,11 +18,19 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def multilingual_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as f:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> tiktoken.Encoding:
     """The encoder for a rank file, loaded once in each Python process."""
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    ranks = read_ranks(path)
     added, described = {}, os.path.splitext(path)[0] + ".json"
     if os.path.exists(described):
         with open(described, encoding="utf-8") as f:
