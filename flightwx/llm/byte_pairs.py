@@ -27,7 +27,7 @@ from flightwx.llm.common import documents, released, small_batches
 from flightwx.llm.tokens import SPLIT, multilingual_vocabulary, read_ranks
 
 #: Pairs of tokens and pieces that are remembered, at most.
-PAIRS, PIECES = 400_000, 150_000
+PAIRS, PIECES = 400_000, 120_000
 
 
 class State(dict):
@@ -51,9 +51,11 @@ class Transducer(dict):
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.size = ranks, len(ranks) + 1
         self.tokens = {i: t for t, i in ranks.items()}
+        self.lengths = {i: len(t) for t, i in ranks.items()}
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
         self.states: dict[bytes, State] = {}
         self.pieces: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self.merges = lru_cache(PAIRS // 10)(self.merges_of)
         self.start = self.state(b"")
 
@@ -103,29 +105,32 @@ class Transducer(dict):
         self[pair] = fits
         return fits
 
-    def settled(self, last: list[int]) -> list[int]:
-        """The tokens that lead to the last place. last: for each place the token that ends there, plus 1."""
-        ids, at = [], len(last) - 1
-        while at > 0:
-            ids.append(last[at] - 1)
-            at -= len(self.tokens[last[at] - 1])
-        return ids[::-1]
-
     def piece_ids(self, piece: str) -> list[int]:
         data = piece.encode()
         if data in self.ranks:  # stays whole, even if merging doesn't lead to it
             return [self.ranks[data]]
-        ids, state, last = [], self.start, [0]
+        start, size = self.start, self.size
+        ids, state, last = [], start, [0]  # last: for each place since then the token that ends there, plus 1
         for byte in data:
             state, ends = state[byte]
             for length, token in ends:
-                if self[last[-length] * self.size + token]:
+                if self[last[-length] * size + token]:
                     last.append(token + 1)
                     break
-            if state is self.start:
+            if state is start:
                 ids += self.settled(last)
-                del last[:-1]
-        return ids + self.settled(last)
+                last = last[-1:]
+        return ids + self.settled(last) if len(last) > 1 else ids
+
+    def settled(self, last: list[int]) -> list[int]:
+        """The tokens that lead to the last place."""
+        ids, at, lengths = [], len(last) - 1, self.lengths
+        while at:
+            token = last[at] - 1
+            ids.append(token)
+            at -= lengths[token]
+        ids.reverse()
+        return ids
 
     def encode(self, pieces: Iterable[str]) -> np.ndarray:
         """The ids of all pieces, one after the other. Short pieces are remembered."""
@@ -133,10 +138,10 @@ class Transducer(dict):
         for piece in pieces:
             known = self.pieces.get(piece)
             if known is None:
-                known = self.piece_ids(piece)
+                known = self.older.get(piece) or self.piece_ids(piece)
                 if len(piece) <= 24:
                     if len(self.pieces) >= PIECES:
-                        self.pieces.clear()
+                        self.older, self.pieces = self.pieces, {}
                     self.pieces[piece] = known
             ids += known
         return np.array(ids, "<u4")
@@ -148,6 +153,11 @@ def transducer(path: str) -> Transducer:
     return Transducer(read_ranks(path))
 
 
+@lru_cache(maxsize=2)
+def tokens_of(path: str) -> dict[int, bytes]:
+    return {i: t for t, i in read_ranks(path).items()}
+
+
 @lru_cache(maxsize=1)
 def newer_letters() -> np.ndarray:
     """For each code point whether it is a letter or digit to ``regex`` but not to tiktoken, whose Unicode tables are older."""
@@ -204,7 +214,7 @@ def token_text(ids: Column, vocabulary: str | None = None, part: int = 1 << 16)
     path = vocabulary or multilingual_vocabulary()
 
     def decode(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = transducer(path).tokens
+        tokens = tokens_of(path)
         for batch in released(rows):
             yield pa.array([None if not x.is_valid else "".join(decoded((np.frombuffer(x.as_buffer(), "<u4", min(part, x.as_buffer().size // 4 - i), 4 * i)
                             for i in range(0, x.as_buffer().size // 4, part)), tokens)) for x in batch], pa.string())
