@@ -257,16 +257,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = shared_members(long.select("key", "text"), anchor_sets, 2 * total // STARTS)
     # One document for each different text; its copies are removed whole.
     texts = stored(long.join(firsts.join(shared, F.col("set") == F.col("key")), ["key", "check"]).where(F.col("doc_id") <= F.col("first"))
-                   .select("key", "check", "doc_id", "text", "members").dropDuplicates(["key", "check"]), "repeats")
+                   .select("key", "check", "doc_id", "text", "members").dropDuplicates(["key", "check"]).withColumn("row", F.monotonically_increasing_id()), "repeats")
     blocks = max(1, -(-(texts.agg(F.sum(F.size("members"))).first()[0] or 0) // BLOCK))
     crowded = crowded_anchors(texts)
     earlier = texts.select("doc_id", "text", "members").mapInArrow(_deal(blocks, crowded), "block int, around binary, size int, keys binary, first binary, last binary").groupBy("block").applyInArrow(
         _earlier, "around long, first long, bits int")
     if len(crowded):
         earlier = earlier.union(_earlier_by_hash(texts, crowded))
-    spots = texts.select("key", "check", F.inline(F.arrays_zip(*[places("text", "members")[c].alias(c) for c in ("at", "around")])))
-    found = spots.join(earlier, "around").groupBy("key", "check").agg(F.collect_list(F.struct("at", "first", "bits")).alias("found"))
-    cleaned = texts.join(found, ["key", "check"]).select("key", "check", without("text", "doc_id", "found").alias("own"))
+    spots = texts.select("row", F.inline(F.arrays_zip(*[places("text", "members")[c].alias(c) for c in ("at", "around")])))
+    found = spots.join(earlier, "around").groupBy("row").agg(F.collect_list(F.struct("at", "first", "bits")).alias("found"))
+    cleaned = texts.join(found, "row").select("key", "check", without("text", "doc_id", "found").alias("own"))
     result = rows.join(firsts, ["key", "check"], "left").join(cleaned, ["key", "check"], "left")
     copy, own, empty = F.col("doc_id") > F.col("first"), F.col("own"), F.sha2(F.lit("").cast("binary"), 256)
     n = F.col("n_bytes")
