@@ -49,13 +49,13 @@ FILE_JOBS = {
 def _run_file_job(spark: SparkSession, args: argparse.Namespace) -> None:
     feed, kind = FILE_JOBS[args.job]
     read = files.stream_flights if feed == "flights" else files.stream_forecasts
-    stream = read(spark, args.landing, args.archive)
+    stream, archive = read(spark, args.landing), (args.landing, args.archive) if args.archive else None
     if kind == "ingest":
-        jobs.ingest_files(stream, args.target, args.checkpoint)
+        jobs.ingest_files(stream, args.target, args.checkpoint, archive)
     elif feed == "flights":
-        jobs.incremental_flights(stream, args.target, args.checkpoint)
+        jobs.incremental_flights(stream, args.target, args.checkpoint, archive)
     else:
-        jobs.incremental_forecasts(stream, args.target, args.checkpoint)
+        jobs.incremental_forecasts(stream, args.target, args.checkpoint, archive)
 
 
 def main(argv: list[str] | None = None) -> int:

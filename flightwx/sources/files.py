@@ -8,6 +8,7 @@ spaces kept, and NULL as an empty field."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -73,34 +74,61 @@ def _with_envelope(df: DataFrame) -> DataFrame:
     return df.withColumn("fetched_at", snapshot_time(path)).withColumn("source_file", path)
 
 
-def stream_csv(spark: SparkSession, path: str, schema: T.StructType, archive_dir: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of files landing under ``path`` (any depth), declared schema. With
-    ``archive_dir`` each consumed file is moved there once its batch is committed."""
+#: Column of streams over landed files: the file that a row comes from.
+LANDED_FILE = "landed_file"
+
+
+def stream_csv(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of files landing under ``path`` (any depth), declared schema, with each row's file."""
     r = spark.readStream.options(**CSV_OPTIONS).option("recursiveFileLookup", "true").schema(schema)
-    if archive_dir:
-        r = r.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.csv(path)
+    return r.csv(path).withColumn(LANDED_FILE, F.col("_metadata.file_path"))
 
 
-def stream_flights(spark: SparkSession, path: str, archive_dir: str | None = None) -> DataFrame:
+def stream_flights(spark: SparkSession, path: str) -> DataFrame:
     """Streaming read of flight files as the collectors land them, with ``fetched_at`` and
     ``source_file`` taken from each file's path."""
-    return _with_envelope(stream_csv(spark, path, FLIGHT_FEED_SCHEMA, archive_dir))
+    return _with_envelope(stream_csv(spark, path, FLIGHT_FEED_SCHEMA))
 
 
-def stream_forecasts(spark: SparkSession, path: str, archive_dir: str | None = None) -> DataFrame:
+def stream_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Streaming read of landed forecast files. Besides ``fetched_at`` and ``source_file``, the
     path gives ``lat`` and ``lon``, from a folder named ``<lat>_<lon>`` or ``site=<lat>_<lon>``;
     without one they are NULL."""
     site = r"/(?:site=)?(-?[0-9.]+(?:E-?[0-9]+)?)_(-?[0-9.]+(?:E-?[0-9]+)?)/"
-    rows = _with_envelope(stream_csv(spark, path, FORECAST_FEED_SCHEMA, archive_dir))
+    rows = _with_envelope(stream_csv(spark, path, FORECAST_FEED_SCHEMA))
     at = [F.regexp_extract("source_file", site, i).try_cast("double").alias(c) for i, c in ((1, "lat"), (2, "lon"))]
     return rows.select("*", *at)
 
 
+def landed_files(spark: SparkSession, landing: str) -> dict[str, str]:
+    """Files under ``landing`` at any depth: from their address to their place in the folder."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    base, found, listing = fs.makeQualified(root).toUri(), {}, fs.listFiles(root, True)
+    while listing.hasNext():
+        path = listing.next().getPath()
+        found[path.toUri().toString()] = base.relativize(path.toUri()).getPath()
+    return found
+
+
+def archive_files(spark: SparkSession, landing: str, archive: str, consumed: DataFrame) -> None:
+    """Move those files of ``landing`` that ``consumed`` (column ``path``) lists to the same place under
+    ``archive``. A file whose place there is taken stays where it is."""
+    waiting = landed_files(spark, landing)
+    path, plain = spark._jvm.org.apache.hadoop.fs.Path, lambda uri: re.sub(r"^file:/+", "file:/", uri)
+    names = {plain(uri): place for uri, place in waiting.items()}
+    done = consumed.select(F.regexp_replace("path", "^file:/+", "file:/").alias("path")).join(F.broadcast(spark.createDataFrame([(n,) for n in names], "path string")), "path", "left_semi")
+    fs = path(landing).getFileSystem(spark._jsc.hadoopConfiguration())
+    for (uri,) in done.distinct().collect():
+        target = path(path(archive), path(names[uri]))
+        fs.mkdirs(target.getParent())
+        fs.rename(path(spark._jvm.java.net.URI(uri)), target)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     r = spark.readStream.option("recursiveFileLookup", "true").schema(schema)

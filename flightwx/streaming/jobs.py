@@ -2,7 +2,7 @@
 
 * **Ingest**: landed files to a columnar history table, one folder per batch, with consumed files
   archived.
-* **Runs**: each batch is cleaned or consolidated on its own and appended.
+* **Runs**: the files of each run, or of each three-hour window, are cleaned or consolidated on their own and appended.
 * **Recompute touched days**: each batch's rows are kept in a history, by day and batch. Every day that
   they touch is recomputed from all its history rows and replaced. Results are then independent of how
   files are split into runs, a replayed batch changes nothing, and a table whose replacement
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +42,6 @@ from flightwx.sources.payloads import (
 )
 from flightwx.streaming.runner import (
     batch_name,
-    distinct_values,
     materialize,
     partition_filter,
     read_if_exists,
@@ -63,11 +62,11 @@ def _day(ts) -> Column:
 
 # Ingest --------------------------------------------------------------------------------------
 
-def ingest_files(stream: DataFrame, history: str, checkpoint: str) -> StreamingQuery:
+def ingest_files(stream: DataFrame, history: str, checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
     """Append every newly landed row to a Parquet history table (see ``read_batch_table``), each
     file exactly once: a batch replayed after a crash replaces its own folder, and the source
-    checkpoint means no file is read twice."""
-    return run_batches(stream, lambda batch, batch_id: write_batch_folder(batch, history, batch_id), checkpoint)
+    checkpoint means no file is read twice. archive: as in ``run_batches``."""
+    return run_batches(stream, lambda batch, batch_id: write_batch_folder(batch, history, batch_id), checkpoint, archive=archive)
 
 
 def ingest_new_files(spark: SparkSession, path: str, schema: T.StructType, target: str, checkpoint: str,
@@ -75,44 +74,60 @@ def ingest_new_files(spark: SparkSession, path: str, schema: T.StructType, targe
     """Consume each file landed under ``path`` once into the Parquet history ``target``
     (declared schema, no inference), archiving consumed files to ``archive`` when given.
     With no new files the run does nothing."""
-    return ingest_files(stream_csv(spark, path, schema, archive_dir=archive), target, checkpoint)
+    return ingest_files(stream_csv(spark, path, schema), target, checkpoint, (path, archive) if archive else None)
 
 
 # One run per schedule -------------------------------------------------------------------------
 
-def incremental_flights(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def incremental_flights(stream: DataFrame, target: str, checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
     """The three-hourly flight job: each run (one trigger) cleans the files landed since the
     previous run and appends the result; deduplication covers one run, so a flight completed in two runs
-    is appended by both. The run's rows go to ``target/batch_id=<id>`` (replaced on replay),
-    and with an archiving stream the inputs are moved away only after the run commits."""
+    is appended by both. The run's rows go to ``target/batch_id=<id>`` (replaced on replay).
+    archive: as in ``run_batches``."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         write_batch_folder(clean_flights(batch), target, batch_id)
-    return run_batches(stream, batch_fn, checkpoint)
+    return run_batches(stream, batch_fn, checkpoint, archive=archive)
 
 
-def incremental_forecasts(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def incremental_forecasts(stream: DataFrame, target: str, checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
     """The three-hourly forecast job: each run consolidates the files landed since the
     previous run to one row per site and slot and appends them."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         write_batch_folder(consolidate_forecasts(batch), target, batch_id)
-    return run_batches(stream, batch_fn, checkpoint)
+    return run_batches(stream, batch_fn, checkpoint, archive=archive)
 
 
-def flight_runs(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """As :func:`incremental_flights`, for files of several three-hour windows at once, as after an
-    outage: the files of each window (``run_start``, by poll time) are cleaned on their own."""
+def window_runs(stream: DataFrame, start: Column, compute: Callable[[DataFrame], DataFrame], history: str, target: str,
+                checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
+    """One result per three-hour window of landed files, however many triggers they arrive in. ``start`` gives a
+    row's window, ``compute`` the result of rows with ``run_start`` and its partition ``run``. The rows are kept in
+    ``history``; a window that gets more files is computed anew from all of them, other windows aren't touched."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("run_start", time_slot("fetched_at"))
-        write_batch_folder(clean_flights(rows, by=["run_start"], keep=["fetched_at"]), target, batch_id)
-    return run_batches(stream, batch_fn, checkpoint)
+        rows = batch.withColumn("run_start", start).withColumn("run", F.date_format("run_start", "yyyyMMdd'T'HH"))
+        recompute_touched(rows, batch_id, history, target, "run", compute)
+    return run_batches(stream, batch_fn, checkpoint, archive=archive)
 
 
-def forecast_runs(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """As :func:`incremental_forecasts`, consolidating the files of each three-hour window on their own."""
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("run_start", time_slot("fetched_at"))
-        write_batch_folder(consolidate_forecasts(rows, by=["run_start", *SITE_KEY]), target, batch_id)
-    return run_batches(stream, batch_fn, checkpoint)
+def flight_runs(stream: DataFrame, target: str, checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
+    """Clean flights of each three-hour window of polls on its own, with ``run_start`` and ``fetched_at``."""
+    return window_runs(stream, time_slot("fetched_at"), lambda rows: clean_flights(rows, by=["run_start", "run"], keep=["fetched_at"]),
+                       f"{target.rstrip('/')}_history", target, checkpoint, archive)
+
+
+def forecast_runs(stream: DataFrame, target: str, checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
+    """Slot weather of each three-hour window of polls on its own, with ``run_start``."""
+    return window_runs(stream, time_slot("fetched_at"), lambda rows: consolidate_forecasts(rows, by=["run_start", "run", *SITE_KEY]),
+                       f"{target.rstrip('/')}_history", target, checkpoint, archive)
+
+
+def incremental_clean_flights(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:
+    """As :func:`flight_runs`, with windows by the stamp in ``source_file``."""
+    return window_runs(stream, run_start(), lambda rows: clean_flights(rows, by=["run_start", "run"]), history, target, checkpoint)
+
+
+def incremental_slot_weather(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:
+    """As :func:`forecast_runs`, with windows by the stamp in ``source_file``."""
+    return window_runs(stream, run_start(), lambda rows: consolidate_forecasts(rows, by=["run_start", "run", *SITE_KEY]), history, target, checkpoint)
 
 
 # Recompute touched partitions ----------------------------------------------------------------
@@ -124,8 +139,9 @@ def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str
     partitions of ``target``. Returns the touched partition values."""
     spark = batch.sparkSession
     named = batch.withColumn("batch_id", F.lit(batch_name(spark, batch_id)))
-    overwrite_partitions(named, history, [part, "batch_id"])
-    touched = distinct_values(batch, part)
+    seen = Observation()
+    overwrite_partitions(named.observe(seen, F.collect_set(part).alias("values"), F.count_if(F.col(part).isNull()).alias("nulls")), history, [part, "batch_id"])
+    touched = [*seen.get["values"], *([None] if seen.get["nulls"] else [])]
     if not touched:
         return touched
     days = [f"{history.rstrip('/')}/{part}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}" for day in touched]
@@ -134,27 +150,6 @@ def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str
     return touched
 
 
-def incremental_clean_flights(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:
-    """Per three-hour run of landed flight files, the clean flights of that run's rows only,
-    appended under ``run_start``; a flight completed in two runs appears in both. History and
-    results are partitioned by the run's day, and every run of a touched day is recomputed."""
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("run_start", run_start()).withColumn("run_day", _day("run_start"))
-        recompute_touched(rows, batch_id, history, target, "run_day",
-                          lambda h: clean_flights(h, by=["run_start", "run_day"]))
-    return run_batches(stream, batch_fn, checkpoint)
-
-
-def incremental_slot_weather(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:
-    """Per three-hour run of landed forecast files, one consolidated row per site and slot
-    from that run's rows only (partitioned by the run's day, as above)."""
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("run_start", run_start()).withColumn("run_day", _day("run_start"))
-        recompute_touched(rows, batch_id, history, target, "run_day",
-                          lambda h: consolidate_forecasts(h, by=["run_start", "run_day", "lat", "lon"]))
-    return run_batches(stream, batch_fn, checkpoint)
-
-
 def upsert_slot_weather_batch(batch: DataFrame, batch_id: int, history: str, target: str) -> list:
     """Replace every slot day the batch touches with the consolidation of all forecasts seen
     so far for that day; returns the touched days."""

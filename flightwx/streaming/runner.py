@@ -11,26 +11,48 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightwx.sources.files import has_data
+from flightwx.sources.files import LANDED_FILE, archive_files, has_data
 
 
 def run_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                 available_now: bool = True, processing_time: str | None = None,
-                name: str | None = None) -> StreamingQuery:
+                name: str | None = None, archive: tuple[str, str] | None = None) -> StreamingQuery:
     """Apply ``fn`` to every micro-batch. With ``available_now`` (the default) all files landed
     so far are processed and the query stops, as a scheduled three-hourly run does; otherwise
-    it keeps running with ``processing_time`` triggers (for example ``'3 hours'``)."""
-    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    it keeps running with ``processing_time`` triggers (for example ``'3 hours'``).
+
+    archive: the landing folder of the stream's files and a folder that they are moved to once the run has
+    ended and all its batches are committed; only with ``available_now``. Each batch notes its files beside the
+    checkpoint, so files that a stopped run left behind are moved by the next one."""
+    consumed = f"{checkpoint.rstrip('/')}_consumed"
+
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        if LANDED_FILE not in batch.columns:
+            return fn(batch, batch_id)
+        if archive is None:
+            return fn(batch.drop(LANDED_FILE), batch_id)
+        seen = Observation()
+        fn(batch.observe(seen, F.collect_set(LANDED_FILE).alias("path")).drop(LANDED_FILE), batch_id)
+        files = batch.sparkSession.createDataFrame([(f,) for f in seen.get["path"]], "path string")
+        write_batch_folder(files.coalesce(1), consumed, batch_id)
+
+    def move_consumed() -> None:
+        noted = read_if_exists(stream.sparkSession, consumed) if archive else None
+        if noted is not None:
+            archive_files(stream.sparkSession, *archive, noted)
+
+    w = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "3 hours")
     q = w.start()
     if available_now:
         q.awaitTermination()
+        move_consumed()
     return q
 
 
