@@ -5,10 +5,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightwx.functions.aggregates import mode_counting_null, rounded_mean
+from flightwx.functions.aggregates import (
+    mode_counting_null,
+    most_frequent,
+    rounded_mean,
+    rounded_quotient,
+    summed_counts,
+    value_counts,
+    whole_units,
+)
 from flightwx.operators.flights import first_per_group, latest_then_smallest
 from flightwx.schemas import (
     FORECAST_ROW_COLUMNS,
@@ -35,17 +43,38 @@ def slot_modes(df: DataFrame, by: Sequence[str] = SITE_KEY) -> DataFrame:
         *[mode_counting_null(c).alias(c) for c in WEATHER_CATEGORIES])
 
 
-def consolidate_forecasts(raw: DataFrame, by: Sequence[str] = SITE_KEY) -> DataFrame:
-    """Overlapping forecasts to one row per site and slot: 16 rounded means and 4 modes.
+def consolidate_forecasts(raw: DataFrame, by: Sequence[str] = SITE_KEY, counts: Sequence[Column] = ()) -> DataFrame:
+    """Overlapping forecasts to one row per site and slot: 16 rounded means and 4 modes, after
+    any other aggregates in ``counts``.
 
     One scan and one aggregation (one shuffle on site and slot, combined map-side) computes
     the means and the modes together; the groups are small and many, so no key is hot."""
     return with_slot(raw).groupBy(*by, "dt_txt").agg(
+        *counts,
         *[rounded_mean(c).alias(c) for c in WEATHER_MEASURES],
         *[mode_counting_null(c).alias(c) for c in WEATHER_CATEGORIES],
     )
 
 
+def forecast_sums(raw: DataFrame, by: Sequence[str] = SITE_KEY) -> DataFrame:
+    """What has to be kept of forecasts to consolidate them together with later ones: per site and slot
+    the number of rows, the sum and number of each measure's values, and how often each condition occurs."""
+    measures = [F.struct(F.coalesce(F.sum(whole_units(c)), F.lit(0)).alias("total"), F.count(c).alias("n")).alias(c) for c in WEATHER_MEASURES]
+    return with_slot(raw).groupBy(*by, "dt_txt").agg(F.count("*").alias("n_forecasts"), *measures, *[value_counts(c).alias(c) for c in WEATHER_CATEGORIES])
+
+
+def add_forecast_sums(sums: DataFrame, by: Sequence[str] = SITE_KEY) -> DataFrame:
+    """Several rows of :func:`forecast_sums` for a site and slot added up to one."""
+    measures = [F.struct(F.sum(f"{c}.total").alias("total"), F.sum(f"{c}.n").alias("n")).alias(c) for c in WEATHER_MEASURES]
+    return sums.groupBy(*by, "dt_txt").agg(F.sum("n_forecasts").alias("n_forecasts"), *measures, *[summed_counts(F.col(c)).alias(c) for c in WEATHER_CATEGORIES])
+
+
+def weather_from_sums(sums: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The slot weather that :func:`consolidate_forecasts` gives for the forecasts behind ``sums``."""
+    return sums.select(*keep, *SITE_KEY, "dt_txt", *[rounded_quotient(F.col(f"{c}.total"), F.col(f"{c}.n")).alias(c) for c in WEATHER_MEASURES],
+                       *[most_frequent(F.col(c)).alias(c) for c in WEATHER_CATEGORIES])
+
+
 def slot_value_counts(df: DataFrame, column: str = "weather_main", by: Sequence[str] = SITE_KEY) -> DataFrame:
     """How often each value of ``column`` is predicted per site and slot. NULL is a value,
     and a NULL ``dt_txt`` is its own slot; repeated rows count each time."""

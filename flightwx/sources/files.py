@@ -144,6 +144,13 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
 def append_table(df: DataFrame, target: str, format: str = "parquet", **options) -> None:
     """Append a result to a warehouse table (any DataFrameWriter format)."""
     df.write.format(format).options(**options).mode("append").save(target)

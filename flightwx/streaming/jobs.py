@@ -22,7 +22,7 @@ from flightwx.functions.columns import file_stamp_time, normalized_status, time_
 from flightwx.operators.flights import clean_flights, first_per_group, latest_then_smallest
 from flightwx.operators.history import LIVE_COLUMNS
 from flightwx.operators.joins import flight_weather
-from flightwx.operators.weather import consolidate_forecasts
+from flightwx.operators.weather import add_forecast_sums, consolidate_forecasts, forecast_sums, weather_from_sums
 from flightwx.schemas import (
     CLEAN_FLIGHT_COLUMNS,
     FLIGHT_KEY,
@@ -32,7 +32,7 @@ from flightwx.schemas import (
     SLOT_WEATHER_COLUMNS,
     WEATHER_VALUE_COLUMNS,
 )
-from flightwx.sources.files import overwrite_partitions, stream_csv
+from flightwx.sources.files import folder_names, overwrite_partitions, stream_csv
 from flightwx.sources.payloads import (
     flatten_flights,
     flatten_forecasts,
@@ -42,6 +42,7 @@ from flightwx.sources.payloads import (
 )
 from flightwx.streaming.runner import (
     batch_name,
+    distinct_values,
     materialize,
     partition_filter,
     read_if_exists,
@@ -150,16 +151,35 @@ def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str
     return touched
 
 
-def upsert_slot_weather_batch(batch: DataFrame, batch_id: int, history: str, target: str) -> list:
-    """Replace every slot day the batch touches with the consolidation of all forecasts seen
-    so far for that day; returns the touched days."""
-    rows = batch.withColumn("slot_day", _day("dt_txt"))
-    return recompute_touched(rows, batch_id, history, target, "slot_day",
-                             lambda h: consolidate_forecasts(h).withColumn("slot_day", _day("dt_txt")))
+def upsert_slot_weather_batch(batch: DataFrame, batch_id: int, sums: str, target: str) -> list:
+    """Bring the slot weather of the days a batch touches up to date; returns these days.
 
-
-def upsert_slot_weather(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:
-    return run_batches(stream, lambda b, i: upsert_slot_weather_batch(b, i, history, target), checkpoint)
+    ``sums`` holds for each slot day a generation of ``forecast_sums`` per batch that touched it, each with all
+    forecasts until then. A batch adds its own rows to the newest one before it, so it never reads old
+    forecasts again, and a replayed batch makes the same generation once more."""
+    spark = batch.sparkSession
+    own = materialize(forecast_sums(batch).withColumn("slot_day", _day("dt_txt")))
+    days = distinct_values(own, "slot_day")
+    if not days:
+        return days
+    name = batch_name(spark, batch_id)
+    made = {day: folder_names(spark, f"{sums.rstrip('/')}/slot_day={day}") for day in days}
+    earlier = [g for gs in made.values() for g in gs if g.endswith(f"_{name}")]
+    last = max((g for gs in made.values() for g in gs), default="generation=000000000")
+    generation = earlier[0] if earlier else f"generation={int(last.split('=')[1][:9]) + 1:09d}_{name}"
+    newest = [f"{sums.rstrip('/')}/slot_day={day}/{max(g for g in gs if g < generation)}" for day, gs in made.items() if any(g < generation for g in gs)]
+    rows = own
+    if newest:
+        rows = own.unionByName(spark.read.schema(own.schema).option("basePath", sums).parquet(*newest).select(*own.columns))
+    added = add_forecast_sums(rows, by=[*SITE_KEY, "slot_day"]).withColumn("generation", F.lit(generation.split("=")[1]))
+    added = materialize(added)
+    overwrite_partitions(added, sums, ["slot_day", "generation"])
+    overwrite_partitions(weather_from_sums(added, keep=["slot_day"]), target, ["slot_day"])
+    return days
+
+
+def upsert_slot_weather(stream: DataFrame, sums: str, target: str, checkpoint: str) -> StreamingQuery:
+    return run_batches(stream, lambda b, i: upsert_slot_weather_batch(b, i, sums, target), checkpoint)
 
 
 # Merge by key --------------------------------------------------------------------------------
@@ -222,14 +242,14 @@ def stream_status_counts(stream: DataFrame, target: str, checkpoint: str) -> Str
 
 
 class FlightWeatherTables:
-    """Folders of the continuously maintained flight-weather tables: clean flights, forecast
-    history, slot weather, the joined rows and per-day partial delay sums, all partitioned
+    """Folders of the continuously maintained flight-weather tables: clean flights, sums of
+    forecasts, slot weather, the joined rows and per-day partial delay sums, all partitioned
     by slot day."""
 
     def __init__(self, root: str):
         r = root.rstrip("/")
         self.clean = f"{r}/clean_flights"
-        self.forecast_history = f"{r}/forecast_history"
+        self.forecast_sums = f"{r}/forecast_sums"
         self.slot_weather = f"{r}/slot_weather"
         self.joined = f"{r}/flight_weather"
         self.partials = f"{r}/delay_by_weather_days"
@@ -264,7 +284,7 @@ def flight_weather_streams(flights: DataFrame, forecasts: DataFrame, sites: Data
     spark = flights.sparkSession
 
     def forecast_batch(batch: DataFrame, batch_id: int) -> None:
-        days = upsert_slot_weather_batch(batch, batch_id, t.forecast_history, t.slot_weather)
+        days = upsert_slot_weather_batch(batch, batch_id, t.forecast_sums, t.slot_weather)
         refresh_joined_days(spark, t, sites, days)
 
     def flight_batch(batch: DataFrame, batch_id: int) -> None:

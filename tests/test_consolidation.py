@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightwx.operators.weather import (
     consolidate_forecasts,
@@ -15,7 +16,10 @@ from flightwx.operators.weather import (
     top_value_per_slot,
 )
 from flightwx.schemas import FORECAST_ROW_SCHEMA, SLOT_WEATHER_COLUMNS, WEATHER_CATEGORIES
+from flightwx.sources import tables
 from flightwx.sources.tables import forecast_rows
+from flightwx.streaming import jobs
+from tests.rows import assert_same_rows
 
 
 def _slot(h):
@@ -69,3 +73,13 @@ def test_one_pass_equals_means_joined_with_top_values(spark, sf0001):
         assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
     finally:
         spark.conf.unset("spark.sql.objectHashAggregate.sortBased.fallbackThreshold")
+
+
+def test_added_up_forecasts_equal_consolidating_them_together(spark, sf0001):
+    raw = tables.forecast_rows(spark, sf0001)
+    sums, target = tables.fresh_dir(spark, "sums"), tables.fresh_dir(spark, "slots")
+    parts = [raw.where(F.pmod(F.hash("source_file"), F.lit(3)) == i) for i in range(3)]
+    for batch in (0, 1, 1, 2, 2):  # some batches come again, as after a crash
+        jobs.upsert_slot_weather_batch(parts[batch], batch, sums, target)
+    want = consolidate_forecasts(raw)
+    assert_same_rows([tuple(r) for r in spark.read.parquet(target).select(*want.columns).collect()], [tuple(r) for r in want.collect()])
