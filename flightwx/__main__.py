@@ -66,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("report")
     run.add_argument("--tables", required=True, help="folder holding the stored tables")
     run.add_argument("--out", help="write the result to this new path (an existing path is refused)")
+    run.add_argument("--append", help="add the result to the table at this path")
     run.add_argument("--format", default="parquet", help="output format (parquet, csv, json, ...)")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     job = sub.add_parser("job", help="run a scheduled file job once over newly landed files")
@@ -95,9 +96,11 @@ def main(argv: list[str] | None = None) -> int:
         df = catalog[args.report](spark, args.tables)
         if args.out:
             df.write.mode("errorifexists").format(args.format).save(args.out)
+        if args.append:
+            files.append_table(df, args.append, args.format)
         if args.show:
             df.show(args.show, truncate=False)
-        if not args.out and not args.show:
+        if not (args.out or args.append or args.show):
             df.write.format("noop").mode("overwrite").save()
         return 0
     finally:

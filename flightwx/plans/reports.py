@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightwx.operators import analytics, flights, history, polls, rotation, weather
+from flightwx.operators import analytics, codeshares, effects, flights, history, polls, rotation, shifts, spells, weather
 from flightwx.plans import pipelines as P
 from flightwx.sources import payloads, tables
 
@@ -354,3 +354,30 @@ def daily_site_weather(spark: SparkSession, root: str) -> DataFrame:
     """Daily weather per airport from consolidated slots: temperature, rain, gust, condition."""
     return history.daily_site_weather(P.slot_weather(spark, root), P.sites(spark, root))
 
+
+# Fair comparisons and events -----------------------------------------------------------------
+
+def weather_delay_like_for_like(spark: SparkSession, root: str) -> DataFrame:
+    """How much longer delays are per condition than in clear weather on the same route at the same hour."""
+    return effects.weather_delay_like_for_like(P.joined(spark, root))
+
+
+def weather_uplift_range(spark: SparkSession, root: str) -> DataFrame:
+    """The percentage by which each condition lengthens delays, with its 95 percent range."""
+    return effects.weather_uplift_range(tables.computed_once(P.joined(spark, root).select("weather_main", "departure_delay")))
+
+
+def delay_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the usual delay of a route or an airline moves to a new level."""
+    return shifts.delay_level_shifts(P.clean(spark, root))
+
+
+def weather_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each unbroken spell of one kind of weather at an airport, with the flights in it and the delays after it."""
+    return spells.weather_spells(P.latest(spark, root), P.slot_weather(spark, root), P.sites(spark, root))
+
+
+def codeshare_trips(spark: SparkSession, root: str) -> DataFrame:
+    """One row per trip, under however many flight codes it is sold."""
+    tables.prepare_session(spark)
+    return codeshares.codeshare_trips(tables.read_table(spark, root, "shared_flights"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from flightwx.functions.columns import wall_clock_date
 from flightwx.operators import quality
 from flightwx.operators.flights import clean_flights
+from flightwx.operators.nearby import nearest_sites
+from flightwx.operators.weather import consolidate_forecasts
 from flightwx.plans import pipelines as P
 from flightwx.plans.payload_jobs import flight_rows, forecast_rows
 from flightwx.schemas import (
@@ -21,6 +23,7 @@ from flightwx.schemas import (
     FORECAST_FEED_COLUMNS,
     FORECAST_FEED_SCHEMA,
     FORECAST_ROW_COLUMNS,
+    SITE_KEY,
     WEATHER_VALUE_COLUMNS,
 )
 from flightwx.sources import files, tables
@@ -102,6 +105,20 @@ def quarantine_forecast_rows(spark: SparkSession, root: str, target: str | None
                       _target(spark, target, "checked_forecasts"))
 
 
+def nearest_site_slot_weather(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Slot weather from all forecasts, those polled at a slightly wrong coordinate given to the nearest airport site.
+    Forecasts that belong to no site are set aside in the written table. ``n_moved`` counts those from another coordinate."""
+    raw, sites = P.forecasts(spark, root), P.sites(spark, root)
+    reason = F.when(F.col("site_lat").isNull(), F.lit("no site near"))
+    placed = raw.join(nearest_sites(raw, sites), SITE_KEY, "left").withColumn("reason", reason)
+    path = _target(spark, target, "forecasts_by_site")
+    files.write_sides(placed, path)
+    kept = files.read_side(spark, path, placed.schema, set_aside=False)
+    moved = (F.col("lat") != F.col("site_lat")) | (F.col("lon") != F.col("site_lon"))
+    rows = kept.withColumn("moved", moved).drop(*SITE_KEY).withColumnsRenamed({"site_lat": "lat", "site_lon": "lon"})
+    return consolidate_forecasts(rows, counts=[F.count("*").alias("n_forecasts"), F.count_if("moved").alias("n_moved")])
+
+
 def _set_aside(flagged: DataFrame, path: str) -> DataFrame:
     files.write_sides(flagged, path)
     return files.read_side(flagged.sparkSession, path, flagged.schema, set_aside=True)
