@@ -8,16 +8,33 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightwx.llm.common import release, slices
 
 #: Members in a fragment, about. A fragment is compared in memory.
 FRAGMENT = 1_000_000
+#: A member that so many sets hold, going by one of SAMPLE texts, doesn't have to be looked for in a fragment.
+COMMON, SAMPLE = 200_000, 64
 #: Bits that tell the members of a fragment apart.
 LOW = 40
 
 
-def _cut(fragments: int, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarray]]):
+def common_members(rows: DataFrame, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarray]], total: int) -> np.ndarray:
+    """Members that very many different texts share, such as those of a footer. There are a million at most."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = [s for s in sets_of(batch).values() if len(s)]
+            if sets:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["member"])
+
+    least = max(COMMON, total // 1_000_000) / SAMPLE
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).dropDuplicates(["text"])
+    found = sample.mapInArrow(each, "member long").groupBy("member").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    return np.sort(np.array([r["member"] for r in found.collect()], np.int64).view(np.uint64))
+
+
+def _cut(fragments: int, common: np.ndarray, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarray]]):
     """Rows to pieces of their sets, packed by fragment: the sets with a piece there, the size of
     each set and piece, and the members' lower bits, 32 and 8."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,9 +44,12 @@ def _cut(fragments: int, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarra
                 continue
             keys, sizes = np.fromiter(sets, np.int64, len(sets)), np.array([len(s) for s in sets.values()], np.int32)
             members, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-            part = ((members >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.uint16 if fragments <= 65536 else np.int32)
+            part = ((members >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.uint16 if fragments <= 32768 else np.int32)
+            if len(common):  # common members go along with their sets, past the other fragments
+                everywhere = np.isin(members, common)
+                part[everywhere] = fragments + (keys.view(np.uint64) % np.uint64(fragments))[owner[everywhere]].astype(part.dtype)
             order = np.argsort(part, kind="stable")
-            members, owner, ends = members[order], owner[order], np.cumsum(np.bincount(part, minlength=fragments))
+            members, owner, ends = members[order], owner[order], np.cumsum(np.bincount(part, minlength=2 * fragments))
             rows: list[list] = [[], [], [], [], [], []]
             for f, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
                 if a < b:
@@ -49,7 +69,8 @@ def _column(table: pa.Table, name: str, kind) -> np.ndarray:
 
 def _shared(buckets: int):
     """Of one fragment: for each set the members that other sets have too, and in how many sets each
-    is, packed by bucket. All pieces of a set go to the same bucket."""
+    is, packed by bucket. All pieces of a set go to the same bucket. Common members, in the fragments after the
+    first ``buckets``, are known to be shared and count as the most frequent."""
     def shared(table: pa.Table) -> pa.Table:
         release()
         fragment = table.column("fragment")[0].as_py()
@@ -63,8 +84,11 @@ def _shared(buckets: int):
         members, owner = members[order], owner[order]
         starts = np.flatnonzero(np.concatenate([[True], members[1:] != members[:-1]]))
         held = np.diff(np.append(starts, len(members))).astype(np.int32)
-        keep = np.repeat(held > 1, held)
-        members, owner, held = members[keep], owner[keep], np.repeat(held, held)[keep]
+        held = np.repeat(held, held)
+        if fragment >= buckets:
+            fragment, held = buckets, np.full_like(held, 2**31 - 1)
+        keep = held > 1
+        members, owner, held = members[keep], owner[keep], held[keep]
         bucket = (sets.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
         order = np.lexsort((owner, bucket[owner]))
         members, owner, held = members[order] + (fragment << LOW), owner[order], held[order]
@@ -108,6 +132,7 @@ def shared_members(rows: DataFrame, sets_of: Callable[[pa.RecordBatch], dict[int
     share; total: members of all sets, about."""
     fragments = max(1, -(-total // FRAGMENT))
     binaries = lambda *names: ", ".join(f"{x} binary" for x in names)
-    return (rows.mapInArrow(_cut(fragments, sets_of), "fragment int, " + binaries("sets", "sizes", "pieces", "low", "high"))
+    common = common_members(rows, sets_of, total)
+    return (rows.mapInArrow(_cut(fragments, common, sets_of), "fragment int, " + binaries("sets", "sizes", "pieces", "low", "high"))
             .groupBy("fragment").applyInArrow(_shared(fragments), "bucket int, " + binaries("sets", "sizes", "pieces", "members", "held"))
             .groupBy("bucket").applyInArrow(_merged(share), "set long, n int, members array<long>"))
