@@ -125,12 +125,13 @@ def _merged(share: int):
     return merged
 
 
-def shared_members(rows: DataFrame, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarray]], total: int, share: int = 0) -> DataFrame:
+def shared_members(rows: DataFrame, sets_of: Callable[[pa.RecordBatch], dict[int, np.ndarray]], total: int, share: int = 0,
+                   size: int = FRAGMENT) -> DataFrame:
     """For each set that shares members with others: ``set``, its size ``n``, and the shared
     ``members``, those in the fewest sets first. Sets that share fewer than ``share`` hundredths of their
     members are left out. sets_of: sets of 64-bit hashes, distinct and sorted, by a key that equal sets
-    share; total: members of all sets, about."""
-    fragments = max(1, -(-total // FRAGMENT))
+    share; total: members of all sets, about; size: members of a fragment."""
+    fragments = max(1, -(-total // size))
     binaries = lambda *names: ", ".join(f"{x} binary" for x in names)
     common = common_members(rows, sets_of, total)
     return (rows.mapInArrow(_cut(fragments, common, sets_of), "fragment int, " + binaries("sets", "sizes", "pieces", "low", "high"))

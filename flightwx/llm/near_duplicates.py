@@ -21,6 +21,8 @@ from flightwx.llm.fragments import LOW, shared_members
 
 #: Words of a shingle, and similarity from which documents are linked, in hundredths.
 WORDS, ALIKE = 5, 75
+#: Shingles of a fragment, about, and parts of the shingles' order in which two sets are compared.
+FRAGMENT, PARTS = 3_000_000, 8
 #: Sets of a block, when blocks are compared with each other.
 BLOCK = 256
 
@@ -55,7 +57,7 @@ def least_common(n: Column) -> Column:
 def profiles(docs: DataFrame, total: int) -> DataFrame:
     """Sets that share enough with others to be linked at all: ``set``, ``n`` and ``members``, the
     shared shingles with the rarest first. total: shingles of all documents."""
-    return stored(shared_members(docs.select("text"), shingle_sets, total, ALIKE), "shared-shingles")
+    return stored(shared_members(docs.select("text"), shingle_sets, total, ALIKE, FRAGMENT), "shared-shingles")
 
 
 def linked(n: Column, m: Column, common: Column) -> Column:
@@ -112,7 +114,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     first = rare.groupBy("gram").agg(F.min(F.struct("own", "set", "n")).alias("with"), F.count("*").alias("sets")).where("sets > 1")
     stars = (rare.join(first, "gram").where((F.col("with.set") != F.col("set")) & close_in_size(n, F.col("with.n")))
              .groupBy("set", "n").agg(F.min("with").alias("with")).select("set", "n", F.col("with.set").alias("other"), F.col("with.n").alias("m")))
-    pieces = sets.select("set", F.explode("members").alias("gram")).groupBy("set", F.shiftright("gram", LOW).alias("fragment")).agg(F.collect_list("gram").alias("members"))
+    pieces = sets.select("set", F.explode("members").alias("gram")).groupBy("set", (F.shiftright("gram", LOW) % PARTS).alias("fragment")).agg(F.collect_list("gram").alias("members"))
     partial = (stars.join(pieces, "set").join(pieces.select(F.col("set").alias("other"), "fragment", F.col("members").alias("others")), ["other", "fragment"])
                .select("set", "n", "other", "m", F.size(F.array_intersect("members", "others")).alias("common")))
     links = stored(partial.groupBy("set", "n", "other", "m").agg(F.sum("common").alias("common")).where(linked(n, F.col("m"), F.col("common")))
