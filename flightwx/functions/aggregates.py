@@ -4,7 +4,7 @@ executor before its few partial rows meet in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -76,10 +76,11 @@ def value_counts(c) -> Column:
     return F.map_from_entries(F.transform(F.array_distinct(values), lambda v: F.struct(v, F.size(F.filter(values, lambda x: x == v)).cast("long"))))
 
 
-def summed_counts(counts: Column) -> Column:
-    """The sum of such maps."""
+def summed_counts(counts: Column, over: WindowSpec | None = None) -> Column:
+    """The sum of such maps, in a group or ``over`` a window."""
     add = lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    return F.aggregate(F.collect_list(counts), F.create_map().cast("map<string,bigint>"), lambda total, more: F.map_zip_with(total, more, add))
+    maps = F.collect_list(counts)
+    return F.aggregate(maps if over is None else maps.over(over), F.create_map().cast("map<string,bigint>"), lambda total, more: F.map_zip_with(total, more, add))
 
 
 def most_frequent(counts: Column) -> Column:

@@ -17,6 +17,7 @@ from flightwx.functions.aggregates import (
     value_counts,
     whole_units,
 )
+from flightwx.functions.columns import SLOT_HOURS
 from flightwx.operators.flights import first_per_group, latest_then_smallest
 from flightwx.schemas import (
     FORECAST_ROW_COLUMNS,
@@ -75,6 +76,23 @@ def weather_from_sums(sums: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                        *[most_frequent(F.col(c)).alias(c) for c in WEATHER_CATEGORIES])
 
 
+def weather_versions(sums: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What the slot weather was at each time. ``sums``: rows of :func:`forecast_sums` by site and ``run_start``, the
+    three-hour window in which the forecasts came; there may be several for one window.
+
+    Each window with forecasts for a site and slot makes a version from all forecasts up to then, ``valid_from``
+    the window's end to the next version's. A slot is forecast for a few days, so it has a few dozen versions."""
+    own = add_forecast_sums(sums, by=[*SITE_KEY, "run_start", *keep])
+    runs = Window.partitionBy(*SITE_KEY, "dt_txt").orderBy("run_start")
+    so_far = runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.col("run_start") + F.make_dt_interval(hours=F.lit(SLOT_HOURS))
+    versions = own.select(
+        *SITE_KEY, "dt_txt", *keep, end.alias("valid_from"), F.lead(end).over(runs).alias("valid_to"), F.sum("n_forecasts").over(so_far).alias("n_forecasts"),
+        *[F.struct(F.sum(f"{c}.total").over(so_far).alias("total"), F.sum(f"{c}.n").over(so_far).alias("n")).alias(c) for c in WEATHER_MEASURES],
+        *[summed_counts(F.col(c), so_far).alias(c) for c in WEATHER_CATEGORIES])
+    return weather_from_sums(versions, keep=[*keep, "valid_from", "valid_to", "n_forecasts"])
+
+
 def slot_value_counts(df: DataFrame, column: str = "weather_main", by: Sequence[str] = SITE_KEY) -> DataFrame:
     """How often each value of ``column`` is predicted per site and slot. NULL is a value,
     and a NULL ``dt_txt`` is its own slot; repeated rows count each time."""

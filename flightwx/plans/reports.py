@@ -300,6 +300,12 @@ def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
     return rotation.delay_propagation(tables.read_table(spark, root, "aircraft_legs"))
 
 
+def delay_root_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight where a carried-over delay began, the flights that inherited it and what it cost them."""
+    tables.prepare_session(spark)
+    return rotation.delay_root_causes(tables.read_table(spark, root, "aircraft_legs"))
+
+
 def airborne_arrival_estimates(spark: SparkSession, root: str) -> DataFrame:
     """Per flight now in the air, when it should arrive by its position and speed, and how late."""
     return rotation.airborne_arrival_estimates(P.latest(spark, root), P.sites(spark, root))

@@ -22,7 +22,8 @@ from flightwx.functions.columns import file_stamp_time, normalized_status, time_
 from flightwx.operators.flights import clean_flights, first_per_group, latest_then_smallest
 from flightwx.operators.history import LIVE_COLUMNS
 from flightwx.operators.joins import flight_weather
-from flightwx.operators.weather import add_forecast_sums, consolidate_forecasts, forecast_sums, weather_from_sums
+from flightwx.operators.silences import first_silences, overdue, report_stretches, single_reports
+from flightwx.operators.weather import add_forecast_sums, consolidate_forecasts, forecast_sums, weather_from_sums, weather_versions
 from flightwx.schemas import (
     CLEAN_FLIGHT_COLUMNS,
     FLIGHT_KEY,
@@ -182,6 +183,51 @@ def upsert_slot_weather(stream: DataFrame, sums: str, target: str, checkpoint: s
     return run_batches(stream, lambda b, i: upsert_slot_weather_batch(b, i, sums, target), checkpoint)
 
 
+def slot_weather_history(stream: DataFrame, sums: str, target: str, checkpoint: str) -> StreamingQuery:
+    """Keep every version of the slot weather in ``target`` (see ``weather_versions``), by slot day.
+
+    Each run adds its forecasts' sums to ``sums`` and makes the versions of the days it touches from the sums there,
+    so it never reads old forecasts again. Forecasts that landed late count from when they were fetched."""
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        own = forecast_sums(batch.withColumn("run_start", time_slot("fetched_at")), by=[*SITE_KEY, "run_start"])
+        recompute_touched(own.withColumn("slot_day", _day("dt_txt")), batch_id, sums, target, "slot_day",
+                          lambda rows: weather_versions(rows, keep=["slot_day"]))
+    return run_batches(stream, batch_fn, checkpoint)
+
+
+# Flights gone silent -------------------------------------------------------------------------
+
+def overdue_flights(stream: DataFrame, tables_root: str, checkpoint: str) -> StreamingQuery:
+    """Raise an alert for each flight that the feed stops reporting before it has ended.
+
+    Per flight only the stretches of time are kept in which it was reported without a long silence. The table
+    ``unfinished`` holds the flights whose first stretch ended without their end being known, which are few. After
+    each batch it is held against the newest poll of any flight, so a silence is noticed without news of the
+    flight itself. ``alerts`` gets one folder per batch with the alerts not raised before; a replayed batch makes the same folder.
+    :func:`read_overdue` gives all silences as they are known now, with alerts corrected by late news."""
+    r = tables_root.rstrip("/")
+
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch_folder(batch.agg(F.max("fetched_at").alias("fetched_at")), f"{r}/newest_poll", batch_id)
+        reported = report_stretches(single_reports(batch)).withColumn("dep_day", _day("departure_scheduled"))
+        recompute_touched(reported, batch_id, f"{r}/stretches", f"{r}/unfinished", "dep_day", lambda rows: first_silences(rows, keep=["dep_day"]))
+        alerts = read_overdue(spark, r).drop("seen_again_at")
+        raised = read_if_exists(spark, f"{r}/alerts")
+        if raised is not None:
+            same = [alerts[c].eqNullSafe(raised[c]) for c in (*FLIGHT_KEY, "last_seen_at")]
+            alerts = alerts.join(raised.filter(F.col("batch_id") != batch_name(spark, batch_id)), same, "left_anti")
+        write_batch_folder(materialize(alerts), f"{r}/alerts", batch_id)
+    return run_batches(stream, batch_fn, checkpoint)
+
+
+def read_overdue(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Flights that were ever overdue, with their first silence, by all snapshots so far."""
+    r = tables_root.rstrip("/")
+    newest = spark.read.parquet(f"{r}/newest_poll").agg(F.max("fetched_at")).first()[0]
+    return overdue(spark.read.parquet(f"{r}/unfinished"), newest)
+
+
 # Merge by key --------------------------------------------------------------------------------
 
 def merge_by_key(candidates: DataFrame, batch_id: int, target: str, part: str, keys: Sequence[str],

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from flightwx.operators.polls import missed_polls
-from flightwx.operators.rotation import delay_propagation
+from flightwx.operators.rotation import delay_propagation, delay_root_causes
 
 LEGS = ("report_id long, fetched_at timestamp, registration string, flight_iata string, flight_status string, departure_iata string, "
         "arrival_iata string, departure_delay double, arrival_delay double, departure_scheduled timestamp, departure_actual timestamp, "
@@ -38,3 +38,27 @@ def test_missed_polls(spark):
     none = spark.createDataFrame([], "lat double, lon double, fetched_at timestamp, is_valid boolean")
     got = sorted((r.airport_iata, r.gap_start, r.gap_end, r.n_windows, r.n_failed) for r in missed_polls(polls, none).collect())
     assert got == [("AAA", at(3), at(12), 3, 1), ("AAA", at(15), at(18), 1, 1)]
+
+
+def test_delays_traced_to_their_beginning(spark):
+    # Made-up legs. Each flight of P1 but the first leaves late because the one before it came late; 30, 20 and 50
+    # minutes are carried over. P2's two flights are each the other's previous one, as their times are wrong.
+    rows = [leg(1, "P1", "X1", "AAA", "BBB", 0.0, at(6), at(7), at(8, 30)),
+            leg(2, "P1", "X2", "BBB", "CCC", 45.0, at(8), at(9), at(10, 20)),
+            leg(3, "P1", "X3", "CCC", "DDD", 20.0, at(10), at(11), at(12, 50)),
+            leg(4, "P1", "X4", "DDD", "EEE", 60.0, at(12), at(13), at(13)),
+            leg(5, "P1", "X5", "EEE", "AAA", 9.0, at(15), at(16), at(16)),
+            leg(6, "P2", "Y1", "AAA", "BBB", 30.0, at(10), at(9), at(12)),
+            leg(7, "P2", "Y2", "BBB", "AAA", 30.0, at(10), at(9), at(12))]
+    got = [tuple(r) for r in delay_root_causes(spark.createDataFrame(rows, LEGS)).collect()]
+    assert got == [("X1", "AAA", at(6), "P1", 5.0, 3, 3, 30.0 + 20.0 + 20.0)]
+
+
+def test_long_chains_branches_and_no_legs(spark):
+    # A made-up aircraft that is half an hour late on twenty flights in a row, one every hour.
+    day = dt.timedelta(hours=1)
+    rows = [leg(i, "P1", f"X{i}", f"A{i}", f"A{i + 1}", 30.0 if i else 0.0, at(0) + i * day, at(0, 50) + i * day, at(1, 30) + i * day) for i in range(21)]
+    rows.append(leg(99, "P1", "Z", "A20", "QQQ", 10.0, at(20, 5), at(21), at(21)))
+    got = [tuple(r)[5:] for r in delay_root_causes(spark.createDataFrame(rows, LEGS)).collect()]
+    assert got == [(21, 20, 20 * 30.0 + 10.0)]
+    assert delay_root_causes(spark.createDataFrame([], LEGS)).count() == 0
