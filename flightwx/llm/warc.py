@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightwx.llm.common import read_table, running_total
@@ -24,6 +24,8 @@ from flightwx.sources.tables import fresh_dir, prepare_session
 
 #: Payload bytes of a shard, and compressed bytes at which a file is closed: a shard fills several files.
 SHARD_BYTES, FILE_BYTES = 256 << 20, 32 << 20
+#: Most tasks among which the files are shared out for reading.
+READERS = 50_000
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAYLOAD_TYPE = "text/html; charset=UTF-8"
@@ -131,7 +133,7 @@ def write_archives(pages: DataFrame, path: str, shard_bytes: int = SHARD_BYTES,
                .select("page_id", F.lit(0).alias("kind"), "sha1", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "first"))
     rows = pages.select("page_id", F.lit(1).alias("kind"), F.sha1(payload).alias("sha1"), "url", payload.alias("payload"), F.lit(None).cast("long").alias("first"))
     (notices.unionByName(rows).withColumn("shard", shard_of(F.col("page_id").cast("long"))).withColumn("digest", base32("sha1")).drop("sha1")
-     .repartition(len(starts) + 1, "shard").sortWithinPartitions("shard", F.col("page_id").asc_nulls_last(), "digest", "kind", "url")
+     .repartitionById(len(starts) + 1, "shard").sortWithinPartitions("shard", F.col("page_id").asc_nulls_last(), "digest", "kind", "url")
      .mapInArrow(_write_shards(root, file_bytes, date), "file string, records long, bytes long, sha256 string")
      .write.parquet(f"{root}/manifest"))
     return spark.read.schema("file string, records long, bytes long, sha256 string").parquet(f"{root}/manifest")
@@ -195,7 +197,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     no ``payload``, and with ``payloads`` off no row has."""
     root = qualified(spark, path)
     files = spark.read.schema("file string").parquet(f"{root}/manifest")
-    return files.repartition("file").mapInArrow(
+    # The names, one for each FILE_BYTES or so, are numbered in one task and dealt out evenly.
+    tasks = max(1, min(files.count(), READERS))
+    dealt = files.withColumn("task", (F.row_number().over(Window.orderBy("file")) - 1) % tasks)
+    return dealt.repartitionById(tasks, "task").mapInArrow(
         _read_files(root, payloads), "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary")
 
 

@@ -74,3 +74,18 @@ def test_nearest_vectors(spark, monkeypatch):
         hits += len({i for i, _ in found} & set(best))
     assert hits >= 0.9 * 150
     assert neighbours.nearest(table.limit(0), F.col("id") % 100 == 0).count() == 0
+
+
+def test_archives_are_written_and_read_in_parallel(spark):
+    # Made-up pages of a kilobyte each; every shard of 4 KB has its own writing task, every file its own reading one.
+    pages = spark.createDataFrame([(i, f"http://x.example/{i}", f"{i:04d}" * 256) for i in range(64)], "page_id long, url string, html string")
+    path = fresh_dir(spark, "warc")
+    manifest = warc.write_archives(pages, path, shard_bytes=4096, file_bytes=200)
+    files = manifest.select("file", F.input_file_name().alias("task")).collect()
+    tasks = {}
+    for file, task in files:
+        tasks.setdefault(file.split("-")[1], set()).add(task)
+    assert len(tasks) > 10 and len(set.union(*tasks.values())) == len(tasks)
+    read = warc.read_archives(spark, path)
+    assert read.select(F.spark_partition_id()).distinct().count() == len(files) > len(tasks)
+    assert sorted((r.page_id, bytes(r.payload).decode()) for r in read.collect()) == [(i, f"{i:04d}" * 256) for i in range(64)]
