@@ -93,24 +93,29 @@ def host_verdicts(judged: DataFrame, strict: float = 0.5, trusted: float = 0.02)
             .withColumn("allowed", F.when(F.col("rate") >= strict, 0).when(F.col("rate") < trusted, 3).otherwise(1)))
 
 
+def measured(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a struct column ``name``: the measures, ``base_failed`` and ``faults``."""
+    m = F.col(name)
+    return docs.withColumn(name, measures("text")).withColumn(name, F.struct(f"{name}.*", base_failed(m).alias("base_failed"), n_faults(m).alias("faults")))
+
+
+def with_verdicts(docs: DataFrame, name: str, measures_of_all: DataFrame) -> DataFrame:
+    """``docs`` with the host's ``rate`` and the verdict ``kept`` added to the measures in ``name``."""
+    j, h = F.col(name), spare_name(docs, "host_")
+    hosts = host_verdicts(measures_of_all.select(F.col("source").alias("host"), (j["base_failed"] | (j["faults"] > 0)).alias("failed")))
+    kept = ~j["base_failed"] & (j["faults"] <= F.col(h)["allowed"])
+    return (docs.join(hosts.select(F.struct("*").alias(h)), docs["source"].eqNullSafe(F.col(h)["host"]), "left")
+            .withColumn(name, F.struct(f"{name}.*", F.col(h)["rate"].alias("rate"), kept.alias("kept"))).drop(h))
+
+
 def judge(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` with a struct column ``name``: the measures, ``base_failed``, ``faults``, the
-    host's shrunk failure ``rate``, and ``kept``.
+    host's shrunk failure ``rate``, and ``kept``. Texts are measured twice, which is cheaper than writing them.
 
     Null texts count as empty and fail. Documents without a source form one host. A document that
     breaks no rule is always kept. Repeated rows are judged alike."""
-    def judged(df: DataFrame) -> DataFrame:
-        m = F.col(name)
-        return df.withColumn(name, measures("text")).withColumn(
-            name, F.struct(f"{name}.*", base_failed(m).alias("base_failed"), n_faults(m).alias("faults")))
-
-    docs, j = small_batches(docs), F.col(name)
-    rows = judged(docs.select("text", F.col("source").alias("host")))
-    hosts = host_verdicts(rows.select("host", (j["base_failed"] | (j["faults"] > 0)).alias("failed")))
-    h = spare_name(docs, "host_")
-    kept = ~j["base_failed"] & (j["faults"] <= F.col(h)["allowed"])
-    return (judged(docs).join(hosts.select(F.struct("*").alias(h)), docs["source"].eqNullSafe(F.col(h)["host"]), "left")
-            .withColumn(name, F.struct(f"{name}.*", F.col(h)["rate"].alias("rate"), kept.alias("kept"))).drop(h))
+    docs = small_batches(docs)
+    return with_verdicts(measured(docs, name), name, measured(docs.select("text", "source"), name))
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
@@ -121,4 +126,5 @@ def good_documents(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark, root):
     """Per document: its measures, whether it fails on its own, and whether it is kept."""
-    return judge(documents(spark, root).select("doc_id", "text", "source"), "q").select("doc_id", "q.*")
+    rows = stored(measured(documents(spark, root).select("doc_id", "text", "source"), "q").drop("text"), "measures")
+    return with_verdicts(rows, "q", rows).select("doc_id", "q.*")
