@@ -169,11 +169,15 @@ def read_side(spark: SparkSession, target: str, schema: T.StructType, set_aside:
     return rows if set_aside else rows.drop("reason")
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str], observe: Sequence = ()) -> None:
     """Replace exactly the partitions present in ``df``; other partitions are untouched. Rows are
-    gathered by partition first, so each gets a few files, and a large one is still split."""
-    (df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(target))
+    gathered by partition first, so each gets a few files, and a large one is still split.
+
+    observe: an observation and its aggregates, taken of the rows as they are written. (Taken before they are
+    gathered, it would have no result without rows, as adaptive execution then drops that part of the plan.)"""
+    rows = df.hint("rebalance", *map(F.col, partition_by))
+    rows = rows.observe(*observe) if observe else rows
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target)
 
 
 def clear_partitions(spark: SparkSession, target: str, schema: T.StructType, partition: str, values: list) -> None:

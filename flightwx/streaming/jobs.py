@@ -142,7 +142,7 @@ def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str
     spark = batch.sparkSession
     named = batch.withColumn("batch_id", F.lit(batch_name(spark, batch_id)))
     seen = Observation()
-    overwrite_partitions(named.observe(seen, F.collect_set(part).alias("values"), F.count_if(F.col(part).isNull()).alias("nulls")), history, [part, "batch_id"])
+    overwrite_partitions(named, history, [part, "batch_id"], (seen, F.collect_set(part).alias("values"), F.count_if(F.col(part).isNull()).alias("nulls")))
     touched = [*seen.get["values"], *([None] if seen.get["nulls"] else [])]
     if not touched:
         return touched

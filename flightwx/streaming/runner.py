@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +38,10 @@ def run_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpo
             return fn(batch.drop(LANDED_FILE), batch_id)
         seen = Observation()
         fn(batch.observe(seen, F.collect_set(LANDED_FILE).alias("path")).drop(LANDED_FILE), batch_id)
-        files = batch.sparkSession.createDataFrame([(f,) for f in seen.get["path"]], "path string")
+        try:
+            files = batch.sparkSession.createDataFrame([(f,) for f in seen.get["path"]], "path string")
+        except Py4JJavaError:  # no result: adaptive execution dropped the observed part, as none of its rows were left
+            files = batch.select(F.col(LANDED_FILE).alias("path")).distinct()
         write_batch_folder(files.coalesce(1), consumed, batch_id)
 
     def move_consumed() -> None:

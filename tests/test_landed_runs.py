@@ -24,6 +24,12 @@ def land(spark, landing: str, hour: int, minute: int, delay: float, code: str =
     files.land_snapshots(row.withColumn("fetched_at", F.lit(dt.datetime(2024, 4, 10, hour, minute))), landing, FLIGHT_FEED_SCHEMA.names)
 
 
+def land_active(spark, landing: str) -> None:
+    """One poll in which no flight has landed."""
+    row = spark.createDataFrame([tuple("active" if c == "flight_status" else None for c in FLIGHT_FEED_SCHEMA.names)], FLIGHT_FEED_SCHEMA)
+    files.land_snapshots(row.withColumn("fetched_at", F.lit(dt.datetime(2024, 4, 10, 3))), landing, FLIGHT_FEED_SCHEMA.names)
+
+
 def csv_files(folder: str) -> list[str]:
     return sorted(f for _, _, names in os.walk(folder) for f in names if f.endswith(".csv"))
 
@@ -69,3 +75,23 @@ def test_a_window_in_two_triggers_gives_one_result(spark, folders):
         jobs.flight_runs(files.stream_flights(spark, landing), target, checkpoint, (landing, archive))
     found = sorted((r.run_start.hour, r.departure_delay) for r in spark.read.parquet(target).collect())
     assert found == [(12, 7.0), (15, 9.0)]
+
+
+@pytest.mark.parametrize("job", [jobs.incremental_flights, jobs.flight_runs])
+def test_a_run_without_completed_flights(spark, folders, job):
+    landing, target, checkpoint, archive = folders
+    land_active(spark, landing)
+    job(files.stream_flights(spark, landing), target, checkpoint, (landing, archive))
+    assert csv_files(archive) and not csv_files(landing)
+    land(spark, landing, 6, 0, 5.0)
+    job(files.stream_flights(spark, landing), target, checkpoint, (landing, archive))
+    assert spark.read.parquet(target).count() == 1
+
+
+def test_an_upsert_without_completed_flights(spark, folders):
+    landing, target, checkpoint, _ = folders
+    land_active(spark, landing)
+    jobs.upsert_clean_flights(files.stream_flights(spark, landing), target, checkpoint)
+    land(spark, landing, 6, 0, 5.0)
+    jobs.upsert_clean_flights(files.stream_flights(spark, landing), target, checkpoint)
+    assert spark.read.parquet(target).count() == 1
