@@ -108,7 +108,7 @@ def test_later_responses_correct_earlier_rows(feeds):
     feeds.land([flight_poll(1, 12, ("XA1", 10, 5.0), ("XA2", 20, None)), (2, dt.datetime(2024, 4, 10, 12), "AAA", "{broken")], [])
     feeds.round()
     assert seen(feeds) == [("XA1", 5.0, None, None), ("XA2", None, None, None)]
-    assert [r[:3] for r in feeds.rows(feeds.tables.unusable["flight"])] == [(2, "flight", "unparseable")]
+    assert [(r[0], r[3]) for r in feeds.rows(feeds.tables.unusable["flight"])] == [(2, "unparseable")]
     feeds.land([flight_poll(3, 15, ("XA1", 10, 7.0))], [forecast_poll(1, 3, "Rain")])  # 10:00 less four hours is the slot of 6:00
     for _ in range(2):  # the second round finds nothing new
         feeds.round()
