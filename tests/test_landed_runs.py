@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from flightwx.schemas import FLIGHT_FEED_SCHEMA
+from flightwx.operators.weather import consolidate_forecasts
+from flightwx.schemas import AIRPORT_SITE_SCHEMA, FLIGHT_FEED_SCHEMA, FLIGHT_SNAPSHOT_SCHEMA, FORECAST_ROW_SCHEMA
 from flightwx.sources import files
 from flightwx.sources.tables import fresh_dir
 from flightwx.streaming import jobs
@@ -95,3 +96,11 @@ def test_an_upsert_without_completed_flights(spark, folders):
     land(spark, landing, 6, 0, 5.0)
     jobs.upsert_clean_flights(files.stream_flights(spark, landing), target, checkpoint)
     assert spark.read.parquet(target).count() == 1
+
+
+def test_polls_are_landed_by_several_tasks(spark, folders):
+    landing = folders[0]
+    polls = spark.range(1, 40).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_FEED_SCHEMA], F.timestamp_seconds("id").alias("fetched_at"))
+    files.land_snapshots(polls.coalesce(1), landing, FLIGHT_FEED_SCHEMA.names)
+    landed = csv_files(landing)
+    assert len(landed) == 39 and len({name[:10] for name in landed}) > 1
