@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightwx.functions.aggregates import delay_stats
 from flightwx.functions.columns import file_stamp_time, normalized_status, time_slot
-from flightwx.operators.flights import clean_flights, first_per_group, latest_then_smallest
+from flightwx.operators.flights import clean_flights, completed_flights, first_per_group, latest_then_smallest, select_flight_columns
 from flightwx.operators.history import LIVE_COLUMNS
 from flightwx.operators.joins import flight_weather
 from flightwx.operators.silences import first_silences, overdue, report_stretches, single_reports
@@ -100,20 +100,26 @@ def incremental_forecasts(stream: DataFrame, target: str, checkpoint: str, archi
 
 
 def window_runs(stream: DataFrame, start: Column, compute: Callable[[DataFrame], DataFrame], history: str, target: str,
-                checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
+                checkpoint: str, archive: tuple[str, str] | None = None, needed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
     """One result per three-hour window of landed files, however many triggers they arrive in. ``start`` gives a
-    row's window, ``compute`` the result of rows with ``run_start`` and its partition ``run``. The rows are kept in
-    ``history``; a window that gets more files is computed anew from all of them, other windows aren't touched."""
+    row's window, ``compute`` the result of rows with ``run_start`` and its partition ``run``. What ``compute`` needs of
+    the rows, by ``needed``, is kept in ``history``; a window that gets more files is computed anew from all of them,
+    other windows aren't touched."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("run_start", start).withColumn("run", F.date_format("run_start", "yyyyMMdd'T'HH"))
-        recompute_touched(rows, batch_id, history, target, "run", compute)
+        recompute_touched(needed(rows), batch_id, history, target, "run", compute)
     return run_batches(stream, batch_fn, checkpoint, archive=archive)
 
 
+def _to_clean(rows: DataFrame) -> DataFrame:
+    """The rows and columns from which :func:`clean_flights` makes the clean flights of a window."""
+    return completed_flights(select_flight_columns(rows, keep=["fetched_at", "run_start", "run"]))
+
+
 def flight_runs(stream: DataFrame, target: str, checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
     """Clean flights of each three-hour window of polls on its own, with ``run_start`` and ``fetched_at``."""
     return window_runs(stream, time_slot("fetched_at"), lambda rows: clean_flights(rows, by=["run_start", "run"], keep=["fetched_at"]),
-                       f"{target.rstrip('/')}_history", target, checkpoint, archive)
+                       f"{target.rstrip('/')}_history", target, checkpoint, archive, _to_clean)
 
 
 def forecast_runs(stream: DataFrame, target: str, checkpoint: str, archive: tuple[str, str] | None = None) -> StreamingQuery:
@@ -124,7 +130,7 @@ def forecast_runs(stream: DataFrame, target: str, checkpoint: str, archive: tupl
 
 def incremental_clean_flights(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:
     """As :func:`flight_runs`, with windows by the stamp in ``source_file``."""
-    return window_runs(stream, run_start(), lambda rows: clean_flights(rows, by=["run_start", "run"]), history, target, checkpoint)
+    return window_runs(stream, run_start(), lambda rows: clean_flights(rows, by=["run_start", "run"]), history, target, checkpoint, needed=_to_clean)
 
 
 def incremental_slot_weather(stream: DataFrame, history: str, target: str, checkpoint: str) -> StreamingQuery:

@@ -104,3 +104,13 @@ def test_polls_are_landed_by_several_tasks(spark, folders):
     files.land_snapshots(polls.coalesce(1), landing, FLIGHT_FEED_SCHEMA.names)
     landed = csv_files(landing)
     assert len(landed) == 39 and len({name[:10] for name in landed}) > 1
+
+
+def test_a_window_keeps_only_completed_flights(spark, folders):
+    landing, target, checkpoint, history = folders
+    land_active(spark, landing)
+    land(spark, landing, 3, 30, 5.0)
+    jobs.incremental_clean_flights(files.stream_flights(spark, landing), history, target, checkpoint)
+    kept = spark.read.parquet(history)
+    assert kept.count() == 1 and "live_latitude" not in kept.columns
+    assert spark.read.parquet(target).count() == 1
