@@ -242,7 +242,7 @@ def merge_by_key(candidates: DataFrame, batch_id: int, target: str, part: str, k
     first rows stay in ``<target>_history``, from which the touched days are made anew."""
     def best(rows: DataFrame) -> DataFrame:
         return first_per_group(rows, keys, order)
-    return recompute_touched(materialize(best(candidates)), batch_id, f"{target.rstrip('/')}_history", target, part, best)
+    return recompute_touched(best(candidates), batch_id, f"{target.rstrip('/')}_history", target, part, best)
 
 
 def upsert_clean_flights_batch(batch: DataFrame, batch_id: int, target: str) -> list:

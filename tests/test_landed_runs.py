@@ -114,3 +114,16 @@ def test_a_window_keeps_only_completed_flights(spark, folders):
     kept = spark.read.parquet(history)
     assert kept.count() == 1 and "live_latitude" not in kept.columns
     assert spark.read.parquet(target).count() == 1
+
+
+def no_copy(df):
+    raise AssertionError("rows are copied before they are written")
+
+
+def test_an_upsert_writes_its_rows_without_a_copy(spark, folders, monkeypatch):
+    landing, target, checkpoint, _ = folders
+    monkeypatch.setattr(jobs, "materialize", no_copy)
+    for minute, delay in ((30, 7.0), (0, 5.0)):
+        land(spark, landing, 3, minute, delay)
+        jobs.upsert_latest_flight_status(files.stream_flights(spark, landing), target, checkpoint)
+    assert [r.departure_delay for r in spark.read.parquet(target).collect()] == [7.0]
