@@ -215,9 +215,10 @@ def overdue_flights(stream: DataFrame, tables_root: str, checkpoint: str) -> Str
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch_folder(batch.agg(F.max("fetched_at").alias("fetched_at")), f"{r}/newest_poll", batch_id)
         reported = report_stretches(single_reports(batch)).withColumn("dep_day", _day("departure_scheduled"))
         recompute_touched(reported, batch_id, f"{r}/stretches", f"{r}/unfinished", "dep_day", lambda rows: first_silences(rows, keep=["dep_day"]))
+        own = spark.read.schema(reported.schema.add("batch_id", "string")).parquet(f"{r}/stretches").filter(F.col("batch_id") == batch_name(spark, batch_id))
+        write_batch_folder(own.agg(F.max("until").alias("fetched_at")), f"{r}/newest_poll", batch_id)
         alerts = read_overdue(spark, r).drop("seen_again_at")
         raised = read_if_exists(spark, f"{r}/alerts")
         if raised is not None:
