@@ -12,6 +12,8 @@ as none that has begun reaches back over them, which a token's length bounds."""
 from __future__ import annotations
 
 import codecs
+import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,24 +31,49 @@ from flightwx.llm.tokens import SPLIT, multilingual_vocabulary, read_ranks
 #: Pairs of tokens and pieces that are remembered, at most.
 PAIRS, PIECES = 400_000, 120_000
 
+#: ``SPLIT`` for texts that are all ASCII, in which Python's own ``re`` finds the same pieces faster.
+ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
+
 
 class State(dict):
     """The bytes of the longest token that has begun; shorter ones are known from it. As a dict: from a
-    byte to the next state and the tokens that end there, as lengths and ids, the longest first."""
+    byte to the next state, the tokens of several bytes that end there, the longest first, and the place after the
+    byte alone. A token is given by its length, its id and the place after it, see ``Transducer.after``."""
 
     __slots__ = ("begun", "machine")
 
     def __init__(self, machine: Transducer, begun: bytes):
         self.machine, self.begun = machine, begun
 
-    def __missing__(self, byte: int) -> tuple[State, tuple]:
+    def __missing__(self, byte: int) -> tuple[State, tuple, int]:
         self[byte] = step = self.machine.step(self.begun + bytes([byte]))
         return step
 
 
+class Pieces(dict):
+    """The ids of pieces, 32 bits each, little-endian. Short pieces are remembered."""
+
+    __slots__ = ("machine", "older")
+
+    def __init__(self, machine: Transducer):
+        self.machine, self.older = machine, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        known = self.older.get(piece)
+        if known is None:
+            ids = self.machine.piece_ids(piece)
+            known = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= 24:
+            if len(self) >= PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = known
+        return known
+
+
 class Transducer(dict):
     """Token ids of pieces of text by the ranks of a vocabulary, which must hold every single byte. As a dict:
-    for two tokens, in one number, whether the second can follow the first."""
+    for two tokens, as the place after the first plus the id of the second, whether the second can follow the first."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.size = ranks, len(ranks) + 1
@@ -54,8 +81,7 @@ class Transducer(dict):
         self.lengths = {i: len(t) for t, i in ranks.items()}
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
         self.states: dict[bytes, State] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.pieces = Pieces(self)
         self.merges = lru_cache(PAIRS // 10)(self.merges_of)
         self.start = self.state(b"")
 
@@ -64,10 +90,14 @@ class Transducer(dict):
             self.states[begun] = State(self, begun)
         return self.states[begun]
 
-    def step(self, read: bytes) -> tuple[State, tuple]:
+    def after(self, token: int) -> int:
+        """The place after a token. The place before all tokens is 0."""
+        return (token + 1) * self.size
+
+    def step(self, read: bytes) -> tuple[State, tuple, int]:
         suffixes = [read[i:] for i in range(len(read) + 1)]
-        ends = tuple((len(s), self.ranks[s]) for s in suffixes if s in self.ranks)
-        return self.state(next((s for s in suffixes if s in self.prefixes), b"")), ends
+        ends = tuple((len(s), self.ranks[s], self.after(self.ranks[s])) for s in suffixes[:-2] if s in self.ranks)
+        return self.state(next((s for s in suffixes if s in self.prefixes), b"")), ends, self.after(self.ranks[read[-1:]])
 
     def merges_of(self, token: int) -> list[tuple[int, bytes, bytes]] | None:
         """How merging makes a token of its bytes, of all neighbours that form a token always those of the lowest
@@ -109,14 +139,15 @@ class Transducer(dict):
         data = piece.encode()
         if data in self.ranks:  # stays whole, even if merging doesn't lead to it
             return [self.ranks[data]]
-        start, size = self.start, self.size
-        ids, state, last = [], start, [0]  # last: for each place since then the token that ends there, plus 1
+        start = self.start
+        ids, state, last = [], start, [0]  # last: the places since then, each after the token that ends there
         for byte in data:
-            state, ends = state[byte]
-            for length, token in ends:
-                if self[last[-length] * size + token]:
-                    last.append(token + 1)
+            state, ends, place = state[byte]  # if no longer token fits, the byte alone does
+            for length, token, after in ends:
+                if self[last[-length] + token]:
+                    place = after
                     break
+            last.append(place)
             if state is start:
                 ids += self.settled(last)
                 last = last[-1:]
@@ -126,25 +157,15 @@ class Transducer(dict):
         """The tokens that lead to the last place."""
         ids, at, lengths = [], len(last) - 1, self.lengths
         while at:
-            token = last[at] - 1
+            token = last[at] // self.size - 1
             ids.append(token)
             at -= lengths[token]
         ids.reverse()
         return ids
 
     def encode(self, pieces: Iterable[str]) -> np.ndarray:
-        """The ids of all pieces, one after the other. Short pieces are remembered."""
-        ids: list[int] = []
-        for piece in pieces:
-            known = self.pieces.get(piece)
-            if known is None:
-                known = self.older.get(piece) or self.piece_ids(piece)
-                if len(piece) <= 24:
-                    if len(self.pieces) >= PIECES:
-                        self.older, self.pieces = self.pieces, {}
-                    self.pieces[piece] = known
-            ids += known
-        return np.array(ids, "<u4")
+        """The ids of all pieces, one after the other."""
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), "<u4")
 
 
 @lru_cache(maxsize=2)
@@ -174,10 +195,10 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def split(text: str, pattern: regex.Pattern = regex.compile(SPLIT)) -> list[str]:
+def split(text: str, pattern: regex.Pattern = regex.compile(SPLIT), ascii_pattern: re.Pattern = re.compile(ASCII_SPLIT)) -> list[str]:
     """The pieces of a text that are encoded separately, as tiktoken cuts them."""
     if text.isascii():
-        return pattern.findall(text)
+        return ascii_pattern.findall(text)
     points = code_points(text)
     newer = newer_letters()[points]
     if not newer.any():

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from flightwx.llm import byte_pairs, conversation_repair, prefix_trie
@@ -46,6 +47,20 @@ def test_a_whole_piece_stays_a_token_that_merging_does_not_reach():
         assert machine.encode([word]).tolist() == plain.encode_ordinary(word)
 
 
+def test_a_byte_in_no_longer_token_is_taken_without_comparing_merges():
+    machine = byte_pairs.Transducer({bytes([b]): b for b in range(256)} | {b"ab": 256})
+    assert machine.encode(["xyz", "xyz", ""]).tolist() == [*b"xyzxyz"] and not machine
+    assert machine.encode(["xab"]).tolist() == [*b"x", 256] and len(machine) == 1
+
+
+def test_ascii_texts_are_cut_as_all_others():
+    r = random.Random(3)
+    pattern = regex.compile(SPLIT)
+    for _ in range(3000):
+        text = "".join(r.choices([*map(chr, range(128)), *"'strevmld  \n\t" * 5], k=30))
+        assert byte_pairs.split(text) == pattern.findall(text)
+
+
 def test_decoding_shows_characters_once_they_are_whole():
     tokens = {b: bytes([b]) for b in range(256)}
     parts = [np.array([b], np.uint32) for b in "é🙂".encode() + b"\xff"]
