@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -92,9 +94,24 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
 
 
 def release() -> None:
-    """Gives memory that Arrow keeps for reuse back to the system: Python workers live on after a
-    task, several for each core."""
+    """Gives memory that Arrow and the C library keep for reuse back to the system: Python workers live
+    on after a task, several for each core."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def releasing(fn: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``fn``, with ``release`` after each call, when its arrays are gone."""
+    @wraps(fn)
+    def released_after(table: pa.Table) -> pa.Table:
+        try:
+            return fn(table)
+        finally:
+            release()
+
+    return released_after
 
 
 def released(batches: Iterator) -> Iterator:

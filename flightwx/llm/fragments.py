@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightwx.llm.common import release, slices
+from flightwx.llm.common import releasing, slices
 
 #: Members in a fragment, about. A fragment is compared in memory.
 FRAGMENT = 1_000_000
@@ -67,31 +67,41 @@ def _column(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
+def _held(low: np.ndarray, high: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """For each member in use, in how many sets it is; 0 for the others. Members are counted in sixteen
+    slices, as sorting them all at once takes many times their own memory."""
+    held = np.zeros(len(low), np.int32)
+    for part in range(16):
+        at = np.flatnonzero(used & (high & 15 == part))
+        _, same, n = np.unique(low[at] | high[at].astype(np.int64) << 32, return_inverse=True, return_counts=True)
+        held[at] = n[same]
+    return held
+
+
 def _shared(buckets: int):
     """Of one fragment: for each set the members that other sets have too, and in how many sets each
     is, packed by bucket. All pieces of a set go to the same bucket. Common members, in the fragments after the
     first ``buckets``, are known to be shared and count as the most frequent."""
+    @releasing
     def shared(table: pa.Table) -> pa.Table:
-        release()
         fragment = table.column("fragment")[0].as_py()
         sets, sizes, pieces = _column(table, "sets", np.int64), _column(table, "sizes", np.int32), _column(table, "pieces", np.int32)
-        members = _column(table, "low", np.uint32) | _column(table, "high", np.uint8).astype(np.int64) << 32
+        low, high = _column(table, "low", np.uint32), _column(table, "high", np.uint8)
         del table
         first = np.zeros(len(sets), bool)
         first[np.unique(sets, return_index=True)[1]] = True  # a set may come from many rows
-        members, owner = members[np.repeat(first, pieces)], np.repeat(np.arange(len(sets), dtype=np.int32), np.where(first, pieces, 0))
-        order = np.argsort(members, kind="stable")
-        members, owner = members[order], owner[order]
-        starts = np.flatnonzero(np.concatenate([[True], members[1:] != members[:-1]]))
-        held = np.diff(np.append(starts, len(members))).astype(np.int32)
-        held = np.repeat(held, held)
+        held = _held(low, high, np.repeat(first, pieces))
         if fragment >= buckets:
-            fragment, held = buckets, np.full_like(held, 2**31 - 1)
-        keep = held > 1
-        members, owner, held = members[keep], owner[keep], held[keep]
+            fragment, held = buckets, np.where(held > 0, np.int32(2**31 - 1), np.int32(0))
+        keep = np.flatnonzero(held > 1)
+        owner, held = np.repeat(np.arange(len(sets), dtype=np.int32), pieces)[keep], held[keep]
+        members = low[keep] | high[keep].astype(np.int64) << 32
+        del low, high, keep
+        members += fragment << LOW
         bucket = (sets.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
-        order = np.lexsort((owner, bucket[owner]))
-        members, owner, held = members[order] + (fragment << LOW), owner[order], held[order]
+        order = np.argsort(bucket[owner], kind="stable")
+        members, owner, held = members[order], owner[order], held[order]
+        del order
         rows = []
         for b, i, j in _runs(bucket[owner]):
             own, n = np.unique(owner[i:j], return_counts=True)
@@ -110,14 +120,15 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 def _merged(share: int):
     """Of one bucket: each set with all its shared members, if they are enough."""
+    @releasing
     def merged(table: pa.Table) -> pa.Table:
-        release()
         sets, first, owner = np.unique(_column(table, "sets", np.int64), return_index=True, return_inverse=True)
         n, pieces = _column(table, "sizes", np.int32)[first], _column(table, "pieces", np.int32)
         enough = 100 * np.bincount(owner, pieces, len(sets)) >= share * n.astype(float)
         owner = np.repeat(owner.astype(np.int32), pieces)
         keep = enough[owner]
         owner, members, held = owner[keep], _column(table, "members", np.int64)[keep], _column(table, "held", np.int32)[keep]
+        del table, keep
         members = members[np.lexsort((members, held, owner))]
         ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sets))[enough])]).astype(np.int32)
         return pa.table({"set": sets[enough], "n": n[enough], "members": pa.ListArray.from_arrays(pa.array(ends), pa.array(members))})

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flightwx.llm.common import ASCII_LOWER, components, documents, gram_hashes, release, released, running_total, small_batches, spare_name, stored, word_hashes
+from flightwx.llm.common import ASCII_LOWER, components, documents, gram_hashes, released, releasing, running_total, small_batches, spare_name, stored, word_hashes
 from flightwx.llm.fragments import LOW, shared_members
 
 #: Words of a shingle, and similarity from which documents are linked, in hundredths.
@@ -68,10 +68,10 @@ def close_in_size(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= ALIKE * F.greatest(n, m)
 
 
+@releasing
 def _compare(table: pa.Table) -> pa.Table:
     """Links between the sets of two blocks, as few as keep what is linked together. What two
     sets have in common is added up over slices of the shingles."""
-    release()
     sets, n, group = (table.column(c).to_numpy() for c in ("set", "n", "group"))
     sets, rows = np.unique(sets, return_index=True)
     n, group = n[rows], group[rows]
