@@ -105,6 +105,13 @@ def test_polls_are_landed_by_several_tasks(spark, folders):
     assert len(landed) == 39 and len({name[:10] for name in landed}) > 1
 
 
+def test_a_poll_lands_as_one_file(spark, folders):
+    landing = folders[0]
+    land(spark, landing, 3, 0, 5.0)
+    (poll,) = [names for folder, _, names in os.walk(landing) if "snapshot=" in folder]
+    assert len(poll) == 1
+
+
 def test_a_window_keeps_only_completed_flights(spark, folders):
     landing, target, checkpoint, history = folders
     land_active(spark, landing)
