@@ -23,7 +23,7 @@ from flightwx.operators.flights import clean_flights, completed_flights, first_p
 from flightwx.operators.history import LIVE_COLUMNS
 from flightwx.operators.joins import flight_weather
 from flightwx.operators.silences import first_silences, overdue, report_stretches, single_reports
-from flightwx.operators.weather import add_forecast_sums, consolidate_forecasts, forecast_sums, weather_from_sums, weather_versions
+from flightwx.operators.weather import add_forecast_sums, consolidate_forecasts, forecast_sums, weather_from_sums, weather_versions, with_slot
 from flightwx.schemas import (
     CLEAN_FLIGHT_COLUMNS,
     FLIGHT_KEY,
@@ -158,6 +158,17 @@ def recompute_touched(batch: DataFrame, batch_id: int, history: str, target: str
     return touched
 
 
+def _to_consolidate(stream: DataFrame) -> DataFrame:
+    """The rows and columns of a stream of forecasts from which slot weather is made. Chosen before the stream is cut into
+    batches, as Spark then doesn't parse the others: a batch itself comes with all columns of its stream."""
+    return with_slot(stream.select(*SLOT_WEATHER_COLUMNS))
+
+
+def _to_merge(stream: DataFrame) -> DataFrame:
+    """As :func:`_to_consolidate`, for clean flights of a stream of snapshots."""
+    return completed_flights(select_flight_columns(stream, keep=["fetched_at"]))
+
+
 def upsert_slot_weather_batch(batch: DataFrame, batch_id: int, sums: str, target: str) -> list:
     """Bring the slot weather of the days a batch touches up to date; returns these days.
 
@@ -186,7 +197,7 @@ def upsert_slot_weather_batch(batch: DataFrame, batch_id: int, sums: str, target
 
 
 def upsert_slot_weather(stream: DataFrame, sums: str, target: str, checkpoint: str) -> StreamingQuery:
-    return run_batches(stream, lambda b, i: upsert_slot_weather_batch(b, i, sums, target), checkpoint)
+    return run_batches(_to_consolidate(stream), lambda b, i: upsert_slot_weather_batch(b, i, sums, target), checkpoint)
 
 
 def slot_weather_history(stream: DataFrame, sums: str, target: str, checkpoint: str) -> StreamingQuery:
@@ -254,7 +265,7 @@ def upsert_clean_flights_batch(batch: DataFrame, batch_id: int, target: str) ->
 
 
 def upsert_clean_flights(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    return run_batches(stream, lambda b, i: upsert_clean_flights_batch(b, i, target), checkpoint)
+    return run_batches(_to_merge(stream), lambda b, i: upsert_clean_flights_batch(b, i, target), checkpoint)
 
 
 def upsert_latest_flight_status(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -344,8 +355,8 @@ def flight_weather_streams(flights: DataFrame, forecasts: DataFrame, sites: Data
         days = upsert_clean_flights_batch(batch, batch_id, t.clean)
         refresh_joined_days(spark, t, sites, days)
 
-    qf = run_batches(forecasts, forecast_batch, forecast_checkpoint)
-    ql = run_batches(flights, flight_batch, flight_checkpoint)
+    qf = run_batches(_to_consolidate(forecasts), forecast_batch, forecast_checkpoint)
+    ql = run_batches(_to_merge(flights), flight_batch, flight_checkpoint)
     return ql, qf
 
 
@@ -362,7 +373,7 @@ def stream_slot_departures(stream: DataFrame, tables_root: str, checkpoint: str)
         c = spark.read.parquet(t.clean).filter(partition_filter("slot_day", days))
         per = c.groupBy("slot_day", "departure_iata", "UTC_time_interval").agg(*delay_stats("departure_delay"))
         overwrite_partitions(per, t.slot_departures, ["slot_day"])
-    return run_batches(stream, batch_fn, checkpoint)
+    return run_batches(_to_merge(stream), batch_fn, checkpoint)
 
 
 def read_joined(spark: SparkSession, tables_root: str) -> DataFrame:

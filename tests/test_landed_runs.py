@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from flightwx.schemas import FLIGHT_FEED_SCHEMA
+from flightwx.schemas import CLEAN_FEED_COLUMNS, FLIGHT_FEED_SCHEMA
 from flightwx.sources import files
 from flightwx.sources.tables import fresh_dir
 from flightwx.streaming import jobs
@@ -133,3 +133,14 @@ def test_an_upsert_writes_its_rows_without_a_copy(spark, folders, monkeypatch):
         land(spark, landing, 3, minute, delay)
         jobs.upsert_latest_flight_status(files.stream_flights(spark, landing), target, checkpoint)
     assert [r.departure_delay for r in spark.read.parquet(target).collect()] == [7.0]
+
+
+def test_a_stream_is_parsed_only_as_far_as_its_job_needs(spark, folders, monkeypatch):
+    landing, target, checkpoint, _ = folders
+    land(spark, landing, 3, 0, 5.0)
+    land_active(spark, landing)
+    seen = []
+    monkeypatch.setattr(jobs, "upsert_clean_flights_batch", lambda batch, *a: seen.append((batch.columns, batch.count())))
+    jobs.upsert_clean_flights(files.stream_flights(spark, landing), target, checkpoint)
+    ((columns, n),) = seen
+    assert n == 1 and columns == [*CLEAN_FEED_COLUMNS, "fetched_at"]
